@@ -1,0 +1,5 @@
+"""DuckDB SQL stating what the catalog jobs return, used to test them."""
+
+
+def reference_queries() -> dict[str, str]:
+    return {}
