@@ -7,6 +7,8 @@ tables or datasets write under the session's warehouse directory unless given a
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -321,9 +323,15 @@ def dashboard_datasets(spark: SparkSession, source_dir: str, root: str | None =
 
 
 def full_catalog_run(spark: SparkSession, source_dir: str, work_root: str | None = None) -> DataFrame:
-    """Profile, export, load, report and dashboard in one run; resumable from its step records."""
-    return loads.full_catalog_run(spark, lambda: _raw(spark, source_dir),
-                                  work_root or warehouse_root(spark, "marquee_run"))
+    """Profile, export, load, report and dashboard in one run; resumable from its step records.
+
+    By default each source folder gets its own run folder, so a rerun over the same input resumes
+    where it stopped and a run over other input starts afresh.
+    """
+    if work_root is None:
+        key = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:16]
+        work_root = warehouse_root(spark, f"marquee_run/{key}")
+    return loads.full_catalog_run(spark, lambda: _raw(spark, source_dir), work_root)
 
 
 def run_sql(spark: SparkSession, source_dir: str, query: str | None = None,

@@ -11,6 +11,11 @@ from marquee.plans.catalog import CATALOG_COLUMNS, FILL_DEFAULTS, MOVIE, SENTINE
 from marquee.sources.feeds import RAW_CATALOG_COLUMNS, TITLE_POSITION
 
 
+def _flag(cond) -> F.Column:
+    """1 where ``cond`` holds, else 0 (also when it is NULL)."""
+    return F.when(cond, F.lit(1)).otherwise(F.lit(0))
+
+
 def profile_shape(raw: DataFrame) -> DataFrame:
     return raw.agg(F.count(F.lit(1)).alias("total_rows"),
                    F.lit(len(RAW_CATALOG_COLUMNS)).alias("total_columns"))
@@ -83,7 +88,7 @@ def profile_by_feed_file(raw: DataFrame) -> DataFrame:
     holding a large share of all rows is pre-aggregated on every map task before the shuffle.
     """
     strings = [c for c in RAW_CATALOG_COLUMNS if prof._is_string(raw, c)]
-    unknown_cells = sum((F.col(c) == F.lit(SENTINEL)).cast("int") for c in strings)
+    unknown_cells = sum(_flag(F.col(c) == F.lit(SENTINEL)) for c in strings)
     date_text = F.col("DateAdded")
     unreadable = (date_text.isNotNull() & (date_text != F.lit(SENTINEL))
                   & parse_added_date(date_text).isNull())
@@ -91,7 +96,7 @@ def profile_by_feed_file(raw: DataFrame) -> DataFrame:
                   .agg(F.count(F.lit(1)).alias("n"),
                        F.max("delivered_at").alias("delivered_at"),
                        F.max(F.col("show_id").isNull().cast("int")).alias("null_id"),
-                       F.max(F.coalesce(unknown_cells, F.lit(0))).alias("unknown_cells"),
+                       F.max(unknown_cells).alias("unknown_cells"),
                        F.max(unreadable.cast("int")).alias("unreadable")))
     return (per_row.groupBy("feed_file")
                    .agg(F.max("delivered_at").alias("delivered_at"),
@@ -119,7 +124,7 @@ def cleaning_audit(raw: DataFrame, catalog: DataFrame) -> DataFrame:
     rows_left = catalog.select(F.count(F.lit(1))).scalar()
     null_dates = catalog.select(F.count_if(F.col("date_added").isNull())).scalar()
     figures = raw.agg(
-        F.sum(sum((F.col(c) == F.lit(SENTINEL)).cast("bigint") for c in strings)).alias("s"),
+        F.sum(sum(_flag(F.col(c) == F.lit(SENTINEL)) for c in strings)).alias("s"),
         F.sum(after_replace).alias("n"),
         *[v.alias(f"fill_{c}") for c, v in fills.items()],
         F.count(F.lit(1)).alias("rows"))
