@@ -78,6 +78,20 @@ def clean_combined_catalog(spark: SparkSession, source_dir: str, as_of_year: int
     return _store(spark, root).write("combined_titles", combined)
 
 
+def ingest_workbook_folder(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Decode the delivered workbooks in parallel into raw title rows; quarantine unreadable files."""
+    files = feeds.read_table(spark, source_dir, feeds.WORKBOOK_FILES)
+    return loads.ingest_workbooks(files, _store(spark, root))
+
+
+def clean_workbook_catalog(spark: SparkSession, source_dir: str, as_of_year: int = AS_OF,
+                           root: str | None = None) -> DataFrame:
+    """Decode and clean the delivered workbooks; store the result as ``workbook_titles``."""
+    store = _store(spark, root)
+    rows = loads.ingest_workbooks(feeds.read_table(spark, source_dir, feeds.WORKBOOK_FILES), store)
+    return store.write("workbook_titles", loads.workbook_catalog(rows, as_of_year))
+
+
 def title_countries(spark: SparkSession, source_dir: str) -> DataFrame:
     return summaries.title_countries(_catalog(spark, source_dir))
 

@@ -10,7 +10,8 @@ from pyspark.sql import types as T
 
 from marquee.plans import catalog as cat
 from marquee.plans import profiling, reports, summaries
-from marquee.sources.feeds import PARTNER_POSITION, TITLE_POSITION
+from marquee.sources import workbooks
+from marquee.sources.feeds import PARTNER_POSITION, RAW_CATALOG_COLUMNS, TITLE_POSITION
 from marquee.sources.storage import (TableStore, path_exists, read_csv_in_written_order,
                                      write_datasets, write_ordered_csv)
 
@@ -81,6 +82,26 @@ def export_catalog_csv(raw: DataFrame, folder: str,
     return read_csv_in_written_order(raw.sparkSession, folder, export_schema())
 
 
+WORKBOOK_POSITION = ["source_path", "sheet_row"]
+
+
+def ingest_workbooks(files: DataFrame, store: TableStore) -> DataFrame:
+    """Decode a workbook listing into raw title rows; store rows and the quarantine list.
+
+    Decoding runs once: its output is stored as ``workbook_decoded``, from which the data rows
+    are returned and unreadable files are stored as ``workbook_quarantine``.
+    """
+    decoded = store.write("workbook_decoded", workbooks.decode_workbooks(
+        files, RAW_CATALOG_COLUMNS, ["release_year"]))
+    store.write("workbook_quarantine", workbooks.quarantined_files(decoded))
+    return workbooks.decoded_rows(decoded)
+
+
+def workbook_catalog(rows: DataFrame, as_of_year: int = cat.DEFAULT_AS_OF_YEAR) -> DataFrame:
+    """Clean decoded workbook rows, in (source_path, sheet_row) order, into the catalog."""
+    return cat.clean_catalog(rows, as_of_year, position=WORKBOOK_POSITION)
+
+
 COMBINED_ORDER = ["__feed", "__file", "__line"]
 
 
