@@ -21,6 +21,8 @@ from marquee.plans import business, loads, profiling, reports, summaries
 from marquee.plans import catalog as cat
 from marquee.sources import feeds
 from marquee.sources.storage import TableStore, warehouse_root
+from marquee.streaming.catalog_state import CatalogState
+from marquee.streaming.incremental import apply_delivery_files
 
 AS_OF = cat.DEFAULT_AS_OF_YEAR
 
@@ -343,11 +345,26 @@ def full_catalog_run(spark: SparkSession, source_dir: str, work_root: str | None
     where it stopped and a run over other input starts afresh.
     """
     if work_root is None:
-        key = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:16]
-        work_root = warehouse_root(spark, f"marquee_run/{key}")
+        work_root = warehouse_root(spark, f"marquee_run/{_source_key(source_dir)}")
     return loads.full_catalog_run(spark, lambda: _raw(spark, source_dir), work_root)
 
 
+def _source_key(source_dir: str) -> str:
+    return hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:16]
+
+
+def incremental_catalog_load(spark: SparkSession, source_dir: str, state_root: str | None = None,
+                             as_of_year: int = AS_OF) -> DataFrame:
+    """Apply the delivery files one at a time in arrival order; return the stored catalog.
+
+    The state folder defaults to one per source folder, so a rerun resumes after the last
+    applied file.
+    """
+    root = state_root or warehouse_root(spark, f"marquee_incremental/{_source_key(source_dir)}")
+    state = apply_delivery_files(_raw(spark, source_dir), CatalogState(spark, root), as_of_year)
+    return state.catalog()
+
+
 def run_sql(spark: SparkSession, source_dir: str, query: str | None = None,
             root: str | None = None) -> DataFrame:
     """Run SQL text over the stored catalog tables; errors propagate to the caller.

@@ -1,0 +1,140 @@
+"""A cleaned catalog maintained batch by batch as an append-only change log.
+
+Layout under ``root``:
+
+* ``changes/batch=<n>``   rows of batch ``n`` that changed the catalog: a new ``show_id``, or a
+                           row whose delivery position is earlier than the stored one
+* ``year_deltas/batch=<n>``  the change batch ``n`` made to the yearly additions summary
+* ``applied/batch=<n>``   which input (a delivery file, or a stream micro-batch) batch ``n`` was
+
+The current catalog is the earliest-positioned row per ``show_id`` over the whole log, so a batch
+only writes what it changes. A batch is computed from the log strictly before it and replaces its
+own partitions, so replaying a batch after a failure, or applying the same input again, leaves
+the same state.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from marquee.operators.cleaning import keep_first
+from marquee.plans import catalog as cat
+from marquee.sources.storage import path_exists
+
+YEAR_DELTA_COLUMNS = ["added_year", "d_rows", "d_total_content", "d_movies", "d_tv_shows"]
+
+
+class CatalogState:
+    """Change-log state of a cleaned catalog under ``root``, ordered by ``position`` columns."""
+
+    def __init__(self, spark: SparkSession, root: str, position: Sequence[str] = ("feed_file", "sheet_row")):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.position = list(position)
+
+    def _path(self, part: str) -> str:
+        return f"{self.root}/{part}"
+
+    def _log(self, part: str) -> DataFrame | None:
+        path = self._path(part)
+        return self.spark.read.parquet(path) if path_exists(self.spark, path) else None
+
+    # Reading ------------------------------------------------------------------------------------
+
+    def applied(self) -> DataFrame | None:
+        """One row per applied batch: ``batch`` and the ``source`` it came from."""
+        return self._log("applied")
+
+    def catalog_with_position(self, before_batch: int | None = None) -> DataFrame | None:
+        """Current catalog rows with their positions, optionally as of before ``before_batch``."""
+        changes = self._log("changes")
+        if changes is None:
+            return None
+        if before_batch is not None:
+            changes = changes.where(F.col("batch") < before_batch)
+        order = [F.col(c).asc_nulls_first() for c in self.position]
+        return keep_first(changes, ["show_id"], order).drop("batch")
+
+    def catalog(self) -> DataFrame:
+        """The maintained 17-column catalog, one row per ``show_id``."""
+        current = self.catalog_with_position()
+        if current is None:
+            raise ValueError(f"no batch has been applied under {self.root}")
+        return current.select(*cat.CATALOG_COLUMNS)
+
+    def summary_by_year(self) -> DataFrame:
+        """The yearly additions summary of the maintained catalog, from the summed deltas."""
+        deltas = self._log("year_deltas")
+        if deltas is None:
+            raise ValueError(f"no batch has been applied under {self.root}")
+        return (deltas.groupBy("added_year")
+                      .agg(*[F.sum(c).alias(c) for c in YEAR_DELTA_COLUMNS[1:]])
+                      .where(F.col("d_rows") > 0)
+                      .select("added_year",
+                              F.col("d_total_content").cast("bigint").alias("total_content"),
+                              F.col("d_movies").cast("bigint").alias("movies"),
+                              F.col("d_tv_shows").cast("bigint").alias("tv_shows"))
+                      .orderBy("added_year"))
+
+    # Writing ------------------------------------------------------------------------------------
+
+    def apply(self, batch: int, rows: DataFrame, source: str) -> None:
+        """Merge cleaned ``rows`` (position columns + 17 catalog columns) as batch ``batch``.
+
+        Rows of the batch first compete among themselves; each surviving row then replaces the
+        stored row of its ``show_id`` only if its position is earlier, or is inserted if the id is
+        new. NULL ids are one key. Both sides hold at most one row per id, so the join is not
+        skewed by a hot id.
+        """
+        order = [F.col(c).asc_nulls_first() for c in self.position]
+        winners = keep_first(rows, ["show_id"], order).select(*self.position, *cat.CATALOG_COLUMNS)
+        current = self.catalog_with_position(before_batch=batch)
+        if current is None:
+            changed = winners
+        else:
+            stored = current.select(F.col("show_id").alias("__id"), F.lit(True).alias("__stored"),
+                                    *[F.col(c).alias(f"__old_{c}") for c in self.position])
+            joined = winners.join(stored, winners["show_id"].eqNullSafe(stored["__id"]), "left")
+            earlier = _earlier([F.col(c) for c in self.position],
+                               [F.col(f"__old_{c}") for c in self.position])
+            changed = (joined.where(F.col("__stored").isNull() | earlier)
+                             .select(*self.position, *cat.CATALOG_COLUMNS))
+        changed.write.mode("overwrite").parquet(self._path(f"changes/batch={batch}"))
+        # Deltas come from the rows just written, so they agree with the change log.
+        written = self.spark.read.parquet(self._path(f"changes/batch={batch}"))
+        deltas = _year_rows(written, 1)
+        if current is not None:
+            ids = written.select(F.col("show_id").alias("__id"))
+            displaced = current.join(ids, current["show_id"].eqNullSafe(ids["__id"]), "left_semi")
+            deltas = deltas.unionByName(_year_rows(displaced, -1))
+        (deltas.groupBy("added_year").agg(*[F.sum(c).alias(c) for c in YEAR_DELTA_COLUMNS[1:]])
+               .coalesce(1).write.mode("overwrite").parquet(self._path(f"year_deltas/batch={batch}")))
+        (self.spark.createDataFrame([(source,)], "source string")
+             .coalesce(1).write.mode("overwrite").parquet(self._path(f"applied/batch={batch}")))
+
+
+def _earlier(new: list[Column], old: list[Column]) -> Column:
+    """Lexicographic ``new < old`` over position columns; NULL sorts first."""
+    cond = F.lit(False)
+    eq = F.lit(True)
+    for n, o in zip(new, old):
+        lt = (n.isNull() & o.isNotNull()) | (n < o)
+        cond = cond | (eq & F.coalesce(lt, F.lit(False)))
+        eq = eq & n.eqNullSafe(o)
+    return cond
+
+
+def _year_rows(rows: DataFrame, sign: int) -> DataFrame:
+    """Per-row contributions to the yearly summary, signed."""
+    def flag(c: Column) -> Column:
+        return F.when(c, F.lit(sign)).otherwise(F.lit(0))
+
+    return rows.where(F.col("added_year").isNotNull()).select(
+        "added_year",
+        F.lit(sign).alias("d_rows"),
+        flag(F.col("show_id").isNotNull()).alias("d_total_content"),
+        flag(F.col("type") == F.lit(cat.MOVIE)).alias("d_movies"),
+        flag(F.col("type") == F.lit(cat.TV_SHOW)).alias("d_tv_shows"))
