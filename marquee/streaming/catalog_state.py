@@ -4,8 +4,9 @@ Layout under ``root``:
 
 * ``changes/batch=<n>``   rows of batch ``n`` that changed the catalog: a new ``show_id``, or a
                            row whose delivery position is earlier than the stored one
-* ``year_deltas/batch=<n>``  the change batch ``n`` made to the yearly additions summary
-* ``applied/batch=<n>``   which input (a delivery file, or a stream micro-batch) batch ``n`` was
+* ``year_deltas/batch=<n>``  the change batch ``n`` made to the yearly additions summary, plus
+                           one marker row (NULL year) naming the input the batch came from; it is
+                           written last, so its presence means the batch is complete
 
 The current catalog is the earliest-positioned row per ``show_id`` over the whole log, so a batch
 only writes what it changes. A batch is computed from the log strictly before it and replaces its
@@ -17,12 +18,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.operators.cleaning import keep_first
 from marquee.plans import catalog as cat
-from marquee.sources.storage import path_exists
 
 YEAR_DELTA_COLUMNS = ["added_year", "d_rows", "d_total_content", "d_movies", "d_tv_shows"]
 
@@ -39,14 +40,19 @@ class CatalogState:
         return f"{self.root}/{part}"
 
     def _log(self, part: str) -> DataFrame | None:
-        path = self._path(part)
-        return self.spark.read.parquet(path) if path_exists(self.spark, path) else None
+        try:
+            return self.spark.read.parquet(self._path(part))
+        except AnalysisException:
+            return None
 
     # Reading ------------------------------------------------------------------------------------
 
     def applied(self) -> DataFrame | None:
-        """One row per applied batch: ``batch`` and the ``source`` it came from."""
-        return self._log("applied")
+        """One row per completed batch: ``batch`` and the ``source`` it came from."""
+        deltas = self._log("year_deltas")
+        if deltas is None:
+            return None
+        return deltas.where(F.col("added_year").isNull()).select("batch", "source")
 
     def catalog_with_position(self, before_batch: int | None = None) -> DataFrame | None:
         """Current catalog rows with their positions, optionally as of before ``before_batch``."""
@@ -70,7 +76,7 @@ class CatalogState:
         deltas = self._log("year_deltas")
         if deltas is None:
             raise ValueError(f"no batch has been applied under {self.root}")
-        return (deltas.groupBy("added_year")
+        return (deltas.where(F.col("added_year").isNotNull()).groupBy("added_year")
                       .agg(*[F.sum(c).alias(c) for c in YEAR_DELTA_COLUMNS[1:]])
                       .where(F.col("d_rows") > 0)
                       .select("added_year",
@@ -87,33 +93,46 @@ class CatalogState:
         Rows of the batch first compete among themselves; each surviving row then replaces the
         stored row of its ``show_id`` only if its position is earlier, or is inserted if the id is
         new. NULL ids are one key. Both sides hold at most one row per id, so the join is not
-        skewed by a hot id.
+        skewed by a hot id. The stored side is a narrow index (id, position and the fields the
+        yearly summary needs), computed once per batch.
         """
         order = [F.col(c).asc_nulls_first() for c in self.position]
         winners = keep_first(rows, ["show_id"], order).select(*self.position, *cat.CATALOG_COLUMNS)
         current = self.catalog_with_position(before_batch=batch)
+        index = None
         if current is None:
             changed = winners
         else:
-            stored = current.select(F.col("show_id").alias("__id"), F.lit(True).alias("__stored"),
-                                    *[F.col(c).alias(f"__old_{c}") for c in self.position])
+            index = current.select("show_id", *self.position, "added_year", "type").persist()
+            stored = index.select(F.col("show_id").alias("__id"), F.lit(True).alias("__stored"),
+                                  *[F.col(c).alias(f"__old_{c}") for c in self.position])
             joined = winners.join(stored, winners["show_id"].eqNullSafe(stored["__id"]), "left")
             earlier = _earlier([F.col(c) for c in self.position],
                                [F.col(f"__old_{c}") for c in self.position])
             changed = (joined.where(F.col("__stored").isNull() | earlier)
                              .select(*self.position, *cat.CATALOG_COLUMNS))
-        changed.write.mode("overwrite").parquet(self._path(f"changes/batch={batch}"))
-        # Deltas come from the rows just written, so they agree with the change log.
-        written = self.spark.read.parquet(self._path(f"changes/batch={batch}"))
-        deltas = _year_rows(written, 1)
-        if current is not None:
-            ids = written.select(F.col("show_id").alias("__id"))
-            displaced = current.join(ids, current["show_id"].eqNullSafe(ids["__id"]), "left_semi")
-            deltas = deltas.unionByName(_year_rows(displaced, -1))
-        (deltas.groupBy("added_year").agg(*[F.sum(c).alias(c) for c in YEAR_DELTA_COLUMNS[1:]])
-               .coalesce(1).write.mode("overwrite").parquet(self._path(f"year_deltas/batch={batch}")))
-        (self.spark.createDataFrame([(source,)], "source string")
-             .coalesce(1).write.mode("overwrite").parquet(self._path(f"applied/batch={batch}")))
+        changed = changed.persist()
+        try:
+            changed.write.mode("overwrite").parquet(self._path(f"changes/batch={batch}"))
+            deltas = _year_rows(changed, 1)
+            if index is not None:
+                ids = changed.select(F.col("show_id").alias("__id"))
+                displaced = index.join(ids, index["show_id"].eqNullSafe(ids["__id"]), "left_semi")
+                deltas = deltas.unionByName(_year_rows(displaced, -1))
+            marker = self.spark.createDataFrame(
+                [(None, 0, 0, 0, 0, source)],
+                "added_year int, d_rows bigint, d_total_content bigint, d_movies bigint, "
+                "d_tv_shows bigint, source string")
+            (deltas.groupBy("added_year")
+                   .agg(*[F.sum(c).cast("bigint").alias(c) for c in YEAR_DELTA_COLUMNS[1:]])
+                   .withColumn("source", F.lit(None).cast("string"))
+                   .unionByName(marker)
+                   .coalesce(1).write.mode("overwrite")
+                   .parquet(self._path(f"year_deltas/batch={batch}")))
+        finally:
+            changed.unpersist()
+            if index is not None:
+                index.unpersist()
 
 
 def _earlier(new: list[Column], old: list[Column]) -> Column:
