@@ -86,6 +86,13 @@ def ingest_workbook_folder(spark: SparkSession, source_dir: str, root: str | Non
     return loads.ingest_workbooks(files, _store(spark, root))
 
 
+def workbook_quarantine(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Delivered workbooks that could not be read, with the reason, after decoding the folder."""
+    store = _store(spark, root)
+    loads.ingest_workbooks(feeds.read_table(spark, source_dir, feeds.WORKBOOK_FILES), store)
+    return store.read("workbook_quarantine")
+
+
 def clean_workbook_catalog(spark: SparkSession, source_dir: str, as_of_year: int = AS_OF,
                            root: str | None = None) -> DataFrame:
     """Decode and clean the delivered workbooks; store the result as ``workbook_titles``."""
@@ -375,4 +382,5 @@ def run_sql(spark: SparkSession, source_dir: str, query: str | None = None,
     if query is None:
         loads.load_catalog_tables(store, _raw(spark, source_dir)).collect()
         query = "SELECT type, count(*) AS titles FROM titles GROUP BY type ORDER BY titles DESC, type"
+    store.register_views(loads.STORED_TABLES)
     return spark.sql(query)

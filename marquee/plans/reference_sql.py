@@ -560,6 +560,4 @@ def reference_queries() -> dict[str, str]:
         "dashboard_datasets": DASHBOARD_DATASETS_SQL,
         "full_catalog_run": FULL_CATALOG_RUN_SQL,
         "incremental_catalog_load": CLEAN_CATALOG_SQL,
-        "stream_catalog_load": CLEAN_CATALOG_SQL,
-        "stream_summary_by_year": SUMMARY_BY_YEAR_SQL,
     }

@@ -69,6 +69,15 @@ class TableStore:
     def exists(self, name: str) -> bool:
         return path_exists(self.spark, self.path(name))
 
+    def register_views(self, names: Iterable[str]) -> list[str]:
+        """Expose the stored tables among ``names`` to SQL as temporary views; list those found."""
+        found = []
+        for n in names:
+            if self.exists(n):
+                self.read(n).createOrReplaceTempView(n)
+                found.append(n)
+        return found
+
     def row_counts(self, names: Sequence[str], name_col: str = "table_name",
                    count_col: str = "row_count") -> DataFrame:
         """One row per stored table with its row count, read back from storage."""
