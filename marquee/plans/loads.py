@@ -13,7 +13,7 @@ from marquee.plans import profiling, reports, summaries
 from marquee.sources import workbooks
 from marquee.sources.feeds import PARTNER_POSITION, RAW_CATALOG_COLUMNS, TITLE_POSITION
 from marquee.sources.storage import (TableStore, path_exists, read_csv_in_written_order,
-                                     write_datasets, write_ordered_csv)
+                                     run_concurrently, write_datasets, write_ordered_csv)
 
 SUMMARY_TABLES: dict[str, Callable[[DataFrame], DataFrame]] = {
     "summary_by_year": summaries.summary_by_year,
@@ -43,10 +43,10 @@ def load_catalog_tables(store: TableStore, raw: DataFrame,
     start from Parquet rather than from the cleaning lineage.
     """
     titles = store.write("titles", cat.clean_catalog(raw, as_of_year))
-    store.write("movies", movies_subset(titles))
-    store.write("tv_shows", tv_shows_subset(titles))
-    for name, build in SUMMARY_TABLES.items():
-        store.write(name, build(titles))
+    derived = {"movies": movies_subset(titles), "tv_shows": tv_shows_subset(titles),
+               **{name: build(titles) for name, build in SUMMARY_TABLES.items()}}
+    # The seven derived tables are independent small jobs over the stored titles.
+    run_concurrently([lambda n=n, df=df: store.write(n, df) for n, df in derived.items()])
     return store.row_counts(STORED_TABLES)
 
 

@@ -38,9 +38,14 @@ def profile_distinct_approx(raw: DataFrame, rsd: float = 0.02) -> DataFrame:
 
 
 def profile_duplicates(raw: DataFrame) -> DataFrame:
-    """Rows repeating an earlier row in the 12 catalog columns, and in all columns."""
+    """Rows repeating an earlier row in the 12 catalog columns, and in all columns.
+
+    Delivered rows that share a (feed_file, sheet_row) position are whole copies of each other,
+    so whole copies are counted on that narrow key; only the catalog-column count compares rows
+    in full.
+    """
     return raw.agg(prof.duplicate_count(raw, RAW_CATALOG_COLUMNS).alias("duplicate_rows"),
-                   prof.duplicate_count(raw, raw.columns).alias("whole_copies"))
+                   prof.duplicate_count(raw, TITLE_POSITION).alias("whole_copies"))
 
 
 def preview_rows(raw: DataFrame, n: int = 3) -> DataFrame:
@@ -149,18 +154,20 @@ def cleaning_summary(catalog: DataFrame) -> DataFrame:
 def conflicting_show_ids(raw: DataFrame) -> DataFrame:
     """Ids delivered with two or more different versions, and the delivery cleaning keeps.
 
-    First each distinct version of an id is reduced to its positions; a version is the 12 catalog
-    columns. Then versions are counted per id over those narrow rows.
+    A version is an id's values in the 12 catalog columns. Only counting versions needs whole
+    rows: distinct versions are reduced map-side, then counted per id over narrow rows.
+    Deliveries and the kept position come from the narrow position columns alone; rows sharing
+    a position are whole copies, so a position belongs to one version.
     """
+    ids = raw.where(F.col("show_id").isNotNull())
+    versions = (ids.select(*RAW_CATALOG_COLUMNS).distinct()
+                   .groupBy("show_id").agg(F.count(F.lit(1)).alias("versions"))
+                   .where(F.col("versions") >= 2))
     pos = F.struct(*[F.col(c) for c in TITLE_POSITION])
-    versions = (raw.where(F.col("show_id").isNotNull())
-                   .groupBy(*RAW_CATALOG_COLUMNS)
-                   .agg(F.count_distinct(pos).alias("positions"), F.min(pos).alias("first")))
-    return (versions.groupBy("show_id")
-                    .agg(F.count(F.lit(1)).alias("versions"),
-                         F.sum("positions").cast("bigint").alias("deliveries"),
-                         F.min("first").alias("kept"))
-                    .where(F.col("versions") >= 2)
+    positions = (ids.select("show_id", pos.alias("pos"))
+                    .groupBy("show_id")
+                    .agg(F.count_distinct("pos").alias("deliveries"), F.min("pos").alias("kept")))
+    return (versions.join(positions, "show_id")
                     .select("show_id", "versions", "deliveries",
                             F.col("kept.feed_file").alias("kept_file"),
                             F.col("kept.sheet_row").alias("kept_row")))

@@ -7,7 +7,8 @@ table and reading it back also cuts the lineage of later plans.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -15,6 +16,19 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+def run_concurrently(actions: Sequence[Callable[[], object]], max_workers: int = 8) -> list:
+    """Run independent Spark actions from a few threads, so their jobs share the cluster.
+
+    Small jobs (a summary table, a report dataset) each leave most executors idle; submitted
+    together, the scheduler overlaps them. The first failure is raised after all have finished.
+    """
+    if len(actions) <= 1:
+        return [a() for a in actions]
+    with ThreadPoolExecutor(max_workers=min(max_workers, len(actions))) as pool:
+        futures = [pool.submit(a) for a in actions]
+    return [f.result() for f in futures]
+
+
 def warehouse_root(spark: SparkSession, name: str) -> str:
     """A folder named ``name`` under the session's warehouse directory."""
     base = spark.conf.get("spark.sql.warehouse.dir")
@@ -94,11 +108,16 @@ def write_datasets(datasets: Mapping[str, DataFrame], root: str, fmt: str = "par
     """Write each named result to ``root/<name>`` (replacing it) and list the row counts read back."""
     spark = next(iter(datasets.values())).sparkSession
     store = TableStore(spark, root, register=False)
-    for name, df in datasets.items():
-        writer = df.write.mode("overwrite").format(fmt)
-        if fmt == "csv":
-            writer = writer.option("header", True)
-        writer.save(store.path(name))
+
+    def writer(name: str, df: DataFrame) -> Callable[[], None]:
+        def write() -> None:
+            w = df.write.mode("overwrite").format(fmt)
+            if fmt == "csv":
+                w = w.option("header", True)
+            w.save(store.path(name))
+        return write
+
+    run_concurrently([writer(n, df) for n, df in datasets.items()])
     parts = [_read_dataset(spark, store.path(n), fmt).agg(F.count(F.lit(1)).alias(count_col))
              .select(F.lit(n).alias(name_col), count_col) for n in datasets]
     out = parts[0]

@@ -258,16 +258,22 @@ def decode_workbooks(files: DataFrame, columns: Sequence[str],
     """Decode a listing of workbooks (``path``, ``content``) into sheet rows plus quarantine rows.
 
     Rows with a NULL ``error`` are data rows; a row with an ``error`` is a quarantined file.
-    The listing is spread over tasks by path, a few files per task, so large folders decode in
-    parallel and a task's Arrow batches hold only a few archives.
+    A ``binaryFile`` scan already gives each task its own files. A listing with fewer
+    partitions than the cluster has cores is spread by path, a few files per task. Arrow
+    batches are bounded by ``spark.sql.execution.arrow.maxBytesPerBatch``.
     """
     # Ship this module's code with the task, so executors need not have the package installed.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     ints = frozenset(int_columns)
-    n_files = files.count()
-    tasks = max(1, math.ceil(n_files / FILES_PER_TASK))
-    spread = files.select("path", "content").repartition(tasks, "path")
-    return spread.mapInPandas(_decoder(list(columns), ints), decoded_schema(columns, ints))
+    listing = files.select("path", "content")
+    spark = files.sparkSession
+    have = listing.rdd.getNumPartitions()
+    if have < spark.sparkContext.defaultParallelism:
+        # An under-partitioned listing (one Parquet row group, say) would decode in few tasks.
+        want = max(1, math.ceil(listing.count() / FILES_PER_TASK))
+        if want > have:
+            listing = listing.repartition(want, "path")
+    return listing.mapInPandas(_decoder(list(columns), ints), decoded_schema(columns, ints))
 
 
 def decoded_rows(decoded: DataFrame) -> DataFrame:
