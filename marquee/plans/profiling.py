@@ -126,8 +126,11 @@ def cleaning_audit(raw: DataFrame, catalog: DataFrame) -> DataFrame:
                         for c in RAW_CATALOG_COLUMNS)
     fills = {c: F.sum(((F.col(c).isNull()) | (F.col(c) == F.lit(SENTINEL))).cast("bigint"))
              for c in FILL_DEFAULTS}
-    rows_left = catalog.select(F.count(F.lit(1))).scalar()
-    null_dates = catalog.select(F.count_if(F.col("date_added").isNull())).scalar()
+    # One subquery over the cleaned catalog yields both of its figures, so it is deduplicated once.
+    cleaned = catalog.select(F.struct(F.count(F.lit(1)).alias("rows"),
+                                      F.count_if(F.col("date_added").isNull()).alias("null_dates"))
+                             ).scalar()
+    rows_left, null_dates = cleaned.getField("rows"), cleaned.getField("null_dates")
     figures = raw.agg(
         F.sum(sum(_flag(F.col(c) == F.lit(SENTINEL)) for c in strings)).alias("s"),
         F.sum(after_replace).alias("n"),

@@ -193,15 +193,18 @@ class _Workbook:
                     yield number, named
 
 
-def decode_workbook(content: bytes, columns: Sequence[str], int_columns: frozenset[str]
-                    ) -> list[tuple]:
-    """All data rows of a workbook's first sheet as tuples ``(sheet_row, *columns)``.
+def iter_workbook_rows(content: bytes, columns: Sequence[str], int_columns: frozenset[str]
+                       ) -> Iterator[tuple]:
+    """Data rows of a workbook's first sheet as tuples ``(sheet_row, *columns)``, streamed.
 
-    Raises :class:`WorkbookError` for a file that cannot be read.
+    The archive's checksums are verified before any row is produced, so a truncated or corrupt
+    file fails up front. Raises :class:`WorkbookError` for a file that cannot be read.
     """
     try:
         book = _Workbook(content)
-        out = []
+        bad = book.zip.testzip()
+        if bad is not None:
+            raise WorkbookError(f"corrupt member {bad}")
         for number, named in book.rows():
             vals = []
             for c in columns:
@@ -209,14 +212,19 @@ def decode_workbook(content: bytes, columns: Sequence[str], int_columns: frozens
                 if c in int_columns and v is not None:
                     v = int(v) if _INT_TEXT.match(v.strip()) else None
                 vals.append(v)
-            out.append((number, *vals))
-        return out
+            yield (number, *vals)
     except WorkbookError:
         raise
     except Exception as exc:  # any parse failure quarantines the file
         raise WorkbookError(f"{type(exc).__name__}: {exc}") from exc
 
 
+def decode_workbook(content: bytes, columns: Sequence[str], int_columns: frozenset[str]
+                    ) -> list[tuple]:
+    """All data rows of a workbook's first sheet; see :func:`iter_workbook_rows`."""
+    return list(iter_workbook_rows(content, columns, int_columns))
+
+
 def decoded_schema(columns: Sequence[str], int_columns: frozenset[str]) -> T.StructType:
     return T.StructType([
         T.StructField("source_path", T.StringType()),
@@ -227,22 +235,35 @@ def decoded_schema(columns: Sequence[str], int_columns: frozenset[str]) -> T.Str
     ])
 
 
+# Rows per emitted Arrow frame: bounds a task's memory however large one workbook is.
+ROWS_PER_CHUNK = 20_000
+
+
 def _decoder(columns: list[str], int_columns: frozenset[str]):
     names = ["source_path", "sheet_row", *columns, "error"]
 
+    def frame(rows: list[tuple]) -> pd.DataFrame:
+        out = pd.DataFrame(rows, columns=names)
+        out["sheet_row"] = out["sheet_row"].astype("Int64")
+        for c in int_columns:
+            out[c] = out[c].astype("Int32")
+        return out
+
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            out: list[tuple] = []
             for path, content in zip(batch["path"], batch["content"]):
+                chunk: list[tuple] = []
                 try:
-                    out.extend((path, *row, None) for row in decode_workbook(content, columns, int_columns))
+                    for row in iter_workbook_rows(content, columns, int_columns):
+                        chunk.append((path, *row, None))
+                        if len(chunk) >= ROWS_PER_CHUNK:
+                            yield frame(chunk)
+                            chunk = []
                 except WorkbookError as exc:
-                    out.append((path, None, *([None] * len(columns)), str(exc)))
-            frame = pd.DataFrame(out, columns=names)
-            frame["sheet_row"] = frame["sheet_row"].astype("Int64")
-            for c in int_columns:
-                frame[c] = frame[c].astype("Int32")
-            yield frame
+                    # Rows already emitted for this file are dropped by decoded_rows.
+                    chunk = [(path, None, *([None] * len(columns)), str(exc))]
+                if chunk:
+                    yield frame(chunk)
 
     return decode
 
@@ -277,7 +298,15 @@ def decode_workbooks(files: DataFrame, columns: Sequence[str],
 
 
 def decoded_rows(decoded: DataFrame) -> DataFrame:
-    return decoded.where(F.col("error").isNull()).drop("error")
+    """Data rows of the files that decoded completely.
+
+    A file that failed after some of its rows were emitted has a quarantine row; an anti join on
+    the quarantined paths drops its rows. The quarantine list has one row per failed file, so
+    adaptive execution broadcasts it when it is small and shuffles it otherwise.
+    """
+    failed = decoded.where(F.col("error").isNotNull()).select(F.col("source_path").alias("__bad"))
+    rows = decoded.where(F.col("error").isNull()).drop("error")
+    return rows.join(failed, rows["source_path"] == failed["__bad"], "left_anti")
 
 
 def quarantined_files(decoded: DataFrame) -> DataFrame:

@@ -144,3 +144,25 @@ def test_missing_folder_raises(spark, scratch_dir):
     from marquee.sources.workbooks import read_workbook_folder
     with pytest.raises(AnalysisException):
         read_workbook_folder(spark, f"{scratch_dir}/no-such-folder").count()
+
+
+def test_file_failing_midway_contributes_no_rows(spark, monkeypatch):
+    """A sheet that breaks after some rows were emitted is quarantined and all its rows dropped."""
+    from marquee.sources import workbooks
+
+    good = make_workbook(sample_rows(), SHARED)
+    buf = io.BytesIO()
+    with zipfile.ZipFile(io.BytesIO(good)) as src, zipfile.ZipFile(buf, "w") as dst:
+        for item in src.infolist():
+            data = src.read(item.filename)
+            if item.filename == "xl/worksheets/sheet1.xml":
+                # Made-up damage for the test: the sheet ends inside an unclosed row.
+                data = data.replace(b"</sheetData></worksheet>", b'<row r="9"><c r="A9">')
+            dst.writestr(item, data)
+    monkeypatch.setattr(workbooks, "ROWS_PER_CHUNK", 1)
+    files = spark.createDataFrame([("in/broken.xlsx", buf.getvalue()), ("in/ok.xlsx", good)],
+                                  "path string, content binary")
+    decoded = decode_workbooks(files, RAW_CATALOG_COLUMNS, ["release_year"]).cache()
+    assert decoded.where("source_path = 'in/broken.xlsx' AND error IS NULL").count() > 0
+    assert {r.source_path for r in decoded_rows(decoded).collect()} == {"in/ok.xlsx"}
+    assert [r.path for r in quarantined_files(decoded).collect()] == ["in/broken.xlsx"]
