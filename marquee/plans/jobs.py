@@ -306,6 +306,19 @@ def conflicting_show_ids(spark: SparkSession, source_dir: str) -> DataFrame:
     return profiling.conflicting_show_ids(_raw(spark, source_dir))
 
 
+def catalog_file_contribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per delivery file: rows delivered, distinct ids and rows kept by the cleaned catalog."""
+    raw = _raw(spark, source_dir)
+    return profiling.catalog_file_contribution(raw, cat.clean_catalog_with_position(raw))
+
+
+def partner_overlap(spark: SparkSession, source_dir: str, as_of_year: int = AS_OF) -> DataFrame:
+    """Ids listed by both feeds whose cleaned values differ, naming the differing columns."""
+    partner = cat.clean_catalog(feeds.read_partner_listings(spark, source_dir), as_of_year,
+                                position=feeds.PARTNER_POSITION)
+    return profiling.partner_overlap(_catalog(spark, source_dir, as_of_year), partner)
+
+
 # Stored tables, exports and bundles -------------------------------------------------------------
 
 def etl_load_catalog(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:

@@ -174,3 +174,44 @@ def conflicting_show_ids(raw: DataFrame) -> DataFrame:
                     .select("show_id", "versions", "deliveries",
                             F.col("kept.feed_file").alias("kept_file"),
                             F.col("kept.sheet_row").alias("kept_row")))
+
+
+def catalog_file_contribution(raw: DataFrame, catalog_with_position: DataFrame) -> DataFrame:
+    """Per delivery file: rows delivered, distinct ids, and rows the cleaned catalog keeps.
+
+    A file whose rows all repeat earlier deliveries keeps none. Both sides are reduced to one
+    narrow row per file before they meet, so the join is tiny.
+    """
+    show_id = F.when(F.col("show_id") == F.lit(SENTINEL), F.lit(None)).otherwise(F.col("show_id"))
+    delivered = raw.groupBy("feed_file").agg(
+        F.min("delivered_at").alias("delivered_at"),
+        F.count(F.lit(1)).alias("rows"),
+        F.count_distinct(show_id).alias("distinct_ids"))
+    kept = catalog_with_position.groupBy("feed_file").agg(F.count(F.lit(1)).alias("kept_rows"))
+    return (delivered.join(kept, "feed_file", "left")
+                     .select("feed_file", "delivered_at", "rows", "distinct_ids",
+                             F.coalesce("kept_rows", F.lit(0)).cast("bigint").alias("kept_rows"))
+                     .orderBy("delivered_at", "feed_file"))
+
+
+# Catalog columns compared between the main and the partner feed.
+COMPARED_COLUMNS = ["type", "title", "director", "cast", "country", "date_added", "release_year",
+                    "rating", "duration", "listed_in", "description"]
+
+
+def partner_overlap(main_catalog: DataFrame, partner_catalog: DataFrame) -> DataFrame:
+    """Ids in both cleaned feeds whose cleaned values differ, with the differing columns named.
+
+    Both sides hold one row per id, so the join on ``show_id`` has no hot key.
+    """
+    m = main_catalog.select("show_id", *[F.col(c).alias(f"m_{c}") for c in COMPARED_COLUMNS])
+    p = partner_catalog.select("show_id", *[F.col(c).alias(f"p_{c}") for c in COMPARED_COLUMNS])
+    both = m.join(p, "show_id").where(F.col("show_id").isNotNull())
+    differs = F.array_compact(F.array(*[
+        F.when(~F.col(f"m_{c}").eqNullSafe(F.col(f"p_{c}")), F.lit(c)) for c in COMPARED_COLUMNS]))
+    return (both.select("show_id", differs.alias("cols"), F.col("m_title").alias("main_title"),
+                        F.col("p_title").alias("partner_title"))
+                .where(F.size("cols") > 0)
+                .select("show_id", F.size("cols").cast("int").alias("differing_count"),
+                        F.array_join("cols", ",").alias("differing_columns"),
+                        "main_title", "partner_title"))

@@ -430,6 +430,27 @@ CONFLICTING_SHOW_IDS_SQL = f"""SELECT show_id, versions, deliveries, kept_file,
     FROM title_rows WHERE show_id IS NOT NULL GROUP BY show_id)
   WHERE versions >= 2"""
 
+CATALOG_FILE_CONTRIBUTION_SQL = f"""SELECT d.feed_file, d.delivered_at, d."rows", d.distinct_ids,
+    CAST(coalesce(k.kept_rows, 0) AS BIGINT) AS kept_rows
+  FROM (SELECT feed_file, min(delivered_at) AS delivered_at, CAST(count(*) AS BIGINT) AS "rows",
+          CAST(count(DISTINCT NULLIF(show_id, 'Unknown')) AS BIGINT) AS distinct_ids
+        FROM title_rows GROUP BY feed_file) d
+  LEFT JOIN (SELECT feed_file, count(*) AS kept_rows FROM ({CLEAN_CATALOG_WITH_POSITION_SQL})
+             GROUP BY feed_file) k USING (feed_file)
+  ORDER BY d.delivered_at, d.feed_file"""
+
+_COMPARED = ["type", "title", "director", "cast", "country", "date_added", "release_year",
+             "rating", "duration", "listed_in", "description"]
+_PARTNER_KEPT = f"""SELECT * FROM ({_prepared(f'({INGEST_PARTNER_LISTINGS_SQL})', 'date_added', 'listing_file, line_no')})
+    QUALIFY row_number() OVER (PARTITION BY show_id ORDER BY listing_file, line_no) = 1"""
+_DIFFS = "list_filter([" + ", ".join(
+    f"CASE WHEN m.{_q(c)} IS DISTINCT FROM p.{_q(c)} THEN '{c}' END" for c in _COMPARED) + "], lambda x: x IS NOT NULL)"
+PARTNER_OVERLAP_SQL = over_catalog(f"""SELECT show_id, CAST(len(cols) AS INTEGER) AS differing_count,
+    array_to_string(cols, ',') AS differing_columns, main_title, partner_title
+  FROM (SELECT m.show_id, {_DIFFS} AS cols, m.title AS main_title, p.title AS partner_title
+        FROM clean_catalog m JOIN ({_derived(_PARTNER_KEPT)}) p ON m.show_id = p.show_id)
+  WHERE len(cols) > 0""")
+
 # Stored tables and bundles ---------------------------------------------------------------------
 
 
@@ -560,4 +581,6 @@ def reference_queries() -> dict[str, str]:
         "dashboard_datasets": DASHBOARD_DATASETS_SQL,
         "full_catalog_run": FULL_CATALOG_RUN_SQL,
         "incremental_catalog_load": CLEAN_CATALOG_SQL,
+        "catalog_file_contribution": CATALOG_FILE_CONTRIBUTION_SQL,
+        "partner_overlap": PARTNER_OVERLAP_SQL,
     }
