@@ -29,7 +29,10 @@ MONTH_NAMES = [
 
 ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 ISO_DATE_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
-LONG_DATE = r"^(" + "|".join(MONTH_NAMES) + r") [0-9]{1,2}, [0-9]{4}$"
+# A capitalised word, a day of one or two digits, a comma and a year. Spark then accepts only a
+# full English month name for the word, so together they read 'September 5, 2021' but not
+# 'september 5, 2021' or 'Sept 5, 2021'.
+LONG_DATE = r"^[A-Z][a-z]+ [0-9]{1,2}, [0-9]{4}$"
 DAY_SERIAL = r"^[0-9]{5}$"
 # Day zero of spreadsheet serial dates in the 1900 date system.
 SERIAL_EPOCH = _dt.date(1899, 12, 30)
@@ -37,7 +40,16 @@ SERIAL_EPOCH = _dt.date(1899, 12, 30)
 
 def parse_added_date(c: Column | str) -> Column:
     """Parse one free-text date cell into a DATE, or NULL when it is unreadable."""
-    s = strip_unicode(_col(c))
+    return parse_stripped_date(strip_unicode(_col(c)))
+
+
+def parse_stripped_date(c: Column | str) -> Column:
+    """:func:`parse_added_date` for text already stripped of edge white space.
+
+    Spark does not share a subexpression between the branches of a CASE, so callers that parse a
+    column should strip it into its own column first and parse that.
+    """
+    s = _col(c)
     return (
         F.when(s.rlike(ISO_DATE), F.try_to_date(s, "yyyy-MM-dd"))
         .when(s.rlike(ISO_DATE_TIME), F.try_to_date(F.substring(s, 1, 10), "yyyy-MM-dd"))

@@ -12,8 +12,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.functions.dates import month_name, parse_added_date
-from marquee.functions.duration import duration_category
+from marquee.functions.dates import month_name, parse_stripped_date
+from marquee.functions.duration import category_of_value, leading_int
+from marquee.functions.text import strip_unicode
 from marquee.operators.cleaning import fill_defaults, keep_first, sentinel_to_null
 from marquee.operators.names import normalize_column_names
 from marquee.sources.feeds import TITLE_POSITION
@@ -54,12 +55,17 @@ def prepare_rows(raw: DataFrame, keep: Sequence[str] = TITLE_POSITION) -> DataFr
 def derive_columns(df: DataFrame, as_of_year: int = DEFAULT_AS_OF_YEAR) -> DataFrame:
     """Parse ``date_added`` and add calendar parts, content age and duration category."""
     age = F.lit(as_of_year) - F.col("release_year")
-    return (df.withColumn("date_added", parse_added_date("date_added"))
+    # Stripped date text and duration value get their own columns, so each is computed once.
+    return (df.withColumn("__date_text", strip_unicode("date_added"))
+              .withColumn("__duration_value", leading_int("duration"))
+              .withColumn("date_added", parse_stripped_date("__date_text"))
               .withColumn("added_year", F.year("date_added").cast("int"))
               .withColumn("added_month", F.month("date_added").cast("int"))
               .withColumn("added_month_name", month_name("date_added"))
               .withColumn("content_age", F.when(age < 0, F.lit(0)).otherwise(age).cast("int"))
-              .withColumn("duration_category", duration_category("type", "duration", MOVIE, TV_SHOW)))
+              .withColumn("duration_category",
+                          category_of_value("type", "__duration_value", MOVIE, TV_SHOW))
+              .drop("__date_text", "__duration_value"))
 
 
 def clean_rows(prepared: DataFrame, order: Sequence[str] = TITLE_POSITION,

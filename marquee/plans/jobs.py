@@ -13,8 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.functions.dates import parse_added_date
-from marquee.functions.duration import duration_category as _duration_category
-from marquee.functions.duration import leading_int
+from marquee.functions.duration import category_of_value, leading_int
 from marquee.operators.cleaning import sentinel_to_null
 from marquee.operators.names import column_name_mapping
 from marquee.plans import business, loads, profiling, reports, summaries
@@ -55,9 +54,10 @@ def parse_added_dates(spark: SparkSession, source_dir: str) -> DataFrame:
 def duration_category(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each distinct (type, duration) pair, sentinel as NULL, with its value and category."""
     pairs = sentinel_to_null(_raw(spark, source_dir).select("type", "duration"), cat.SENTINEL).distinct()
-    return pairs.select("type", "duration", leading_int("duration").alias("duration_value"),
-                        _duration_category("type", "duration", cat.MOVIE, cat.TV_SHOW)
-                        .alias("duration_category"))
+    valued = pairs.withColumn("duration_value", leading_int("duration"))
+    return valued.select("type", "duration", "duration_value",
+                         category_of_value("type", "duration_value", cat.MOVIE, cat.TV_SHOW)
+                         .alias("duration_category"))
 
 
 def normalize_column_names(spark: SparkSession, source_dir: str) -> DataFrame:

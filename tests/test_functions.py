@@ -33,6 +33,11 @@ DATE_CASES = [
     ("september 5, 2021", None),
     ("Sept 5 2020", None),
     ("Sept 5, 2020", None),
+    ("Sep 5, 2020", None),
+    ("SEPTEMBER 5, 2021", None),
+    ("Mayday 5, 2021", None),
+    ("May 5, 2021", D(2021, 5, 5)),
+    ("\u00a0\u2003May 5, 2021\u3000", D(2021, 5, 5)),
     ("September  5, 2021", None),
     ("2021-9-5", None),
     ("4446", None),
