@@ -12,7 +12,8 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.functions.dates import parse_added_date
+from marquee.functions.dates import parse_stripped_date
+from marquee.functions.text import strip_unicode
 from marquee.functions.duration import category_of_value, leading_int
 from marquee.operators.cleaning import sentinel_to_null
 from marquee.operators.names import column_name_mapping
@@ -48,7 +49,8 @@ def clean_catalog(spark: SparkSession, source_dir: str, as_of_year: int = AS_OF)
 def parse_added_dates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each distinct non-NULL raw date text with the date it reads as (NULL if unreadable)."""
     texts = _raw(spark, source_dir).select("DateAdded").where(F.col("DateAdded").isNotNull()).distinct()
-    return texts.select("DateAdded", parse_added_date("DateAdded").alias("date_added"))
+    stripped = texts.withColumn("__text", strip_unicode("DateAdded"))
+    return stripped.select("DateAdded", parse_stripped_date("__text").alias("date_added"))
 
 
 def duration_category(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.functions.dates import parse_added_date
+from marquee.functions.dates import parse_stripped_date
+from marquee.functions.text import strip_unicode
 from marquee.operators import profiling as prof
 from marquee.plans.catalog import CATALOG_COLUMNS, FILL_DEFAULTS, MOVIE, SENTINEL, TV_SHOW
 from marquee.sources.feeds import RAW_CATALOG_COLUMNS, TITLE_POSITION
@@ -96,8 +97,9 @@ def profile_by_feed_file(raw: DataFrame) -> DataFrame:
     unknown_cells = sum(_flag(F.col(c) == F.lit(SENTINEL)) for c in strings)
     date_text = F.col("DateAdded")
     unreadable = (date_text.isNotNull() & (date_text != F.lit(SENTINEL))
-                  & parse_added_date(date_text).isNull())
-    per_row = (raw.groupBy("feed_file", "sheet_row")
+                  & parse_stripped_date("__date_text").isNull())
+    per_row = (raw.withColumn("__date_text", strip_unicode("DateAdded"))
+                  .groupBy("feed_file", "sheet_row")
                   .agg(F.count(F.lit(1)).alias("n"),
                        F.max("delivered_at").alias("delivered_at"),
                        F.max(F.col("show_id").isNull().cast("int")).alias("null_id"),
