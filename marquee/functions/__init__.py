@@ -1,16 +1,20 @@
 """Column expressions built from Spark's built-in functions (no Python UDFs)."""
 
-from marquee.functions.dates import MONTH_NAMES, parse_added_date
-from marquee.functions.duration import duration_category, leading_int
-from marquee.functions.numeric import ratio_half_even, ratio_half_up
+from marquee.functions.dates import MONTH_NAMES, month_name, parse_added_date, parse_stripped_date
+from marquee.functions.duration import category_of_value, duration_category, leading_int
+from marquee.functions.numeric import percent_half_up, ratio_half_even, ratio_half_up
 from marquee.functions.text import is_sentinel, split_list, strip_unicode
 
 __all__ = [
     "MONTH_NAMES",
+    "category_of_value",
     "duration_category",
     "is_sentinel",
     "leading_int",
+    "month_name",
     "parse_added_date",
+    "parse_stripped_date",
+    "percent_half_up",
     "ratio_half_even",
     "ratio_half_up",
     "split_list",

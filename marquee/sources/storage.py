@@ -174,7 +174,3 @@ def read_csv_in_written_order(spark: SparkSession, folder: str, schema: T.Struct
     out = rows.join(F.broadcast(files.select("__part", "__first", "__offset")), "__part")
     pos = (F.col("__offset") + F.col("__id") - F.col("__first") + 1).cast("bigint")
     return out.select(pos.alias(position_name), *schema.fieldNames())
-
-
-def list_tables(store: TableStore, names: Iterable[str]) -> DataFrame:
-    return store.row_counts(list(names))

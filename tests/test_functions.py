@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from marquee.functions.dates import parse_added_date
 from marquee.functions.duration import duration_category, leading_int
