@@ -289,9 +289,12 @@ def decode_workbooks(files: DataFrame, columns: Sequence[str],
     listing = files.select("path", "content")
     spark = files.sparkSession
     have = listing.rdd.getNumPartitions()
-    if have < spark.sparkContext.defaultParallelism:
-        # An under-partitioned listing (one Parquet row group, say) would decode in few tasks.
-        want = max(1, math.ceil(listing.count() / FILES_PER_TASK))
+    cores = spark.sparkContext.defaultParallelism
+    if have < cores:
+        # An under-partitioned listing (one Parquet row group, say) would decode in few tasks:
+        # use every core, and more tasks when there are more than a few files per core.
+        n_files = listing.count()
+        want = min(n_files, max(cores, math.ceil(n_files / FILES_PER_TASK)))
         if want > have:
             listing = listing.repartition(want, "path")
     return listing.mapInPandas(_decoder(list(columns), ints), decoded_schema(columns, ints))

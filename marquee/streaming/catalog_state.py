@@ -26,6 +26,17 @@ from marquee.operators.cleaning import keep_first
 from marquee.plans import catalog as cat
 
 YEAR_DELTA_COLUMNS = ["added_year", "d_rows", "d_total_content", "d_movies", "d_tv_shows"]
+KEY = "__key"
+
+
+def _with_key(df: DataFrame) -> DataFrame:
+    """Add a non-NULL join key equal for equal ids and for NULL ids, and distinct otherwise.
+
+    Deduplicating, joining and semi-joining on this one key keeps both sides hash-partitioned
+    alike, so the merge needs no shuffle beyond the two deduplications.
+    """
+    key = F.when(F.col("show_id").isNull(), F.lit("0")).otherwise(F.concat(F.lit("1"), F.col("show_id")))
+    return df.withColumn(KEY, key)
 
 
 class CatalogState:
@@ -62,7 +73,7 @@ class CatalogState:
         if before_batch is not None:
             changes = changes.where(F.col("batch") < before_batch)
         order = [F.col(c).asc_nulls_first() for c in self.position]
-        return keep_first(changes, ["show_id"], order).drop("batch")
+        return keep_first(_with_key(changes), [KEY], order).drop("batch")
 
     def catalog(self) -> DataFrame:
         """The maintained 17-column catalog, one row per ``show_id``."""
@@ -97,27 +108,27 @@ class CatalogState:
         yearly summary needs), computed once per batch.
         """
         order = [F.col(c).asc_nulls_first() for c in self.position]
-        winners = keep_first(rows, ["show_id"], order).select(*self.position, *cat.CATALOG_COLUMNS)
+        winners = keep_first(_with_key(rows), [KEY], order).select(
+            KEY, *self.position, *cat.CATALOG_COLUMNS)
         current = self.catalog_with_position(before_batch=batch)
         index = None
         if current is None:
             changed = winners
         else:
-            index = current.select("show_id", *self.position, "added_year", "type").persist()
-            stored = index.select(F.col("show_id").alias("__id"), F.lit(True).alias("__stored"),
+            index = current.select(KEY, *self.position, "show_id", "added_year", "type").persist()
+            stored = index.select(KEY, F.lit(True).alias("__stored"),
                                   *[F.col(c).alias(f"__old_{c}") for c in self.position])
-            joined = winners.join(stored, winners["show_id"].eqNullSafe(stored["__id"]), "left")
+            joined = winners.join(stored, KEY, "left")
             earlier = _earlier([F.col(c) for c in self.position],
                                [F.col(f"__old_{c}") for c in self.position])
             changed = (joined.where(F.col("__stored").isNull() | earlier)
-                             .select(*self.position, *cat.CATALOG_COLUMNS))
+                             .select(KEY, *self.position, *cat.CATALOG_COLUMNS))
         changed = changed.persist()
         try:
-            changed.write.mode("overwrite").parquet(self._path(f"changes/batch={batch}"))
+            changed.drop(KEY).write.mode("overwrite").parquet(self._path(f"changes/batch={batch}"))
             deltas = _year_rows(changed, 1)
             if index is not None:
-                ids = changed.select(F.col("show_id").alias("__id"))
-                displaced = index.join(ids, index["show_id"].eqNullSafe(ids["__id"]), "left_semi")
+                displaced = index.join(changed.select(KEY), KEY, "left_semi")
                 deltas = deltas.unionByName(_year_rows(displaced, -1))
             marker = self.spark.createDataFrame(
                 [(None, 0, 0, 0, 0, source)],
