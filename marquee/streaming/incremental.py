@@ -38,10 +38,25 @@ def apply_delivery_files(raw: DataFrame, state: CatalogState,
         rows = applied.select("batch", "source").collect()
         done = {r.source for r in rows}
         next_batch = max(r.batch for r in rows) + 1
-    for feed_file in delivery_files(raw):
-        if feed_file in done:
-            continue
-        batch_rows = cleaned_rows(raw.where(F.col("feed_file") == F.lit(feed_file)), as_of_year)
-        state.apply(next_batch, batch_rows, feed_file)
+    pending = [f for f in delivery_files(raw) if f not in done]
+    if not pending:
+        return state
+    # The cleaning plan is built once; each batch only adds its file filter, which reaches the
+    # staged scan as partition pruning.
+    cleaned = cleaned_rows(_stage_by_file(raw, pending, f"{state.root}/staging"), as_of_year)
+    for feed_file in pending:
+        state.apply(next_batch, cleaned.where(F.col("feed_file") == F.lit(feed_file)), feed_file)
         next_batch += 1
     return state
+
+
+def _stage_by_file(raw: DataFrame, files: list[str], folder: str) -> DataFrame:
+    """Write the rows of ``files`` once, partitioned by delivery file, and read them back.
+
+    Each batch then reads only its own file's partition instead of scanning all input again,
+    so the input is read once in all rather than once per file.
+    """
+    (raw.where(F.col("feed_file").isin(*files))
+        .repartition("feed_file")
+        .write.mode("overwrite").partitionBy("feed_file").parquet(folder))
+    return raw.sparkSession.read.schema(raw.schema).parquet(folder).select(*raw.columns)
