@@ -61,3 +61,8 @@ def parse_stripped_date(c: Column | str) -> Column:
 def month_name(d: Column | str) -> Column:
     """Full English month name of a date ('September'); NULL for NULL."""
     return F.date_format(_col(d), "MMMM")
+
+
+def format_iso_date(d: Column | str) -> Column:
+    """A date as ``yyyy-MM-dd`` text, for text outputs such as CSV; NULL stays NULL."""
+    return F.date_format(_col(d), "yyyy-MM-dd")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from marquee.functions.dates import format_iso_date
 from marquee.plans import catalog as cat
 from marquee.plans import profiling, reports, summaries
 from marquee.sources import workbooks
@@ -78,7 +79,8 @@ def export_catalog_csv(raw: DataFrame, folder: str,
     catalog = cat.clean_catalog_with_position(raw, as_of_year)
     order = [F.col("date_added").asc_nulls_first(),
              *[F.col(c).asc_nulls_first() for c in TITLE_POSITION]]
-    write_ordered_csv(catalog, folder, order, cat.CATALOG_COLUMNS)
+    text_dates = catalog.orderBy(*order).withColumn("date_added", format_iso_date("date_added"))
+    write_ordered_csv(text_dates, folder, [], cat.CATALOG_COLUMNS)
     return read_csv_in_written_order(raw.sparkSession, folder, export_schema())
 
 

@@ -148,10 +148,10 @@ def write_ordered_csv(df: DataFrame, folder: str, order: Sequence[Column],
     """Write ``columns`` of ``df`` as one CSV folder whose part files, in part order, follow ``order``.
 
     The global sort range-partitions the rows, so part ``i`` holds the ``i``-th key range; the
-    sort keys need not be written.
+    sort keys need not be written. With no ``order``, ``df`` must already be sorted.
     """
-    (df.orderBy(*order).select(*columns)
-       .write.mode("overwrite").options(**CSV_OPTIONS).csv(folder))
+    ordered = df.orderBy(*order) if order else df
+    ordered.select(*columns).write.mode("overwrite").options(**CSV_OPTIONS).csv(folder)
 
 
 def read_csv_in_written_order(spark: SparkSession, folder: str, schema: T.StructType,
