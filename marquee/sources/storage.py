@@ -58,12 +58,21 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 class TableStore:
-    """Named Parquet tables under ``root``, registered as external tables when ``register``."""
+    """Named Parquet tables under ``root``, registered as external tables when ``register``.
 
-    def __init__(self, spark: SparkSession, root: str, register: bool = True):
+    Tables are registered in ``database`` when given (it must exist), else in the session's
+    current database.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, register: bool = True,
+                 database: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.register = register
+        self.database = database
+
+    def table_name(self, name: str) -> str:
+        return f"{self.database}.{name}" if self.database else name
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -72,7 +81,7 @@ class TableStore:
         """Replace table ``name`` with ``df`` and return the stored table."""
         writer = df.write.mode("overwrite").format("parquet").option("path", self.path(name))
         if self.register:
-            writer.saveAsTable(name)
+            writer.saveAsTable(self.table_name(name))
         else:
             writer.save()
         return self.read(name)

@@ -56,7 +56,8 @@ def _stage_by_file(raw: DataFrame, files: list[str], folder: str) -> DataFrame:
     Each batch then reads only its own file's partition instead of scanning all input again,
     so the input is read once in all rather than once per file.
     """
+    # No shuffle by file: a delivery file holding a large share of all rows would land in one
+    # task. Each scan task writes its rows into the matching file partitions instead.
     (raw.where(F.col("feed_file").isin(*files))
-        .repartition("feed_file")
         .write.mode("overwrite").partitionBy("feed_file").parquet(folder))
     return raw.sparkSession.read.schema(raw.schema).parquet(folder).select(*raw.columns)
