@@ -4,6 +4,7 @@ Layout under ``root``:
 
 * ``changes/batch=<n>``   rows of batch ``n`` that changed the catalog: a new ``show_id``, or a
                            row whose delivery position is earlier than the stored one
+* ``summary_by_year``     optionally, the yearly summary rewritten after every batch
 * ``year_deltas/batch=<n>``  the change batch ``n`` made to the yearly additions summary, plus
                            one marker row (NULL year) naming the input the batch came from; it is
                            written last, so its presence means the batch is complete
@@ -42,10 +43,14 @@ def _with_key(df: DataFrame) -> DataFrame:
 class CatalogState:
     """Change-log state of a cleaned catalog under ``root``, ordered by ``position`` columns."""
 
-    def __init__(self, spark: SparkSession, root: str, position: Sequence[str] = ("feed_file", "sheet_row")):
+    def __init__(self, spark: SparkSession, root: str,
+                 position: Sequence[str] = ("feed_file", "sheet_row"),
+                 write_summary: bool = False):
         self.spark = spark
         self.root = root.rstrip("/")
         self.position = list(position)
+        # Also rewrite ``summary_by_year`` (one row per year) after every batch.
+        self.write_summary = write_summary
 
     def _path(self, part: str) -> str:
         return f"{self.root}/{part}"
@@ -82,6 +87,10 @@ class CatalogState:
             raise ValueError(f"no batch has been applied under {self.root}")
         return current.select(*cat.CATALOG_COLUMNS)
 
+    def summary_table(self) -> DataFrame:
+        """The ``summary_by_year`` table as written after the last batch."""
+        return self.spark.read.parquet(self._path("summary_by_year"))
+
     def summary_by_year(self) -> DataFrame:
         """The yearly additions summary of the maintained catalog, from the summed deltas."""
         deltas = self._log("year_deltas")
@@ -144,6 +153,10 @@ class CatalogState:
             changed.unpersist()
             if index is not None:
                 index.unpersist()
+        if self.write_summary:
+            # Small (one row per year); replaced whole, so a replayed batch rewrites it the same.
+            self.summary_by_year().coalesce(1).write.mode("overwrite").parquet(
+                self._path("summary_by_year"))
 
 
 def _earlier(new: list[Column], old: list[Column]) -> Column:

@@ -1,7 +1,7 @@
 """Structured Streaming maintenance of the cleaned catalog from a landing folder of deliveries.
 
 Each micro-batch of delivered rows is cleaned row by row in the streaming plan and merged into a
-:class:`CatalogState` in ``foreachBatch``. Spark's checkpoint records which files each batch
+:class:`CatalogState` in ``foreachBatch``, which also rewrites the yearly summary table. Spark's checkpoint records which files each batch
 read, and a replayed batch gets the same files and the same batch id, so merging it again
 replaces its own output: every row is applied exactly once across stops and restarts.
 """
@@ -24,7 +24,7 @@ def start_catalog_stream(spark: SparkSession, landing: str, schema: T.StructType
     ``available_now`` processes what has landed and stops; otherwise the query keeps running.
     Returns the ``StreamingQuery``.
     """
-    state = CatalogState(spark, state_root)
+    state = CatalogState(spark, state_root, write_summary=True)
     rows = (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
                  .parquet(landing))
 
@@ -46,4 +46,4 @@ def run_catalog_stream(spark: SparkSession, landing: str, schema: T.StructType,
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    return CatalogState(spark, state_root)
+    return CatalogState(spark, state_root, write_summary=True)

@@ -73,4 +73,5 @@ def test_stream_with_restart(spark, scratch_dir):
     state = run_catalog_stream(spark, landing, raw.schema, state_root, checkpoint, 2025)
     assert _sorted(state.catalog()) == _sorted(clean_catalog(raw, 2025))
     assert _sorted(state.summary_by_year()) == _sorted(summary_by_year(clean_catalog(raw, 2025)))
+    assert _sorted(state.summary_table()) == _sorted(summary_by_year(clean_catalog(raw, 2025)))
     assert state.applied().count() == 3
