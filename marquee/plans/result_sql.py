@@ -518,7 +518,7 @@ FULL_CATALOG_RUN_SQL = over_catalog(f"""SELECT step, CAST(position AS INTEGER) A
   ORDER BY position""")
 
 
-def reference_queries() -> dict[str, str]:
+def result_statements() -> dict[str, str]:
     """Job name to the DuckDB statement stating its result."""
     return {
         "clean_catalog": CLEAN_CATALOG_SQL,

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from marquee.plans import jobs
-from marquee.plans.reference_sql import reference_queries
+from marquee.plans.result_sql import result_statements
 from tests.helpers import diff, duckdb_rows, multiset, normalize, spark_rows
 
 # Jobs whose row order is part of their result.
@@ -16,11 +16,11 @@ ORDERED = {"type_share", "rating_share", "summary_by_rating", "summary_by_year",
            "dashboard_top_genres", "summary_by_country", "summary_by_genre", "top_countries",
            "top_directors", "top_release_years", "dashboard_ratings", "full_catalog_run"}
 
-CASES = sorted(reference_queries())
+CASES = sorted(result_statements())
 
 
 def _check(spark, source_dir, name):
-    sql = reference_queries()[name]
+    sql = result_statements()[name]
     exp_cols, expected = duckdb_rows(source_dir, sql)
     got_cols, actual = spark_rows(getattr(jobs, name)(spark, source_dir))
     assert got_cols == exp_cols
@@ -30,11 +30,11 @@ def _check(spark, source_dir, name):
 
 
 @pytest.mark.parametrize("name", CASES)
-def test_job_matches_reference_sql(spark, sf001, name):
+def test_job_matches_its_sql(spark, sf001, name):
     _check(spark, sf001, name)
 
 
 @pytest.mark.parametrize("name", CASES)
-def test_job_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
+def test_job_matches_its_sql_on_odd_rows(spark, odd_dir, name):
     """The small copy with NULLs, repeated rows and repeated keys."""
     _check(spark, odd_dir, name)
