@@ -33,3 +33,21 @@ def build_session(app_name: str = "marquee", master: str | None = None,
     for key, value in settings.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
+
+
+def cluster_conf(input_bytes: int, cores: int, partition_bytes: int = 256 * 1024 ** 2) -> dict[str, str]:
+    """Settings sized to the input for a large cluster, to pass to :func:`build_session`.
+
+    The cleaning shuffles about the whole input once, so shuffle partitions are sized to hold
+    ``partition_bytes`` each (and at least two per core); scans split files to the same size.
+    Adaptive execution then merges small partitions and splits skewed ones at run time.
+    """
+    partitions = max(2 * cores, -(-input_bytes // partition_bytes))
+    size = f"{partition_bytes // 1024 ** 2}m"
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": size,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": size,
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": f"{4 * partition_bytes // 1024 ** 2}m",
+        "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+    }

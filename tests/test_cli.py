@@ -17,3 +17,11 @@ def test_runs_a_job_into_a_folder(spark, sf0001, scratch_dir):
     out = f"{scratch_dir}/ratings"
     assert main(["summary_by_rating", sf0001, "--out", out]) == 0
     assert spark.read.parquet(out).count() > 0
+
+
+def test_cluster_sizing():
+    from marquee.session import cluster_conf
+
+    conf = cluster_conf(100 * 1024 ** 4, cores=8000)
+    assert conf["spark.sql.shuffle.partitions"] == str(100 * 1024 ** 4 // (256 * 1024 ** 2))
+    assert cluster_conf(10 * 1024 ** 2, cores=8)["spark.sql.shuffle.partitions"] == "16"
