@@ -1,18 +1,23 @@
-"""A cleaned catalog maintained batch by batch as an append-only change log.
+"""A cleaned catalog maintained batch by batch as a change log with periodic snapshots.
 
 Layout under ``root``:
 
-* ``changes/batch=<n>``   rows of batch ``n`` that changed the catalog: a new ``show_id``, or a
-                           row whose delivery position is earlier than the stored one
+* ``snapshot/upto=<k>``   the catalog (with positions) as of every batch up to ``k``
+* ``summary/upto=<k>``    the yearly summary counts as of batch ``k``
+* ``applied/upto=<k>``    which input each batch up to ``k`` came from
+* ``log/base=<k>/changes/batch=<n>``      rows of batch ``n`` (after snapshot ``k``) that changed
+                                          the catalog: a new ``show_id``, or a row whose delivery
+                                          position is earlier than the stored one
+* ``log/base=<k>/year_deltas/batch=<n>``  the change batch ``n`` made to the yearly summary, plus
+                                          one marker row (NULL year) naming its input; written
+                                          last, so its presence means the batch is complete
 * ``summary_by_year``     optionally, the yearly summary rewritten after every batch
-* ``year_deltas/batch=<n>``  the change batch ``n`` made to the yearly additions summary, plus
-                           one marker row (NULL year) naming the input the batch came from; it is
-                           written last, so its presence means the batch is complete
-
-The current catalog is the earliest-positioned row per ``show_id`` over the whole log, so a batch
-only writes what it changes. A batch is computed from the log strictly before it and replaces its
-own partitions, so replaying a batch after a failure, or applying the same input again, leaves
-the same state.
+
+The current catalog is the earliest-positioned row per ``show_id`` over the latest snapshot and
+the log written since, so a batch only writes what it changes, and reads never list or scan more
+than one snapshot and the batches after it. A batch is computed from the state strictly before it
+and replaces its own partitions, so replaying a batch after a failure, or applying the same input
+again, leaves the same state. A batch already folded into a snapshot is not applied again.
 """
 
 from __future__ import annotations
@@ -28,6 +33,7 @@ from marquee.plans import catalog as cat
 
 YEAR_DELTA_COLUMNS = ["added_year", "d_rows", "d_total_content", "d_movies", "d_tv_shows"]
 KEY = "__key"
+NO_SNAPSHOT = -1
 
 
 def _with_key(df: DataFrame) -> DataFrame:
@@ -55,30 +61,64 @@ class CatalogState:
     def _path(self, part: str) -> str:
         return f"{self.root}/{part}"
 
-    def _log(self, part: str) -> DataFrame | None:
+    def _read(self, part: str) -> DataFrame | None:
         try:
             return self.spark.read.parquet(self._path(part))
         except AnalysisException:
             return None
 
+    def base(self) -> int:
+        """The batch of the latest snapshot, or ``NO_SNAPSHOT``."""
+        snapshots = self._read("snapshot")
+        if snapshots is None:
+            return NO_SNAPSHOT
+        latest = snapshots.select(F.max("upto")).first()[0]
+        return NO_SNAPSHOT if latest is None else int(latest)
+
+    def _since(self, base: int, part: str) -> DataFrame | None:
+        """The log ``part`` ("changes" or "year_deltas") of the batches after snapshot ``base``."""
+        return self._read(f"log/base={base}/{part}")
+
+    def _at(self, base: int, part: str) -> DataFrame | None:
+        """Snapshot ``part`` ("snapshot", "summary" or "applied") as of ``base``."""
+        if base == NO_SNAPSHOT:
+            return None
+        return self._read(f"{part}/upto={base}")
+
     # Reading ------------------------------------------------------------------------------------
 
     def applied(self) -> DataFrame | None:
         """One row per completed batch: ``batch`` and the ``source`` it came from."""
-        deltas = self._log("year_deltas")
-        if deltas is None:
-            return None
-        return deltas.where(F.col("added_year").isNull()).select("batch", "source")
+        base = self.base()
+        parts = []
+        snap = self._at(base, "applied")
+        if snap is not None:
+            parts.append(snap.select("batch", "source"))
+        deltas = self._since(base, "year_deltas")
+        if deltas is not None:
+            parts.append(deltas.where(F.col("added_year").isNull()).select("batch", "source"))
+        return _union(parts)
 
     def catalog_with_position(self, before_batch: int | None = None) -> DataFrame | None:
         """Current catalog rows with their positions, optionally as of before ``before_batch``."""
-        changes = self._log("changes")
-        if changes is None:
+        return self._catalog_at(self.base(), before_batch)
+
+    def _catalog_at(self, base: int, before_batch: int | None) -> DataFrame | None:
+        columns = [*self.position, *cat.CATALOG_COLUMNS]
+        parts = []
+        snap = self._at(base, "snapshot")
+        if snap is not None:
+            parts.append(snap.select(*columns))
+        changes = self._since(base, "changes")
+        if changes is not None:
+            if before_batch is not None:
+                changes = changes.where(F.col("batch") < before_batch)
+            parts.append(changes.select(*columns))
+        rows = _union(parts)
+        if rows is None:
             return None
-        if before_batch is not None:
-            changes = changes.where(F.col("batch") < before_batch)
         order = [F.col(c).asc_nulls_first() for c in self.position]
-        return keep_first(_with_key(changes), [KEY], order).drop("batch")
+        return keep_first(_with_key(rows), [KEY], order)
 
     def catalog(self) -> DataFrame:
         """The maintained 17-column catalog, one row per ``show_id``."""
@@ -91,18 +131,31 @@ class CatalogState:
         """The ``summary_by_year`` table as written after the last batch."""
         return self.spark.read.parquet(self._path("summary_by_year"))
 
+    def _year_counts(self, base: int) -> DataFrame | None:
+        """Summed yearly counts (``d_*`` columns) as of the last batch, years with rows only."""
+        parts = []
+        snap = self._at(base, "summary")
+        if snap is not None:
+            parts.append(snap.select(*YEAR_DELTA_COLUMNS))
+        deltas = self._since(base, "year_deltas")
+        if deltas is not None:
+            parts.append(deltas.where(F.col("added_year").isNotNull()).select(*YEAR_DELTA_COLUMNS))
+        rows = _union(parts)
+        if rows is None:
+            return None
+        return (rows.groupBy("added_year")
+                    .agg(*[F.sum(c).cast("bigint").alias(c) for c in YEAR_DELTA_COLUMNS[1:]])
+                    .where(F.col("d_rows") > 0))
+
     def summary_by_year(self) -> DataFrame:
         """The yearly additions summary of the maintained catalog, from the summed deltas."""
-        deltas = self._log("year_deltas")
-        if deltas is None:
+        counts = self._year_counts(self.base())
+        if counts is None:
             raise ValueError(f"no batch has been applied under {self.root}")
-        return (deltas.where(F.col("added_year").isNotNull()).groupBy("added_year")
-                      .agg(*[F.sum(c).alias(c) for c in YEAR_DELTA_COLUMNS[1:]])
-                      .where(F.col("d_rows") > 0)
-                      .select("added_year",
-                              F.col("d_total_content").cast("bigint").alias("total_content"),
-                              F.col("d_movies").cast("bigint").alias("movies"),
-                              F.col("d_tv_shows").cast("bigint").alias("tv_shows"))
+        return (counts.select("added_year",
+                              F.col("d_total_content").alias("total_content"),
+                              F.col("d_movies").alias("movies"),
+                              F.col("d_tv_shows").alias("tv_shows"))
                       .orderBy("added_year"))
 
     # Writing ------------------------------------------------------------------------------------
@@ -116,10 +169,13 @@ class CatalogState:
         skewed by a hot id. The stored side is a narrow index (id, position and the fields the
         yearly summary needs), computed once per batch.
         """
+        base = self.base()
+        if batch <= base:
+            return  # already folded into the snapshot, so a replay changes nothing
         order = [F.col(c).asc_nulls_first() for c in self.position]
         winners = keep_first(_with_key(rows), [KEY], order).select(
             KEY, *self.position, *cat.CATALOG_COLUMNS)
-        current = self.catalog_with_position(before_batch=batch)
+        current = self._catalog_at(base, before_batch=batch)
         index = None
         if current is None:
             changed = winners
@@ -133,8 +189,9 @@ class CatalogState:
             changed = (joined.where(F.col("__stored").isNull() | earlier)
                              .select(KEY, *self.position, *cat.CATALOG_COLUMNS))
         changed = changed.persist()
+        log = f"log/base={base}"
         try:
-            changed.drop(KEY).write.mode("overwrite").parquet(self._path(f"changes/batch={batch}"))
+            changed.drop(KEY).write.mode("overwrite").parquet(self._path(f"{log}/changes/batch={batch}"))
             deltas = _year_rows(changed, 1)
             if index is not None:
                 displaced = index.join(changed.select(KEY), KEY, "left_semi")
@@ -148,7 +205,7 @@ class CatalogState:
                    .withColumn("source", F.lit(None).cast("string"))
                    .unionByName(marker)
                    .coalesce(1).write.mode("overwrite")
-                   .parquet(self._path(f"year_deltas/batch={batch}")))
+                   .parquet(self._path(f"{log}/year_deltas/batch={batch}")))
         finally:
             changed.unpersist()
             if index is not None:
@@ -158,6 +215,44 @@ class CatalogState:
             self.summary_by_year().coalesce(1).write.mode("overwrite").parquet(
                 self._path("summary_by_year"))
 
+    def batches_since_snapshot(self) -> int:
+        """Completed batches in the log after the latest snapshot."""
+        deltas = self._since(self.base(), "year_deltas")
+        return 0 if deltas is None else deltas.where(F.col("added_year").isNull()).count()
+
+    def compact(self) -> int:
+        """Fold every completed batch into a new snapshot; return its batch, or the old base.
+
+        The applied list and yearly counts are written first and the catalog snapshot last: the
+        snapshot's presence is what makes the new base current, so a failure part way leaves the
+        previous base in force. Nothing is deleted; later reads no longer look at the older
+        snapshot or log.
+        """
+        base = self.base()
+        applied = self.applied()
+        if applied is None:
+            return base
+        last = applied.select(F.max("batch")).first()[0]
+        if last is None or last <= base:
+            return base
+        applied.coalesce(1).write.mode("overwrite").parquet(self._path(f"applied/upto={last}"))
+        counts = self._year_counts(base)
+        if counts is not None:
+            counts.coalesce(1).write.mode("overwrite").parquet(self._path(f"summary/upto={last}"))
+        current = self._catalog_at(base, before_batch=None)
+        current.select(*self.position, *cat.CATALOG_COLUMNS).write.mode("overwrite").parquet(
+            self._path(f"snapshot/upto={last}"))
+        return last
+
+
+def _union(parts: list[DataFrame]) -> DataFrame | None:
+    if not parts:
+        return None
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
 
 def _earlier(new: list[Column], old: list[Column]) -> Column:
     """Lexicographic ``new < old`` over position columns; NULL sorts first."""

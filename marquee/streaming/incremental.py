@@ -23,13 +23,19 @@ def delivery_files(raw: DataFrame) -> list[str]:
     return [r.feed_file for r in files.collect()]
 
 
+# Batches between snapshots of the catalog state: bounds what each batch lists and scans.
+COMPACT_EVERY = 64
+
+
 def apply_delivery_files(raw: DataFrame, state: CatalogState,
-                         as_of_year: int = cat.DEFAULT_AS_OF_YEAR) -> CatalogState:
+                         as_of_year: int = cat.DEFAULT_AS_OF_YEAR,
+                         compact_every: int = COMPACT_EVERY) -> CatalogState:
     """Merge each not yet applied delivery file into ``state`` as its own batch.
 
     Files already recorded as applied are skipped, so a rerun after a stop resumes with the next
     file, and a rerun after the last file changes nothing. An interrupted batch is redone under
-    the same batch number, replacing whatever it had written.
+    the same batch number, replacing whatever it had written. Every ``compact_every`` batches the
+    state is folded into a snapshot.
     """
     applied = state.applied()
     done: set[str] = set()
@@ -44,9 +50,14 @@ def apply_delivery_files(raw: DataFrame, state: CatalogState,
     # The cleaning plan is built once; each batch only adds its file filter, which reaches the
     # staged scan as partition pruning.
     cleaned = cleaned_rows(_stage_by_file(raw, pending, f"{state.root}/staging"), as_of_year)
+    since_snapshot = state.batches_since_snapshot()
     for feed_file in pending:
         state.apply(next_batch, cleaned.where(F.col("feed_file") == F.lit(feed_file)), feed_file)
         next_batch += 1
+        since_snapshot += 1
+        if since_snapshot >= compact_every:
+            state.compact()
+            since_snapshot = 0
     return state
 
 

@@ -13,12 +13,13 @@ from pyspark.sql import types as T
 
 from marquee.plans import catalog as cat
 from marquee.streaming.catalog_state import CatalogState
-from marquee.streaming.incremental import cleaned_rows
+from marquee.streaming.incremental import COMPACT_EVERY, cleaned_rows
 
 
 def start_catalog_stream(spark: SparkSession, landing: str, schema: T.StructType, state_root: str,
                          checkpoint: str, as_of_year: int = cat.DEFAULT_AS_OF_YEAR,
-                         files_per_batch: int = 1, available_now: bool = True):
+                         files_per_batch: int = 1, available_now: bool = True,
+                         compact_every: int = COMPACT_EVERY):
     """Start the stream from ``landing`` (Parquet files of delivered title rows).
 
     ``available_now`` processes what has landed and stops; otherwise the query keeps running.
@@ -30,6 +31,8 @@ def start_catalog_stream(spark: SparkSession, landing: str, schema: T.StructType
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         state.apply(batch_id, batch, f"stream batch {batch_id}")
+        if batch_id - state.base() >= compact_every:
+            state.compact()
 
     writer = (cleaned_rows(rows, as_of_year).writeStream
               .foreachBatch(merge).option("checkpointLocation", checkpoint))
@@ -39,10 +42,10 @@ def start_catalog_stream(spark: SparkSession, landing: str, schema: T.StructType
 
 def run_catalog_stream(spark: SparkSession, landing: str, schema: T.StructType, state_root: str,
                        checkpoint: str, as_of_year: int = cat.DEFAULT_AS_OF_YEAR,
-                       files_per_batch: int = 1) -> CatalogState:
+                       files_per_batch: int = 1, compact_every: int = COMPACT_EVERY) -> CatalogState:
     """Process everything that has landed, then return the maintained state."""
     query = start_catalog_stream(spark, landing, schema, state_root, checkpoint, as_of_year,
-                                 files_per_batch, available_now=True)
+                                 files_per_batch, available_now=True, compact_every=compact_every)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()

@@ -75,3 +75,29 @@ def test_stream_with_restart(spark, scratch_dir):
     assert _sorted(state.summary_by_year()) == _sorted(summary_by_year(clean_catalog(raw, 2025)))
     assert _sorted(state.summary_table()) == _sorted(summary_by_year(clean_catalog(raw, 2025)))
     assert state.applied().count() == 3
+
+
+def test_compaction_keeps_results_and_replays(spark, scratch_dir):
+    raw = _rows(spark)
+    state = CatalogState(spark, f"{scratch_dir}/state")
+    apply_delivery_files(raw.where("feed_file = 'b.xlsx'"), state, 2025, compact_every=1)
+    assert state.base() == 0
+    # A replay of a batch already in the snapshot is a no-op.
+    state.apply(0, cleaned_rows(raw.where("feed_file = 'c.xlsx'"), 2025), "c.xlsx")
+    apply_delivery_files(raw, state, 2025, compact_every=1)
+    assert state.base() == 2
+    assert _sorted(state.catalog()) == _sorted(clean_catalog(raw, 2025))
+    assert _sorted(state.summary_by_year()) == _sorted(summary_by_year(clean_catalog(raw, 2025)))
+    assert sorted(r.source for r in state.applied().collect()) == ["a.xlsx", "b.xlsx", "c.xlsx"]
+
+
+def test_stream_with_compaction(spark, scratch_dir):
+    raw = _rows(spark)
+    landing = f"{scratch_dir}/landing"
+    for f in ["b.xlsx", "c.xlsx", "a.xlsx"]:
+        raw.where(f"feed_file = '{f}'").coalesce(1).write.mode("append").parquet(landing)
+    state = run_catalog_stream(spark, landing, raw.schema, f"{scratch_dir}/state",
+                               f"{scratch_dir}/checkpoint", 2025, compact_every=1)
+    assert state.base() >= 1
+    assert _sorted(state.catalog()) == _sorted(clean_catalog(raw, 2025))
+    assert _sorted(state.summary_table()) == _sorted(summary_by_year(clean_catalog(raw, 2025)))
