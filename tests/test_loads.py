@@ -109,3 +109,33 @@ def test_combined_catalog_prefers_main_feed(spark):
     assert combined["p9"].source == "partner_listings" and combined["p9"].date_added is None
     assert combined["p9"].duration_category == "Standard"
     assert len(combined) == 15
+
+
+def test_report_bundle_as_csv(spark, scratch_dir):
+    store = TableStore(spark, f"{scratch_dir}/tables")
+    loads.load_catalog_tables(store, golden_raw(spark)).collect()
+    counts = dict(tuple(r) for r in loads.dashboard_datasets(store, f"{scratch_dir}/dash", "csv").collect())
+    assert counts["top_directors"] == 4 and counts["kpis"] == 1 and len(counts) == 7
+    back = spark.read.option("header", True).csv(f"{scratch_dir}/dash/content_type")
+    assert sorted(r.type for r in back.collect()) == ["Movie", "Special", "TV Show"]
+
+
+def test_run_sql_over_stored_tables(spark, scratch_dir):
+    from marquee.sources import feeds
+
+    src = f"{scratch_dir}/src"
+    golden_raw(spark).write.parquet(feeds.table_path(src, feeds.TITLE_ROWS))
+    root = f"{scratch_dir}/tables"
+    default = {tuple(r) for r in jobs.run_sql(spark, src, root=root).collect()}
+    assert default == {("Movie", 7), ("TV Show", 6), ("Special", 1)}
+    genres = jobs.run_sql(spark, src, "SELECT genre FROM summary_by_genre WHERE count = 5", root=root)
+    assert [r.genre for r in genres.collect()] == ["Drama"]
+    with pytest.raises(AnalysisException):
+        jobs.run_sql(spark, src, "SELECT no_such_column FROM titles", root=root).collect()
+
+
+def test_store_in_a_named_database(spark, scratch_dir):
+    spark.sql("CREATE DATABASE IF NOT EXISTS catalog_test_db")
+    store = TableStore(spark, f"{scratch_dir}/tables", database="catalog_test_db")
+    store.write("titles", clean_catalog(golden_raw(spark), 2025))
+    assert spark.table("catalog_test_db.titles").count() == 14
