@@ -71,6 +71,7 @@ def normalize_column_names(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def ingest_partner_listings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Partner feed lines, one per (listing_file, line_no), with release years read leniently."""
     return feeds.read_partner_listings(spark, source_dir)
 
 
@@ -104,207 +105,256 @@ def clean_workbook_catalog(spark: SparkSession, source_dir: str, as_of_year: int
 
 
 def title_countries(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each cleaned title's country list split into one row per listed country."""
     return summaries.title_countries(_catalog(spark, source_dir))
 
 
 def title_genres(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each cleaned title's genre list split into one row per listed genre."""
     return summaries.title_genres(_catalog(spark, source_dir))
 
 
 # Summaries --------------------------------------------------------------------------------------
 
 def summary_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Titles added per year with the movie and show split (stored summary)."""
     return summaries.summary_by_year(_catalog(spark, source_dir))
 
 
 def summary_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 20 individual countries with the most titles (stored summary)."""
     return summaries.summary_by_country(_catalog(spark, source_dir))
 
 
 def summary_by_rating(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Titles per rating, largest first (stored summary)."""
     return summaries.summary_by_rating(_catalog(spark, source_dir))
 
 
 def summary_by_genre(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 20 individual genres with the most titles (stored summary)."""
     return summaries.summary_by_genre(_catalog(spark, source_dir))
 
 
 def summary_top_directors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 20 unsplit director entries on the most titles (stored summary)."""
     return summaries.summary_top_directors(_catalog(spark, source_dir))
 
 
 def genre_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Genre counts per year of addition, every pair, for trend charts."""
     return summaries.genre_by_year(_catalog(spark, source_dir))
 
 
 def country_type_split(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 20 individual countries with the most titles, split into movies and shows."""
     return summaries.country_type_split(_catalog(spark, source_dir))
 
 
 # Business queries -------------------------------------------------------------------------------
 
 def total_titles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Number of titles in the cleaned catalog."""
     return business.total_titles(_catalog(spark, source_dir))
 
 
 def type_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Titles and their percentage per content type, largest first."""
     return business.type_share(_catalog(spark, source_dir))
 
 
 def top_countries(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten unsplit country entries with the most titles, with the movie and show split."""
     return business.top_countries(_catalog(spark, source_dir))
 
 
 def additions_per_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Titles added per year, with the movie and show split."""
     return business.additions_per_year(_catalog(spark, source_dir))
 
 
 def rating_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Titles and their percentage per rating, largest first."""
     return business.rating_share(_catalog(spark, source_dir))
 
 
 def top_directors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 15 director entries with the most titles and the content types they cover."""
     return business.top_directors(_catalog(spark, source_dir))
 
 
 def additions_per_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Titles added per calendar month over all years, in month order."""
     return business.additions_per_month(_catalog(spark, source_dir))
 
 
 def duration_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Titles per content type and duration category."""
     return business.duration_distribution(_catalog(spark, source_dir))
 
 
 def age_by_type(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean, newest and oldest content age per content type."""
     return business.age_by_type(_catalog(spark, source_dir))
 
 
 def top_release_years(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten release years with the most cleaned titles."""
     return business.top_release_years(_catalog(spark, source_dir))
 
 
 def kpi_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row of headline catalog figures."""
     return business.kpi_summary(_catalog(spark, source_dir))
 
 
 def kpi_summary_approx(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The headline figures with estimated distinct counts, cheap on very large catalogs."""
     return business.kpi_summary_approx(_catalog(spark, source_dir))
 
 
 def yoy_growth(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Change in titles added against the previous year of the yearly summary."""
     return business.yoy_growth(summaries.summary_by_year(_catalog(spark, source_dir)))
 
 
 def top_genres(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 15 most common genres of the genre summary."""
     return business.top_genres(summaries.summary_by_genre(_catalog(spark, source_dir)))
 
 
 # Report and dashboard presets -------------------------------------------------------------------
 
 def report_kpi_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Headline figures for the analysis report: no rating count, renamed columns."""
     return reports.report_kpi_summary(_catalog(spark, source_dir))
 
 
 def report_content_type(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The type split for the analysis report, percentages to two places."""
     return reports.report_content_type(_catalog(spark, source_dir))
 
 
 def report_content_per_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Yearly additions for the analysis report, from 2008 on."""
     return reports.report_content_per_year(_catalog(spark, source_dir))
 
 
 def report_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The rating split for the analysis report, percentages to two places."""
     return reports.report_ratings(_catalog(spark, source_dir))
 
 
 def report_top_directors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Top directors for the analysis report, with first and latest release years."""
     return reports.report_top_directors(_catalog(spark, source_dir))
 
 
 def dashboard_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Figures for the dashboard's KPI cards, mean content age in whole years."""
     return reports.dashboard_kpis(_catalog(spark, source_dir))
 
 
 def dashboard_content_type(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Titles per content type for the dashboard's pie chart."""
     return reports.dashboard_content_type(_catalog(spark, source_dir))
 
 
 def dashboard_top_countries(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten unsplit country entries with the most titles, for a bar chart."""
     return reports.dashboard_top_countries(_catalog(spark, source_dir))
 
 
 def dashboard_per_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Movies, shows and total added per year from 2008 on, for a line chart."""
     return reports.dashboard_per_year(_catalog(spark, source_dir))
 
 
 def dashboard_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten most common ratings, for a bar chart."""
     return reports.dashboard_ratings(_catalog(spark, source_dir))
 
 
 def dashboard_top_genres(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten most common genres of the genre summary, for a bar chart."""
     return reports.dashboard_top_genres(summaries.summary_by_genre(_catalog(spark, source_dir)))
 
 
 def dashboard_top_directors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten director entries with the most titles, for the drill-down sheet."""
     return reports.dashboard_top_directors(_catalog(spark, source_dir))
 
 
 # Profiles and audits ----------------------------------------------------------------------------
 
 def profile_shape(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Row and catalog-column counts of the raw title rows."""
     return profiling.profile_shape(_raw(spark, source_dir))
 
 
 def profile_columns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each raw catalog column with its type and number of filled cells."""
     return profiling.profile_columns(_raw(spark, source_dir))
 
 
 def profile_missing(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per raw catalog column: missing cells, sentinel cells and the missing share."""
     return profiling.profile_missing(_raw(spark, source_dir))
 
 
 def profile_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw rows repeating an earlier row, in the catalog columns and in whole."""
     return profiling.profile_duplicates(_raw(spark, source_dir))
 
 
 def profile_distinct(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exact number of distinct values per raw catalog column."""
     return profiling.profile_distinct(_raw(spark, source_dir))
 
 
 def profile_distinct_approx(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated number of distinct values per raw catalog column."""
     return profiling.profile_distinct_approx(_raw(spark, source_dir))
 
 
 def preview_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The first three raw rows in delivery order."""
     return profiling.preview_rows(_raw(spark, source_dir))
 
 
 def value_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Frequency of each raw type and rating value, most frequent first."""
     return profiling.value_counts(_raw(spark, source_dir))
 
 
 def release_year_range(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Oldest, newest and mean release year of the raw rows."""
     return profiling.release_year_range(_raw(spark, source_dir))
 
 
 def profile_raw_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The raw profile as one record: size, duplicates, missing and sentinel cells, type split."""
     return profiling.profile_raw_catalog(_raw(spark, source_dir))
 
 
 def profile_by_feed_file(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Quality figures per delivery file: rows, second reads, missing ids, sentinels, bad dates."""
     return profiling.profile_by_feed_file(_raw(spark, source_dir))
 
 
 def cleaning_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What cleaning changed, one (metric, value) row per figure."""
     raw = _raw(spark, source_dir)
     return profiling.cleaning_audit(raw, cat.clean_catalog(raw))
 
 
 def cleaning_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One-row summary of the cleaned catalog."""
     return profiling.cleaning_summary(_catalog(spark, source_dir))
 
 
 def conflicting_show_ids(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ids delivered with differing values, and the delivery cleaning keeps."""
     return profiling.conflicting_show_ids(_raw(spark, source_dir))
 
 
