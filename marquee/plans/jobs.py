@@ -437,6 +437,20 @@ def incremental_catalog_load(spark: SparkSession, source_dir: str, state_root: s
     return state.catalog()
 
 
+def catalog_changes_by_file(spark: SparkSession, source_dir: str, state_root: str | None = None,
+                            as_of_year: int = AS_OF) -> DataFrame:
+    """Per delivery file, in the order applied: how many ids it added and how many it replaced.
+
+    Runs (or resumes) the incremental load first; a file that only repeats earlier deliveries
+    adds and replaces nothing, and a late file with earlier positions shows up as replacements.
+    """
+    root = state_root or warehouse_root(spark, f"marquee_incremental/{_source_key(source_dir)}")
+    state = apply_delivery_files(_raw(spark, source_dir), CatalogState(spark, root), as_of_year)
+    return (state.applied()
+                 .select("batch", F.col("source").alias("feed_file"), "inserted", "replaced")
+                 .orderBy("batch"))
+
+
 def run_sql(spark: SparkSession, source_dir: str, query: str | None = None,
             root: str | None = None) -> DataFrame:
     """Run SQL text over the stored catalog tables; errors propagate to the caller.

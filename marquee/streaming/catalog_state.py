@@ -88,15 +88,17 @@ class CatalogState:
     # Reading ------------------------------------------------------------------------------------
 
     def applied(self) -> DataFrame | None:
-        """One row per completed batch: ``batch`` and the ``source`` it came from."""
+        """One row per completed batch: ``batch``, its ``source``, and how many ids it
+        ``inserted`` (new) and ``replaced`` (an earlier delivery of a stored id)."""
         base = self.base()
         parts = []
+        columns = ["batch", "source", "inserted", "replaced"]
         snap = self._at(base, "applied")
         if snap is not None:
-            parts.append(snap.select("batch", "source"))
+            parts.append(snap.select(*columns))
         deltas = self._since(base, "year_deltas")
         if deltas is not None:
-            parts.append(deltas.where(F.col("added_year").isNull()).select("batch", "source"))
+            parts.append(deltas.where(F.col("added_year").isNull()).select(*columns))
         return _union(parts)
 
     def catalog_with_position(self, before_batch: int | None = None) -> DataFrame | None:
@@ -187,22 +189,31 @@ class CatalogState:
             earlier = _earlier([F.col(c) for c in self.position],
                                [F.col(f"__old_{c}") for c in self.position])
             changed = (joined.where(F.col("__stored").isNull() | earlier)
-                             .select(KEY, *self.position, *cat.CATALOG_COLUMNS))
+                             .select(KEY, *self.position, *cat.CATALOG_COLUMNS,
+                                     F.col("__stored").isNotNull().alias("__replaces")))
+        if current is None:
+            changed = changed.withColumn("__replaces", F.lit(False))
         changed = changed.persist()
         log = f"log/base={base}"
         try:
-            changed.drop(KEY).write.mode("overwrite").parquet(self._path(f"{log}/changes/batch={batch}"))
+            (changed.drop(KEY, "__replaces")
+                    .write.mode("overwrite").parquet(self._path(f"{log}/changes/batch={batch}")))
             deltas = _year_rows(changed, 1)
             if index is not None:
                 displaced = index.join(changed.select(KEY), KEY, "left_semi")
                 deltas = deltas.unionByName(_year_rows(displaced, -1))
-            marker = self.spark.createDataFrame(
-                [(None, 0, 0, 0, 0, source)],
-                "added_year int, d_rows bigint, d_total_content bigint, d_movies bigint, "
-                "d_tv_shows bigint, source string")
+            # The completion marker: a NULL year naming the input, with insert and replace counts.
+            marker = changed.agg(
+                F.lit(None).cast("int").alias("added_year"),
+                *[F.lit(0).cast("bigint").alias(c) for c in YEAR_DELTA_COLUMNS[1:]],
+                F.lit(source).alias("source"),
+                F.count_if(~F.col("__replaces")).alias("inserted"),
+                F.count_if(F.col("__replaces")).alias("replaced"))
             (deltas.groupBy("added_year")
                    .agg(*[F.sum(c).cast("bigint").alias(c) for c in YEAR_DELTA_COLUMNS[1:]])
                    .withColumn("source", F.lit(None).cast("string"))
+                   .withColumn("inserted", F.lit(None).cast("bigint"))
+                   .withColumn("replaced", F.lit(None).cast("bigint"))
                    .unionByName(marker)
                    .coalesce(1).write.mode("overwrite")
                    .parquet(self._path(f"{log}/year_deltas/batch={batch}")))

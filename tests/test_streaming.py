@@ -101,3 +101,37 @@ def test_stream_with_compaction(spark, scratch_dir):
     assert state.base() >= 1
     assert _sorted(state.catalog()) == _sorted(clean_catalog(raw, 2025))
     assert _sorted(state.summary_table()) == _sorted(summary_by_year(clean_catalog(raw, 2025)))
+
+
+def brute_force_changes(rows) -> list[tuple]:
+    """Files in arrival order; per file, ids new to the catalog and ids it displaced."""
+    by_file: dict = {}
+    for r in rows:
+        by_file.setdefault(r.feed_file, []).append(r)
+    order = sorted(by_file, key=lambda f: (by_file[f][0].delivered_at, f))
+    kept: dict = {}
+    out = []
+    for f in order:
+        winners: dict = {}
+        for r in by_file[f]:
+            sid = None if r.show_id == "Unknown" else r.show_id
+            if sid not in winners or r.sheet_row < winners[sid]:
+                winners[sid] = r.sheet_row
+        inserted = replaced = 0
+        for sid, row in winners.items():
+            if sid not in kept:
+                inserted += 1
+                kept[sid] = (f, row)
+            elif (f, row) < kept[sid]:
+                replaced += 1
+                kept[sid] = (f, row)
+        out.append((f, inserted, replaced))
+    return out
+
+
+def test_changes_by_file_match_brute_force(spark, scratch_dir):
+    raw = _rows(spark)
+    state = apply_delivery_files(raw, CatalogState(spark, f"{scratch_dir}/state"), 2025, compact_every=2)
+    got = [(r.source, r.inserted, r.replaced) for r in state.applied().orderBy("batch").collect()]
+    assert got == brute_force_changes(raw.collect())
+    assert got == [("b.xlsx", 3, 0), ("c.xlsx", 1, 0), ("a.xlsx", 1, 2)]
