@@ -398,7 +398,7 @@ def analysis_report(spark: SparkSession, source_dir: str, root: str | None = Non
                     out_root: str | None = None) -> DataFrame:
     """Load the stored tables, then write the nine analysis datasets from them."""
     store = _store(spark, root)
-    loads.load_catalog_tables(store, _raw(spark, source_dir)).collect()
+    loads.load_catalog_tables(store, _raw(spark, source_dir))  # the writes run here
     return loads.analysis_report(store, out_root or warehouse_root(spark, "marquee_reports/analysis"))
 
 
@@ -406,7 +406,7 @@ def dashboard_datasets(spark: SparkSession, source_dir: str, root: str | None =
                        out_root: str | None = None) -> DataFrame:
     """Load the stored tables, then write the seven dashboard datasets from them."""
     store = _store(spark, root)
-    loads.load_catalog_tables(store, _raw(spark, source_dir)).collect()
+    loads.load_catalog_tables(store, _raw(spark, source_dir))  # the writes run here
     return loads.dashboard_datasets(store, out_root or warehouse_root(spark, "marquee_reports/dashboard"))
 
 
@@ -459,7 +459,7 @@ def run_sql(spark: SparkSession, source_dir: str, query: str | None = None,
     """
     store = _store(spark, root)
     if query is None:
-        loads.load_catalog_tables(store, _raw(spark, source_dir)).collect()
+        loads.load_catalog_tables(store, _raw(spark, source_dir))  # the writes run here
         query = "SELECT type, count(*) AS titles FROM titles GROUP BY type ORDER BY titles DESC, type"
     store.register_views(loads.STORED_TABLES)
     return spark.sql(query)
