@@ -25,3 +25,15 @@ def test_cluster_sizing():
     conf = cluster_conf(100 * 1024 ** 4, cores=8000)
     assert conf["spark.sql.shuffle.partitions"] == str(100 * 1024 ** 4 // (256 * 1024 ** 2))
     assert cluster_conf(10 * 1024 ** 2, cores=8)["spark.sql.shuffle.partitions"] == "16"
+
+
+def test_every_job_is_documented_and_takes_a_source_folder():
+    import inspect
+
+    from marquee.plans import jobs
+
+    for name in job_names():
+        fn = getattr(jobs, name)
+        assert inspect.getdoc(fn), name
+        params = list(inspect.signature(fn).parameters)
+        assert params[:2] == ["spark", "source_dir"], name
