@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.llm.bpe_encoding import encode_documents
+from marquee.llm.language_filters import fit_language_filters, identify_languages
+from marquee.llm.nearest_vectors import nearest_vectors
 from marquee.llm.quality_lines import measure_documents
 from marquee.llm.source_mixing import mix_documents
+from marquee.llm.toxicity import fit_toxicity, score_toxicity
 from marquee.llm.url_rules import UrlRule, judge_urls
 
 # Longest match wins between these; hosts include their subdomains.
@@ -50,3 +53,29 @@ def url_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     """Words that a mix by source weights takes from each document."""
     return mix_documents(_table(spark, source_dir, "documents"))
+
+
+def _fold(folds: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % folds
+
+
+def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from labels outside the held-out fifth."""
+    docs = _table(spark, source_dir, "documents").select("doc_id", "text")
+    labels = _table(spark, source_dir, "labels").where("toxic IS NOT NULL").select("doc_id", "toxic")
+    model = fit_toxicity(docs.where(_fold(5) != 0).join(labels, "doc_id"))
+    return score_toxicity(docs, model).select(
+        "doc_id", (_fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Language of every document, learned from documents outside the held-out quarter."""
+    docs = _table(spark, source_dir, "documents").select("doc_id", "text", "lang")
+    filters = fit_language_filters(docs.where(_fold(4) != 2))
+    return identify_languages(docs, filters).select("doc_id", (_fold(4) == 2).alias("held_out"), "lang_pred", "score")
+
+
+def vector_neighbours(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten nearest other vectors of every hundredth one."""
+    vectors = _table(spark, source_dir, "embeddings").select("vec_id", "embedding")
+    return nearest_vectors(vectors, F.col("vec_id") % 100 == 0)

@@ -68,14 +68,29 @@ def _powers(n: int) -> np.ndarray:
     return _POWERS
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def lookup(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of ``wanted`` in the sorted ``keys``, and whether each is there."""
+    if not len(keys):
+        return np.zeros(len(wanted), dtype=np.int64), np.zeros(len(wanted), dtype=bool)
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return at, keys[at] == wanted
+
+
+def sums_by_text(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The sum of each text's stretch of ``values``."""
+    total = np.append(0, np.cumsum(values))
+    return total[offsets[1:]] - total[offsets[:-1]]
+
+
+def word_hashes(data: np.ndarray, offsets: np.ndarray,
+                separators: np.ndarray = SPACE_BYTES) -> tuple[np.ndarray, np.ndarray]:
     """64-bit hashes of all words in order, and ``len(texts) + 1`` offsets into them.
 
-    Words are runs of bytes other than :data:`SPACE_BYTES`; a text boundary also ends a word.
+    Words are runs of bytes that ``separators`` doesn't mark; a text boundary also ends a word.
     """
     if not len(data):
         return np.zeros(0, dtype=np.uint64), np.zeros(len(offsets), dtype=np.int64)
-    inside = ~SPACE_BYTES[data]
+    inside = ~separators[data]
     starts = inside.copy()
     starts[1:] &= ~inside[:-1]
     first = offsets[:-1][offsets[:-1] < offsets[1:]]
