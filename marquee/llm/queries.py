@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from marquee.llm.bpe_encoding import encode_documents
 from marquee.llm.language_filters import fit_language_filters, identify_languages
 from marquee.llm.nearest_vectors import nearest_vectors
+from marquee.llm.ngram_join import ngram_jaccard_join
 from marquee.llm.quality_lines import measure_documents
 from marquee.llm.source_mixing import mix_documents
 from marquee.llm.toxicity import fit_toxicity, score_toxicity
@@ -79,3 +80,8 @@ def vector_neighbours(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ten nearest other vectors of every hundredth one."""
     vectors = _table(spark, source_dir, "embeddings").select("vec_id", "embedding")
     return nearest_vectors(vectors, F.col("vec_id") % 100 == 0)
+
+
+def near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Near-duplicate group and number of similar documents of every document."""
+    return ngram_jaccard_join(_table(spark, source_dir, "documents"))
