@@ -13,6 +13,7 @@ from marquee.llm.nearest_vectors import nearest_vectors
 from marquee.llm.ngram_join import ngram_jaccard_join
 from marquee.llm.quality_lines import measure_documents
 from marquee.llm.source_mixing import mix_documents
+from marquee.llm.suffix_dedup import remove_repeats
 from marquee.llm.toxicity import fit_toxicity, score_toxicity
 from marquee.llm.url_rules import UrlRule, judge_urls
 
@@ -85,3 +86,9 @@ def vector_neighbours(spark: SparkSession, source_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Near-duplicate group and number of similar documents of every document."""
     return ngram_jaccard_join(_table(spark, source_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How much of every document repeats earlier ones, with a digest of what is left."""
+    cut = remove_repeats(_table(spark, source_dir, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
