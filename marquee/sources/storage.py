@@ -7,6 +7,7 @@ table and reading it back also cuts the lineage of later plans.
 
 from __future__ import annotations
 
+import tempfile
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
@@ -35,16 +36,27 @@ def warehouse_root(spark: SparkSession, name: str) -> str:
     return f"{base.rstrip('/')}/{name}"
 
 
-def checkpoint_root(spark: SparkSession, name: str) -> str:
-    """A folder named ``name`` under the cluster's shared checkpoint directory.
+def use_checkpoints(spark: SparkSession) -> str:
+    """The shared folder for checkpoints and intermediate data, made ready for ``checkpoint()``.
 
-    The directory comes from the session (``spark.checkpoint.dir``); it must be set.
+    It is the session's ``spark.checkpoint.dir``. Where that is unset, a local session gets a new
+    temporary folder; on a cluster, executors could not read one another's files there.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None)
-    if not base:
-        base = spark.sparkContext.getCheckpointDir()
-    if not base:
-        raise ValueError("spark.checkpoint.dir is not set for this session")
+    context = spark.sparkContext
+    folder = context.getCheckpointDir()
+    if not folder:
+        folder = spark.conf.get("spark.checkpoint.dir", None)
+        if not folder:
+            if not context.master.startswith("local"):
+                raise ValueError("spark.checkpoint.dir must name a folder that all executors share")
+            folder = tempfile.mkdtemp(prefix="marquee-checkpoints-")
+        context.setCheckpointDir(folder)
+    return folder
+
+
+def checkpoint_root(spark: SparkSession, name: str) -> str:
+    """A folder named ``name`` under the shared folder for intermediate data."""
+    base = spark.conf.get("spark.checkpoint.dir", None) or use_checkpoints(spark)
     return f"{base.rstrip('/')}/{name}"
 
 
