@@ -14,6 +14,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marquee.sources.storage import use_checkpoints
+
 LINKS = 16  # neighbours that a vector chooses in each layer; as many again may link back
 
 
@@ -132,6 +134,7 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 10, id_col: s
     A shard holds about ``shard_rows`` vectors, so the graph's cost grows in proportion to the input
     and that of searching with queries times shards.
     """
+    use_checkpoints(vectors.sparkSession)
     rows = vectors.select(vectors[id_col].cast("long").alias("id"), vectors[vector_col].cast("array<double>").alias("vector"),
                           F.coalesce(is_query, F.lit(False)).alias("asks")).where(_usable(F.col("vector")))
     first = Window.partitionBy("vector").orderBy("id")

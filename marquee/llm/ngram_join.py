@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from marquee.llm.components import connected_components
 from marquee.llm.text_arrays import mix, pieces, rolling_hashes, text_buffer, word_hashes
+from marquee.sources.storage import use_checkpoints
 
 
 def choose_bands(similarity: float, recall: float, max_hashes: int = 160) -> tuple[int, int]:
@@ -122,6 +123,7 @@ def ngram_jaccard_join(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     A cluster of candidates larger than ``block_docs`` or ``block_grams`` is divided into blocks,
     and every two blocks meet in a task of their own, so no task holds a whole large group.
     """
+    use_checkpoints(docs.sparkSession)
     texts = docs.select(docs[id_col].cast("long").alias("id"), docs[text_col].alias("text"))
     signed = _signatures(texts, width, *choose_bands(similarity, recall)).checkpoint()
     key = ["sum1", "sum2", "n"]

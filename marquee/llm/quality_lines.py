@@ -137,3 +137,14 @@ def measure_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     return (rows.withColumn("base_failed", failed)
                 .withColumn("kept", ~F.col("base_failed") & enough)
                 .drop("__left"))
+
+
+def clean_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
+    """The documents that :func:`measure_documents` keeps, with their cleaned text and all columns.
+
+    Rows are dropped by a generator instead of a filter. The optimizer would move a filter below the
+    steps it depends on and so work out the statistics many times over.
+    """
+    measured = measure_documents(docs, id_col, text_col, **options)
+    columns = [F.col("clean_text").alias(c) if c == text_col else F.col(c) for c in docs.columns]
+    return measured.select(F.inline(F.when(F.col("kept"), F.array(F.struct(*columns)))))

@@ -11,6 +11,7 @@ from marquee.llm.bpe_encoding import encode_documents
 from marquee.llm.language_filters import fit_language_filters, identify_languages
 from marquee.llm.nearest_vectors import nearest_vectors
 from marquee.llm.ngram_join import ngram_jaccard_join
+from marquee.llm.ngram_scores import score_texts
 from marquee.llm.quality_lines import measure_documents
 from marquee.llm.source_mixing import mix_documents
 from marquee.llm.suffix_dedup import remove_repeats
@@ -92,3 +93,10 @@ def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
     """How much of every document repeats earlier ones, with a digest of what is left."""
     cut = remove_repeats(_table(spark, source_dir, "documents"))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def model_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Log probability of every document under a model learned outside the held-out fifth."""
+    docs = _table(spark, source_dir, "documents").select("doc_id", "text")
+    return score_texts(docs, _fold(5) != 1).select(
+        "doc_id", (_fold(5) == 1).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

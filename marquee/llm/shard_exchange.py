@@ -11,7 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -46,12 +46,14 @@ def ranges(hashes: np.ndarray, n: int) -> Iterator[tuple[int, slice]]:
             yield i, slice(a, b)
 
 
-def deal_texts(docs: DataFrame, id_col: str, text_col: str, shard_bytes: int) -> tuple[DataFrame, int]:
-    """``id``, ``text`` and ``shard`` of every document, dealt by hash of the id, and how many shards.
+def deal_texts(docs: DataFrame, id_col: str, text_col: str, shard_bytes: int,
+               **extra: Column) -> tuple[DataFrame, int]:
+    """``id``, ``text``, ``shard`` and any ``extra`` of every document, and how many shards there are.
 
     Several steps that read the result within one query share a single shuffle of the texts.
     """
-    texts = docs.select(docs[id_col].cast("long").alias("id"), docs[text_col].alias("text"))
+    texts = docs.select(docs[id_col].cast("long").alias("id"), docs[text_col].alias("text"),
+                        *[c.alias(name) for name, c in extra.items()])
     total = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = int(total // shard_bytes + 1)
     return texts.withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int")).repartition(shards, "shard"), shards

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marquee.llm.text_arrays import ASCII_LOWER, lookup, pieces, sums_by_text, text_buffer
+from marquee.sources.storage import use_checkpoints
 
 WIDTH = 8  # letters in a sequence; they are packed into one 64-bit number, the newest lowest
 
@@ -131,6 +132,7 @@ def fit_toxicity(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "t
     id. Three quarters give the counts; the others, which the counts don't know, set the scale.
     Rows without a label are left out. If a class is missing, all scores lean to the other one.
     """
+    use_checkpoints(labelled.sparkSession)
     place = F.xxhash64(labelled[id_col])
     rows = labelled.select(place.alias("place"), labelled[label_col].cast("int").alias("label"), labelled[text_col].alias("text"))
     picked = [rows.where(F.col("label") == c).orderBy("place", "text").limit(max_documents) for c in (0, 1)]
