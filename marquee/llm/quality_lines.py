@@ -145,6 +145,8 @@ def clean_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     Rows are dropped by a generator instead of a filter. The optimizer would move a filter below the
     steps it depends on and so work out the statistics many times over.
     """
-    measured = measure_documents(docs, id_col, text_col, **options)
-    columns = [F.col("clean_text").alias(c) if c == text_col else F.col(c) for c in docs.columns]
+    # All columns travel as one, so that none can be mistaken for a statistic of the same name.
+    rows = docs.select(id_col, text_col, F.struct(*docs.columns).alias("whole row"))
+    measured = measure_documents(rows, id_col, text_col, **options)
+    columns = [F.col("clean_text").alias(c) if c == text_col else F.col("whole row")[c].alias(c) for c in docs.columns]
     return measured.select(F.inline(F.when(F.col("kept"), F.array(F.struct(*columns)))))

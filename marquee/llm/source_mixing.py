@@ -153,10 +153,11 @@ def mixed_corpus(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     last copy holds only the words taken, joined by single spaces. Ids must be unique.
     """
     taken = mix_documents(docs, id_col=id_col, text_col=text_col, **options)
-    taken = taken.where("taken > 0").select(F.col(id_col).alias("__id"), "size", "taken")
+    taken = taken.where("taken > 0").select(F.col(id_col).alias("__id"), F.col("size").alias("__size"), F.col("taken").alias("__taken"))
+    size, total = F.col("__size"), F.col("__taken")
+    copies = F.sequence(F.lit(0).cast("long"), F.floor((total - 1) / size))
     rows = docs.join(taken, docs[id_col] == F.col("__id")).withColumn(
-        "__left", F.explode(F.transform(F.sequence(F.lit(0).cast("long"), F.floor((F.col("taken") - 1) / F.col("size"))),
-                                        lambda i: F.least(F.col("taken") - i * F.col("size"), F.col("size")))))
+        "__left", F.explode(F.transform(copies, lambda i: F.least(total - i * size, size))))
     words = F.slice(F.regexp_extract_all(text_col, F.lit(WORD), F.lit(0)), 1, F.col("__left").cast("int"))
-    text = F.when(F.col("__left") < F.col("size"), F.array_join(words, " ")).otherwise(F.col(text_col))
+    text = F.when(F.col("__left") < size, F.array_join(words, " ")).otherwise(F.col(text_col))
     return rows.withColumn(text_col, text).select(*docs.columns)
