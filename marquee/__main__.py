@@ -29,6 +29,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv"])
     parser.add_argument("--show", type=int, default=20, help="rows to print")
     parser.add_argument("--master", help="Spark master, e.g. local[8]; default from spark-submit")
+    parser.add_argument("--query", help="SQL text over the stored tables, for run_sql")
+    parser.add_argument("--as-of-year", type=int, help="year that content ages are counted to")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
     if args.list:
@@ -38,13 +40,20 @@ def main(argv: list[str] | None = None) -> int:
         parser.error("give a job from --list and a source folder")
 
     from marquee.session import build_session
+    from marquee.sources.storage import CSV_OPTIONS
 
     spark = build_session(f"marquee-{args.job}", args.master)
-    result = getattr(jobs, args.job)(spark, args.source_dir)
+    job, options = getattr(jobs, args.job), {}
+    for name, value in (("query", args.query), ("as_of_year", args.as_of_year)):
+        if value is not None:
+            if name not in inspect.signature(job).parameters:
+                parser.error(f"{args.job} takes no {name}")
+            options[name] = value
+    result = job(spark, args.source_dir, **options)
     if args.out:
         writer = result.write.mode("overwrite").format(args.format)
         if args.format == "csv":
-            writer = writer.option("header", True)
+            writer = writer.options(**CSV_OPTIONS)
         writer.save(args.out)
     else:
         result.show(args.show, truncate=60)

@@ -20,7 +20,7 @@ from marquee.operators.names import column_name_mapping
 from marquee.plans import business, loads, profiling, reports, summaries
 from marquee.plans import catalog as cat
 from marquee.sources import feeds
-from marquee.sources.storage import TableStore, warehouse_root
+from marquee.sources.storage import TableStore, checkpoint_root, run_root
 from marquee.streaming.catalog_state import CatalogState
 from marquee.streaming.incremental import apply_delivery_files
 
@@ -36,7 +36,7 @@ def _catalog(spark: SparkSession, source_dir: str, as_of_year: int = AS_OF) -> D
 
 
 def _store(spark: SparkSession, root: str | None) -> TableStore:
-    return TableStore(spark, root or warehouse_root(spark, "marquee_catalog"))
+    return TableStore(spark, root or run_root(spark, "marquee_catalog"))
 
 
 # Cleaning ---------------------------------------------------------------------------------------
@@ -116,29 +116,35 @@ def title_genres(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # Summaries --------------------------------------------------------------------------------------
 
-def summary_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+def _stored_summary(spark: SparkSession, source_dir: str, root: str | None, name: str) -> DataFrame:
+    """Store one summary table, a few rows in one file that keeps their order, and return it."""
+    summary = loads.SUMMARY_TABLES[name](_catalog(spark, source_dir))
+    return _store(spark, root).write(name, summary.coalesce(1))
+
+
+def summary_by_year(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Titles added per year with the movie and show split (stored summary)."""
-    return summaries.summary_by_year(_catalog(spark, source_dir))
+    return _stored_summary(spark, source_dir, root, "summary_by_year")
 
 
-def summary_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
+def summary_by_country(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """The 20 individual countries with the most titles (stored summary)."""
-    return summaries.summary_by_country(_catalog(spark, source_dir))
+    return _stored_summary(spark, source_dir, root, "summary_by_country")
 
 
-def summary_by_rating(spark: SparkSession, source_dir: str) -> DataFrame:
+def summary_by_rating(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Titles per rating, largest first (stored summary)."""
-    return summaries.summary_by_rating(_catalog(spark, source_dir))
+    return _stored_summary(spark, source_dir, root, "summary_by_rating")
 
 
-def summary_by_genre(spark: SparkSession, source_dir: str) -> DataFrame:
+def summary_by_genre(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """The 20 individual genres with the most titles (stored summary)."""
-    return summaries.summary_by_genre(_catalog(spark, source_dir))
+    return _stored_summary(spark, source_dir, root, "summary_by_genre")
 
 
-def summary_top_directors(spark: SparkSession, source_dir: str) -> DataFrame:
+def summary_top_directors(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """The 20 unsplit director entries on the most titles (stored summary)."""
-    return summaries.summary_top_directors(_catalog(spark, source_dir))
+    return _stored_summary(spark, source_dir, root, "summary_top_directors")
 
 
 def genre_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -390,7 +396,7 @@ def tv_shows_subset(spark: SparkSession, source_dir: str, root: str | None = Non
 
 def clean_and_export_csv(spark: SparkSession, source_dir: str, folder: str | None = None) -> DataFrame:
     """Export the cleaned catalog as CSV ordered by date added and read it back with positions."""
-    folder = folder or warehouse_root(spark, "marquee_exports/catalog_csv")
+    folder = folder or run_root(spark, "marquee_exports/catalog_csv")
     return loads.export_catalog_csv(_raw(spark, source_dir), folder)
 
 
@@ -399,7 +405,7 @@ def analysis_report(spark: SparkSession, source_dir: str, root: str | None = Non
     """Load the stored tables, then write the nine analysis datasets from them."""
     store = _store(spark, root)
     loads.load_catalog_tables(store, _raw(spark, source_dir))  # the writes run here
-    return loads.analysis_report(store, out_root or warehouse_root(spark, "marquee_reports/analysis"))
+    return loads.analysis_report(store, out_root or run_root(spark, "marquee_reports/analysis"))
 
 
 def dashboard_datasets(spark: SparkSession, source_dir: str, root: str | None = None,
@@ -407,17 +413,17 @@ def dashboard_datasets(spark: SparkSession, source_dir: str, root: str | None =
     """Load the stored tables, then write the seven dashboard datasets from them."""
     store = _store(spark, root)
     loads.load_catalog_tables(store, _raw(spark, source_dir))  # the writes run here
-    return loads.dashboard_datasets(store, out_root or warehouse_root(spark, "marquee_reports/dashboard"))
+    return loads.dashboard_datasets(store, out_root or run_root(spark, "marquee_reports/dashboard"))
 
 
 def full_catalog_run(spark: SparkSession, source_dir: str, work_root: str | None = None) -> DataFrame:
     """Profile, export, load, report and dashboard in one run; resumable from its step records.
 
-    By default each source folder gets its own run folder, so a rerun over the same input resumes
-    where it stopped and a run over other input starts afresh.
+    By default each state of the source files gets its own run folder, so a rerun over the same
+    input resumes where it stopped and a run over changed input starts afresh.
     """
     if work_root is None:
-        work_root = warehouse_root(spark, f"marquee_run/{_source_key(source_dir)}")
+        work_root = checkpoint_root(spark, f"marquee_run/{_input_key(spark, source_dir)}-{AS_OF}")
     return loads.full_catalog_run(spark, lambda: _raw(spark, source_dir), work_root)
 
 
@@ -425,6 +431,14 @@ def _source_key(source_dir: str) -> str:
     return hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:16]
 
 
+def _input_key(spark: SparkSession, source_dir: str) -> str:
+    """Names the source folder with its files' sizes and times, so changed input gets another key."""
+    files = _raw(spark, source_dir).select("_metadata.file_path", "_metadata.file_size",
+                                           "_metadata.file_modification_time").distinct()
+    state = files.agg(F.sum(F.xxhash64(*files.columns).cast("decimal(38,0)"))).first()[0]
+    return _source_key(f"{source_dir.rstrip('/')}|{state}")
+
+
 def incremental_catalog_load(spark: SparkSession, source_dir: str, state_root: str | None = None,
                              as_of_year: int = AS_OF) -> DataFrame:
     """Apply the delivery files one at a time in arrival order; return the stored catalog.
@@ -432,11 +446,16 @@ def incremental_catalog_load(spark: SparkSession, source_dir: str, state_root: s
     The state folder defaults to one per source folder, so a rerun resumes after the last
     applied file.
     """
-    root = state_root or warehouse_root(spark, f"marquee_incremental/{_source_key(source_dir)}")
+    root = state_root or _incremental_root(spark, source_dir, as_of_year, "catalog")
     state = apply_delivery_files(_raw(spark, source_dir), CatalogState(spark, root), as_of_year)
     return state.catalog()
 
 
+def _incremental_root(spark: SparkSession, source_dir: str, as_of_year: int, job: str) -> str:
+    """One state per job, source folder and year: ages differ by year, and jobs may run at once."""
+    return checkpoint_root(spark, f"marquee_incremental/{job}-{_source_key(source_dir)}-{as_of_year}")
+
+
 def catalog_changes_by_file(spark: SparkSession, source_dir: str, state_root: str | None = None,
                             as_of_year: int = AS_OF) -> DataFrame:
     """Per delivery file, in the order applied: how many ids it added and how many it replaced.
@@ -444,7 +463,7 @@ def catalog_changes_by_file(spark: SparkSession, source_dir: str, state_root: st
     Runs (or resumes) the incremental load first; a file that only repeats earlier deliveries
     adds and replaces nothing, and a late file with earlier positions shows up as replacements.
     """
-    root = state_root or warehouse_root(spark, f"marquee_incremental/{_source_key(source_dir)}")
+    root = state_root or _incremental_root(spark, source_dir, as_of_year, "changes")
     state = apply_delivery_files(_raw(spark, source_dir), CatalogState(spark, root), as_of_year)
     return (state.applied()
                  .select("batch", F.col("source").alias("feed_file"), "inserted", "replaced")
@@ -455,11 +474,13 @@ def run_sql(spark: SparkSession, source_dir: str, query: str | None = None,
             root: str | None = None) -> DataFrame:
     """Run SQL text over the stored catalog tables; errors propagate to the caller.
 
-    Without ``query``, the tables are loaded first and the stored titles are counted per type.
+    Without ``query`` or ``root``, the tables are loaded first. The default query counts the stored
+    titles per type.
     """
     store = _store(spark, root)
-    if query is None:
+    if query is None or root is None:
         loads.load_catalog_tables(store, _raw(spark, source_dir))  # the writes run here
+    if query is None:
         query = "SELECT type, count(*) AS titles FROM titles GROUP BY type ORDER BY titles DESC, type"
     store.register_views(loads.STORED_TABLES)
     return spark.sql(query)

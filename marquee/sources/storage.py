@@ -8,6 +8,8 @@ table and reading it back also cuts the lineage of later plans.
 from __future__ import annotations
 
 import tempfile
+import threading
+import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
@@ -17,6 +19,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+# Jobs of one application may store tables at the same time; names change hands one at a time.
+_CATALOG_LOCK = threading.Lock()
+
+
 def run_concurrently(actions: Sequence[Callable[[], object]], max_workers: int = 8) -> list:
     """Run independent Spark actions from a few threads, so their jobs share the cluster.
 
@@ -36,6 +42,14 @@ def warehouse_root(spark: SparkSession, name: str) -> str:
     return f"{base.rstrip('/')}/{name}"
 
 
+def run_root(spark: SparkSession, name: str) -> str:
+    """A new folder for one run under ``name`` in the warehouse.
+
+    Runs never share a folder, so one cannot replace files that another still reads.
+    """
+    return warehouse_root(spark, f"{name}/run-{uuid.uuid4().hex}")
+
+
 def use_checkpoints(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate data, made ready for ``checkpoint()``.
 
@@ -90,12 +104,17 @@ class TableStore:
         return f"{self.root}/{name}"
 
     def write(self, name: str, df: DataFrame) -> DataFrame:
-        """Replace table ``name`` with ``df`` and return the stored table."""
-        writer = df.write.mode("overwrite").format("parquet").option("path", self.path(name))
+        """Replace table ``name`` with ``df`` and return the stored table.
+
+        The name in the session catalog moves to the new files once they are complete.
+        """
+        df.write.mode("overwrite").parquet(self.path(name))
         if self.register:
-            writer.saveAsTable(self.table_name(name))
-        else:
-            writer.save()
+            # In full, so that a temporary view of the same name isn't meant.
+            full = f"spark_catalog.{self.database or self.spark.catalog.currentDatabase()}.{name}"
+            with _CATALOG_LOCK:
+                self.spark.sql(f"DROP TABLE IF EXISTS {full}")
+                self.spark.catalog.createTable(full, self.path(name), "parquet")
         return self.read(name)
 
     def read(self, name: str) -> DataFrame:
@@ -134,7 +153,7 @@ def write_datasets(datasets: Mapping[str, DataFrame], root: str, fmt: str = "par
         def write() -> None:
             w = df.write.mode("overwrite").format(fmt)
             if fmt == "csv":
-                w = w.option("header", True)
+                w = w.options(**CSV_OPTIONS)
             w.save(store.path(name))
         return write
 
@@ -149,7 +168,7 @@ def write_datasets(datasets: Mapping[str, DataFrame], root: str, fmt: str = "par
 
 def _read_dataset(spark: SparkSession, path: str, fmt: str) -> DataFrame:
     if fmt == "csv":
-        return spark.read.option("header", True).option("multiLine", True).csv(path)
+        return spark.read.options(**CSV_OPTIONS).option("multiLine", True).csv(path)
     return spark.read.format(fmt).load(path)
 
 

@@ -16,6 +16,7 @@ from __future__ import annotations
 import datetime as dt
 import io
 import math
+from decimal import Decimal
 import posixpath
 import re
 import sys
@@ -85,7 +86,7 @@ def _number_text(v: str) -> str:
     f = float(v)
     if math.isfinite(f) and f.is_integer():
         return str(int(f))
-    return repr(f)
+    return format(Decimal(repr(f)), "f") if math.isfinite(f) else repr(f)
 
 
 class _Workbook:
@@ -211,6 +212,7 @@ def iter_workbook_rows(content: bytes, columns: Sequence[str], int_columns: froz
                 v = named.get(c)
                 if c in int_columns and v is not None:
                     v = int(v) if _INT_TEXT.match(v.strip()) else None
+                    v = v if v is not None and -2 ** 31 <= v < 2 ** 31 else None
                 vals.append(v)
             yield (number, *vals)
     except WorkbookError:

@@ -3,6 +3,7 @@
 Layout under ``root``:
 
 * ``snapshot/upto=<k>``   the catalog (with positions) as of every batch up to ``k``
+* ``complete/upto=<k>``   written last: everything of snapshot ``k`` is there
 * ``summary/upto=<k>``    the yearly summary counts as of batch ``k``
 * ``applied/upto=<k>``    which input each batch up to ``k`` came from
 * ``log/base=<k>/changes/batch=<n>``      rows of batch ``n`` (after snapshot ``k``) that changed
@@ -69,7 +70,7 @@ class CatalogState:
 
     def base(self) -> int:
         """The batch of the latest snapshot, or ``NO_SNAPSHOT``."""
-        snapshots = self._read("snapshot")
+        snapshots = self._read("complete")
         if snapshots is None:
             return NO_SNAPSHOT
         latest = snapshots.select(F.max("upto")).first()[0]
@@ -105,7 +106,8 @@ class CatalogState:
         """Current catalog rows with their positions, optionally as of before ``before_batch``."""
         return self._catalog_at(self.base(), before_batch)
 
-    def _catalog_at(self, base: int, before_batch: int | None) -> DataFrame | None:
+    def _catalog_at(self, base: int, before_batch: int | None, keys: DataFrame | None = None) -> DataFrame | None:
+        """The catalog as of ``before_batch``; with ``keys``, only rows of these, taken out first."""
         columns = [*self.position, *cat.CATALOG_COLUMNS]
         parts = []
         snap = self._at(base, "snapshot")
@@ -120,7 +122,10 @@ class CatalogState:
         if rows is None:
             return None
         order = [F.col(c).asc_nulls_first() for c in self.position]
-        return keep_first(_with_key(rows), [KEY], order)
+        rows = _with_key(rows)
+        if keys is not None:
+            rows = rows.join(keys, KEY, "left_semi")
+        return keep_first(rows, [KEY], order)
 
     def catalog(self) -> DataFrame:
         """The maintained 17-column catalog, one row per ``show_id``."""
@@ -169,15 +174,22 @@ class CatalogState:
         stored row of its ``show_id`` only if its position is earlier, or is inserted if the id is
         new. NULL ids are one key. Both sides hold at most one row per id, so the join is not
         skewed by a hot id. The stored side is a narrow index (id, position and the fields the
-        yearly summary needs), computed once per batch.
+        yearly summary needs) of the batch's ids only. A batch number that came from another
+        ``source`` before raises an error.
         """
         base = self.base()
+        applied = self.applied()
+        if applied is not None:
+            known = applied.where(F.col("batch") == batch).select("source").first()
+            if known is not None and known.source != source:
+                raise ValueError(f"batch {batch} under {self.root} came from {known.source!r}, not {source!r}; "
+                                 "continue with its own progress folder, or start a new state")
         if batch <= base:
             return  # already folded into the snapshot, so a replay changes nothing
         order = [F.col(c).asc_nulls_first() for c in self.position]
         winners = keep_first(_with_key(rows), [KEY], order).select(
-            KEY, *self.position, *cat.CATALOG_COLUMNS)
-        current = self._catalog_at(base, before_batch=batch)
+            KEY, *self.position, *cat.CATALOG_COLUMNS).persist()
+        current = self._catalog_at(base, batch, winners.select(KEY))
         index = None
         if current is None:
             changed = winners
@@ -219,6 +231,7 @@ class CatalogState:
                    .parquet(self._path(f"{log}/year_deltas/batch={batch}")))
         finally:
             changed.unpersist()
+            winners.unpersist()
             if index is not None:
                 index.unpersist()
         if self.write_summary:
@@ -234,9 +247,9 @@ class CatalogState:
     def compact(self) -> int:
         """Fold every completed batch into a new snapshot; return its batch, or the old base.
 
-        The applied list and yearly counts are written first and the catalog snapshot last: the
-        snapshot's presence is what makes the new base current, so a failure part way leaves the
-        previous base in force. Nothing is deleted; later reads no longer look at the older
+        A marker written after the applied list, the yearly counts and the catalog makes the new base
+        current, so a failure part way, even within the catalog's files, leaves the previous base in
+        force. Nothing is deleted; later reads no longer look at the older
         snapshot or log.
         """
         base = self.base()
@@ -253,6 +266,7 @@ class CatalogState:
         current = self._catalog_at(base, before_batch=None)
         current.select(*self.position, *cat.CATALOG_COLUMNS).write.mode("overwrite").parquet(
             self._path(f"snapshot/upto={last}"))
+        self.spark.range(1).coalesce(1).write.mode("overwrite").parquet(self._path(f"complete/upto={last}"))
         return last
 
 

@@ -30,7 +30,7 @@ def start_catalog_stream(spark: SparkSession, landing: str, schema: T.StructType
                  .parquet(landing))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        state.apply(batch_id, batch, f"stream batch {batch_id}")
+        state.apply(batch_id, batch, f"{checkpoint}: batch {batch_id}")
         if batch_id - state.base() >= compact_every:
             state.compact()
 
