@@ -41,7 +41,9 @@ class _Tokens:
         self.word, self.start = place[:-1], place[-1]
         self.before = np.append(self.start, self.word[:-1])
         self.before[self.offsets[:-1]] = self.start
-        self.pairs, self.pair = np.unique(mix(before * np.uint64(0x9E3779B97F4A7C15) + tokens), return_inverse=True)
+        # 56 bits tell pairs apart well enough for a model, and shorter keys are cheaper to send.
+        pairs = mix(before * np.uint64(0x9E3779B97F4A7C15) + tokens) & ~np.uint64(0xFF)
+        self.pairs, self.pair = np.unique(pairs, return_inverse=True)
         self.learns = np.repeat(np.array(part["learns"]), np.diff(self.offsets))
 
     def sums(self, values: np.ndarray) -> np.ndarray:
@@ -73,13 +75,13 @@ def _discounts(once: int, twice: int, thrice: int, four: int) -> np.ndarray:
 
 
 def score_texts(docs: DataFrame, learns: Column, id_col: str = "doc_id", text_col: str = "text",
-                shard_bytes: int = 4 << 20) -> DataFrame:
+                shard_bytes: int = 8 << 20) -> DataFrame:
     """The log10 probability of every text under a model of the texts that ``learns`` marks.
 
     Returns ``id_col``, ``n_tokens``, ``n_known`` (tokens that a learning text has), ``train_tokens``,
     ``base_score`` (single words, half a count added to each) and ``score``. A NULL or blank text is
-    one token, the end. Repeated rows count each time. Ids are whole numbers. Words and pairs are
-    told apart by 64-bit hash.
+    one token, the end. Repeated rows count each time. Ids are whole numbers. Words are told apart
+    by 64-bit hash, pairs by 56 bits.
     """
     texts, shards = deal_texts(docs, id_col, text_col, shard_bytes, learns=F.coalesce(learns, F.lit(False)))
 

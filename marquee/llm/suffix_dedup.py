@@ -31,7 +31,7 @@ def sort_suffixes(text: np.ndarray, depth: int) -> tuple[np.ndarray, dict[int, n
     first = np.zeros(len(text), dtype=np.uint64)
     for i in range(8):
         first = (first << np.uint64(8)) | padded[i:i + len(text)]
-    order = np.argsort(first, kind="stable")
+    order = np.argsort(first)
     new = np.append(True, first[order][1:] != first[order][:-1])
     rank = np.empty(len(text), dtype=np.int64)
     rank[order] = np.maximum.accumulate(np.where(new, np.arange(len(text)), 0))
@@ -43,7 +43,7 @@ def sort_suffixes(text: np.ndarray, depth: int) -> tuple[np.ndarray, dict[int, n
         beyond = at + size
         after = np.where(beyond < len(text), rank[np.minimum(beyond, len(text) - 1)], -1)
         key = rank[at] * (len(text) + 1) + after + 1
-        by = np.argsort(key, kind="stable")
+        by = np.argsort(key)
         order[open_], key = at[by], key[by]
         new[open_] = np.append(True, key[1:] != key[:-1]) if len(key) else new[open_]
         rank = rank.copy()
