@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 import datetime as dt
 
 from marquee.plans.catalog import clean_catalog
@@ -82,8 +84,10 @@ def test_compaction_keeps_results_and_replays(spark, scratch_dir):
     state = CatalogState(spark, f"{scratch_dir}/state")
     apply_delivery_files(raw.where("feed_file = 'b.xlsx'"), state, 2025, compact_every=1)
     assert state.base() == 0
-    # A replay of a batch already in the snapshot is a no-op.
-    state.apply(0, cleaned_rows(raw.where("feed_file = 'c.xlsx'"), 2025), "c.xlsx")
+    # A replay of a batch already in the snapshot is a no-op; other input under its number is an error.
+    state.apply(0, cleaned_rows(raw.where("feed_file = 'b.xlsx'"), 2025), "b.xlsx")
+    with pytest.raises(ValueError, match="came from 'b.xlsx'"):
+        state.apply(0, cleaned_rows(raw.where("feed_file = 'c.xlsx'"), 2025), "c.xlsx")
     apply_delivery_files(raw, state, 2025, compact_every=1)
     assert state.base() == 2
     assert _sorted(state.catalog()) == _sorted(clean_catalog(raw, 2025))
