@@ -38,12 +38,14 @@ def unpack_numbers(data: pa.Scalar) -> np.ndarray:
 
 
 def ranges(hashes: np.ndarray, n: int) -> Iterator[tuple[int, slice]]:
-    """Number and place of each non-empty range when sorted ``hashes`` are cut into ``n`` equal ones."""
-    edges = np.array([i * (1 << 64) // n for i in range(1, n)], dtype=np.uint64)
-    cuts = [0, *np.searchsorted(hashes, edges).tolist(), len(hashes)]
-    for i, (a, b) in enumerate(zip(cuts, cuts[1:])):
-        if a < b:
-            yield i, slice(a, b)
+    """Number and place of each non-empty range when sorted ``hashes`` are cut into ``n`` equal ones.
+
+    ``n`` is below 2**32. The work depends on the hashes alone, however many ranges there are.
+    """
+    number = ((hashes >> np.uint64(32)) * np.uint64(n)) >> np.uint64(32)
+    starts = np.flatnonzero(np.append(True, number[1:] != number[:-1])[:len(number)])
+    for a, b in zip(starts.tolist(), [*starts[1:].tolist(), len(hashes)]):
+        yield int(number[a]), slice(a, b)
 
 
 def deal_texts(docs: DataFrame, id_col: str, text_col: str, shard_bytes: int,

@@ -27,14 +27,19 @@ def sort_suffixes(text: np.ndarray, depth: int) -> tuple[np.ndarray, dict[int, n
     suffix's rank and that of the suffix half way on. Only suffixes that still share a rank with
     another are sorted again. ``ranks[n]`` are equal where the first ``n`` bytes are.
     """
-    padded = np.append(text, np.zeros(8, dtype=np.uint8)).astype(np.uint64)
+    padded = np.append(text, np.zeros(8, dtype=np.uint8))
     first = np.zeros(len(text), dtype=np.uint64)
     for i in range(8):
-        first = (first << np.uint64(8)) | padded[i:i + len(text)]
+        first <<= np.uint64(8)
+        first |= padded[i:i + len(text)]
     order = np.argsort(first)
-    new = np.append(True, first[order][1:] != first[order][:-1])
-    rank = np.empty(len(text), dtype=np.int64)
-    rank[order] = np.maximum.accumulate(np.where(new, np.arange(len(text)), 0))
+    first = first[order]
+    new = np.append(True, first[1:] != first[:-1])
+    del first
+    # Places fit in 32 bits, which halves what a shard needs in memory.
+    order, places = order.astype(np.int32), np.arange(len(text), dtype=np.int32)
+    rank = np.empty(len(text), dtype=np.int32)
+    rank[order] = np.maximum.accumulate(np.where(new, places, 0))
     size, ranks = 8, {8: rank}
     while size < depth:
         alone = new & np.append(new[1:], True)
@@ -42,12 +47,12 @@ def sort_suffixes(text: np.ndarray, depth: int) -> tuple[np.ndarray, dict[int, n
         at = order[open_]
         beyond = at + size
         after = np.where(beyond < len(text), rank[np.minimum(beyond, len(text) - 1)], -1)
-        key = rank[at] * (len(text) + 1) + after + 1
+        key = rank[at].astype(np.int64) * (len(text) + 1) + after + 1
         by = np.argsort(key)
         order[open_], key = at[by], key[by]
         new[open_] = np.append(True, key[1:] != key[:-1]) if len(key) else new[open_]
         rank = rank.copy()
-        rank[order[open_]] = np.maximum.accumulate(np.where(new, np.arange(len(text)), 0))[open_]
+        rank[order[open_]] = np.maximum.accumulate(np.where(new, places, 0))[open_]
         size *= 2
         ranks[size] = rank
     return order, ranks
@@ -150,8 +155,9 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         start = start[lookup(shared, samples)[1]]
         if not len(start):
             return _ARROW.empty_table()
+        del samples
         # Only the stretches that candidate windows cover are sorted, in one text.
-        covered = np.flatnonzero(_spread(start, len(data), length))
+        covered = np.flatnonzero(_spread(start, len(data), length)).astype(np.int32)
         order, ranks = sort_suffixes(data[covered], length)
         order_at = covered[order]
         window = np.zeros(len(data), dtype=bool)
