@@ -17,12 +17,12 @@ from marquee.functions.text import strip_unicode
 from marquee.functions.duration import category_of_value, leading_int
 from marquee.operators.cleaning import sentinel_to_null
 from marquee.operators.names import column_name_mapping
-from marquee.plans import business, loads, profiling, reports, summaries
+from marquee.plans import business, library, loads, profiling, reports, summaries
 from marquee.plans import catalog as cat
-from marquee.sources import feeds
+from marquee.sources import feeds, workbooks
 from marquee.sources.storage import TableStore, checkpoint_root, run_root
 from marquee.streaming.catalog_state import CatalogState
-from marquee.streaming.incremental import apply_delivery_files
+from marquee.streaming.incremental import apply_delivery_files, cleaned_rows
 
 AS_OF = cat.DEFAULT_AS_OF_YEAR
 
@@ -104,6 +104,18 @@ def clean_workbook_catalog(spark: SparkSession, source_dir: str, as_of_year: int
     return store.write("workbook_titles", loads.workbook_catalog(rows, as_of_year))
 
 
+def load_workbook_folder(spark: SparkSession, source_dir: str, as_of_year: int = AS_OF,
+                         root: str | None = None) -> DataFrame:
+    """Load the ``.xlsx`` files under a folder into the eight catalog tables; list their row counts.
+
+    Files that cannot be read are listed in the stored ``workbook_quarantine`` and the others still
+    load. A missing folder is an error.
+    """
+    store = _store(spark, root)
+    rows = loads.ingest_workbooks(workbooks.read_workbook_folder(spark, source_dir), store)
+    return loads.load_catalog_tables(store, rows, as_of_year, loads.WORKBOOK_POSITION)
+
+
 def title_countries(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each cleaned title's country list split into one row per listed country."""
     return summaries.title_countries(_catalog(spark, source_dir))
@@ -229,6 +241,16 @@ def top_genres(spark: SparkSession, source_dir: str) -> DataFrame:
     return business.top_genres(summaries.summary_by_genre(_catalog(spark, source_dir)))
 
 
+def library_growth(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Size of the library at the end of every month and its growth against a year earlier."""
+    return library.library_growth(_catalog(spark, source_dir))
+
+
+def people_index(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Everyone who directed or acted, with their titles and years, stored as ``people``."""
+    return _store(spark, root).write("people", library.people_index(_catalog(spark, source_dir)))
+
+
 # Report and dashboard presets -------------------------------------------------------------------
 
 def report_kpi_summary(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -370,6 +392,12 @@ def catalog_file_contribution(spark: SparkSession, source_dir: str) -> DataFrame
     return profiling.catalog_file_contribution(raw, cat.clean_catalog_with_position(raw))
 
 
+def delivery_lateness(spark: SparkSession, source_dir: str, as_of_year: int = AS_OF) -> DataFrame:
+    """Per delivery file: how late it arrived and how many catalog rows that changed."""
+    raw = _raw(spark, source_dir)
+    return library.delivery_lateness(raw, cleaned_rows(raw, as_of_year))
+
+
 def partner_overlap(spark: SparkSession, source_dir: str, as_of_year: int = AS_OF) -> DataFrame:
     """Ids listed by both feeds whose cleaned values differ, naming the differing columns."""
     partner = cat.clean_catalog(feeds.read_partner_listings(spark, source_dir), as_of_year,

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,14 +36,14 @@ def tv_shows_subset(titles: DataFrame) -> DataFrame:
     return titles.where(F.col("type") == F.lit(cat.TV_SHOW))
 
 
-def load_catalog_tables(store: TableStore, raw: DataFrame,
-                        as_of_year: int = cat.DEFAULT_AS_OF_YEAR) -> DataFrame:
+def load_catalog_tables(store: TableStore, raw: DataFrame, as_of_year: int = cat.DEFAULT_AS_OF_YEAR,
+                        position: Sequence[str] = TITLE_POSITION) -> DataFrame:
     """Clean ``raw`` once, store titles, the two subsets and five summaries; list row counts.
 
     Subsets and summaries read the stored titles table, so cleaning runs once and their plans
     start from Parquet rather than from the cleaning lineage.
     """
-    titles = store.write("titles", cat.clean_catalog(raw, as_of_year))
+    titles = store.write("titles", cat.clean_catalog(raw, as_of_year, position))
     derived = {"movies": movies_subset(titles), "tv_shows": tv_shows_subset(titles),
                **{name: build(titles) for name, build in SUMMARY_TABLES.items()}}
     # The seven derived tables are independent small jobs over the stored titles.

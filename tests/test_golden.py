@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from marquee.plans import business, profiling, reports, summaries
+from marquee.plans import business, library, profiling, reports, summaries
 from marquee.plans.catalog import CATALOG_COLUMNS, clean_catalog
 from tests.fixtures import GOLDEN_DERIVED, golden_raw
 
@@ -86,6 +86,31 @@ def test_business_queries(catalog):
         (2007, 1, None, None), (2008, 1, 1, 0), (2019, 3, 1, 2), (2021, 6, 3, 3)]
 
 
+def test_shares_and_durations(catalog, raw):
+    assert rows(business.total_titles(catalog)) == [(14,)]
+    assert rows(business.rating_share(catalog)) == [
+        ("PG", 4, 28.6), ("R", 4, 28.6), ("TV-MA", 4, 28.6), ("Not Rated", 2, 14.3)]
+    assert set(rows(business.duration_distribution(catalog))) == {
+        ("Movie", "Short Film", 1), ("Movie", "Standard", 2), ("Movie", "Long Film", 2), ("Movie", "Epic", 1),
+        ("Movie", "Unknown", 1), ("TV Show", "Mini-Series", 1), ("TV Show", "Short Series", 2),
+        ("TV Show", "Medium Series", 2), ("TV Show", "Long-Running", 1), ("Special", "Unknown", 1)}
+    (oldest, newest, mean), = rows(profiling.release_year_range(raw))
+    assert (oldest, newest) == (1995, 2030) and mean == 2015  # 30232 / 15, in whole years
+
+
+def test_library_growth(catalog):
+    got = {(r[0], r[1]): tuple(r)[2:] for r in library.library_growth(catalog).collect()}
+    assert len(got) == 14 * 12 + 1
+    assert got[2007, 12] == (1, 1, None) and got[2008, 11] == (0, 2, None) and got[2008, 12] == (0, 2, 100.0)
+    assert got[2021, 9] == (3, 9, 80.0) and got[2021, 12] == (2, 11, 120.0)
+
+
+def test_people_index(catalog):
+    assert sorted(rows(library.people_index(catalog))) == [
+        ("Ann", 4, 0, 4, 2018, 2030), ("Bo", 3, 0, 3, 2005, 2030), ("Cy", 2, 0, 2, 2020, 2021),
+        ("X", 0, 14, 14, 1995, 2030)]
+
+
 def test_report_presets(catalog):
     assert [r.added_year for r in reports.report_content_per_year(catalog).collect()] == [2008, 2019, 2021]
     assert rows(reports.dashboard_kpis(catalog)) == [(14, 7, 6, 7, 6, 11.0)]

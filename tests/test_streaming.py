@@ -7,6 +7,7 @@ import pytest
 import datetime as dt
 
 from marquee.plans.catalog import clean_catalog
+from marquee.plans.library import delivery_lateness
 from marquee.plans.summaries import summary_by_year
 from marquee.streaming.catalog_state import CatalogState
 from marquee.streaming.incremental import apply_delivery_files, cleaned_rows
@@ -133,6 +134,13 @@ def brute_force_changes(rows) -> list[tuple]:
     return out
 
 
+def test_lateness_counts_replaced_rows_that_differ(spark):
+    raw, t = _rows(spark), dt.datetime
+    # The late file comes 59 days after the first one and replaces s1 and the NULL id; s4 is new.
+    assert _sorted(delivery_lateness(raw, cleaned_rows(raw, 2025))) == [
+        ("a.xlsx", t(2021, 3, 1), 59 * 86400, 2), ("b.xlsx", t(2021, 1, 1), 0, 0), ("c.xlsx", t(2021, 2, 1), 0, 0)]
+
+
 def test_changes_by_file_match_brute_force(spark, scratch_dir):
     raw = _rows(spark)
     state = apply_delivery_files(raw, CatalogState(spark, f"{scratch_dir}/state"), 2025, compact_every=2)

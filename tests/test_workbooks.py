@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import io
 import zipfile
+from pathlib import Path
 
 import pytest
 
+from marquee.plans import jobs
 from marquee.plans.loads import workbook_catalog
 from marquee.sources.feeds import RAW_CATALOG_COLUMNS
 from marquee.sources.workbooks import (WorkbookError, decode_workbook, decode_workbooks,
@@ -138,6 +140,23 @@ def test_parallel_decode_and_quarantine(spark):
     assert catalog["s2"].date_added.isoformat() == "2020-03-01"
 
 
+def test_folder_load_sets_broken_files_aside(spark, scratch_dir):
+    """Made-up files: a good one, one cut short, and one with a year beyond any calendar."""
+    good = make_workbook(sample_rows(), SHARED)
+    huge = make_workbook([(1, HEADER), (2, [("inline", "s9"), SHOW] + [None] * 5 + [("n", "99999999999")] + [None] * 4)], SHARED)
+    folder = Path(scratch_dir, "in", "2021")
+    folder.mkdir(parents=True)
+    for name, content in (("a.xlsx", good), ("b.xlsx", good[:500]), ("c.xlsx", huge)):
+        (folder / name).write_bytes(content)
+    root = f"{scratch_dir}/tables"
+    for _ in range(2):  # a second load leaves the same tables
+        counts = {r.table_name: r.row_count for r in jobs.load_workbook_folder(spark, f"{scratch_dir}/in", root=root).collect()}
+        assert len(counts) == 8 and (counts["titles"], counts["movies"], counts["tv_shows"]) == (4, 2, 2)
+    years = {r.show_id: r.release_year for r in spark.read.parquet(f"{root}/titles").collect()}
+    assert years == {"s1": 2020, "s2": 2019, "s3": 2018, "s9": None}
+    assert [r.path[-6:] for r in spark.read.parquet(f"{root}/workbook_quarantine").collect()] == ["b.xlsx"]
+
+
 def test_missing_folder_raises(spark, scratch_dir):
     from pyspark.errors import AnalysisException
 
