@@ -1,8 +1,9 @@
 """Removing repeated passages with suffix arrays.
 
 A passage is repeated when ``length`` of its bytes also start in a document with a smaller id. Shards
-first ask each other which short samples of their texts recur at all; only stretches around those go
-on. Each shard sorts the suffixes of its stretches by Larsson-Sadakane refinement, so that equal
+merge from long strings to short ones. First they compare a few long strings, which settle the inside
+of long repeats. Of what is left, they ask each other which short samples recur at all; only stretches
+around those go on. Each shard sorts the suffixes of its stretches by Larsson-Sadakane refinement, so that equal
 strings stand side by side, and settles what repeats within it. Sorted arrays of the strings left are
 merged across shards by range, and every shard learns which of its strings an earlier document has.
 """
@@ -11,12 +12,16 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.llm.shard_exchange import deal_texts, pack, pack_numbers, ranges, unpack, unpack_numbers
 from marquee.llm.text_arrays import lookup, rolling_hashes, text_buffer
 
+LONG = 4  # how many times ``length`` the long strings are
+SPACING = 32  # one start in so many begins a long string, chosen by its content
+
 _MESSAGE = "bucket int, shard int, kind string, keys binary, numbers binary"
 
 
@@ -74,8 +79,40 @@ def _equal_neighbours(order: np.ndarray, ranks: dict[int, np.ndarray], length: i
     return np.append(False, same)
 
 
-def _window_samples(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """For every ``length``-byte window inside one text: its start, and its smallest short hash.
+def _starts(size: int, offsets: np.ndarray, length: int) -> np.ndarray:
+    """Whether ``length`` bytes from each place on stay inside one text."""
+    steps = np.zeros(size + 1, dtype=np.int32)
+    fits = np.diff(offsets) >= length
+    np.add.at(steps, offsets[:-1][fits], 1)
+    np.add.at(steps, offsets[1:][fits] - length + 1, -1)
+    return np.cumsum(steps[:size]) > 0
+
+
+def _long_strings(data: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and hashes of some ``width``-byte strings; equal strings are chosen everywhere or nowhere."""
+    hashes = rolling_hashes(data, width)
+    at = np.flatnonzero((hashes % np.uint64(SPACING) == 0) & _starts(len(data), offsets, width)[:len(hashes)])
+    return at, hashes[at]
+
+
+def _least_owners(keys: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys, sorted, and the smallest owner of each."""
+    order = np.argsort(keys, kind="stable")
+    keys, begin = np.unique(keys[order], return_index=True)
+    return keys, np.minimum.reduceat(owner[order], begin) if len(keys) else owner[:0]
+
+
+def _bits(marks: np.ndarray) -> bytes:
+    return np.packbits(marks).tobytes()
+
+
+def _marks(bits: bytes, size: int) -> np.ndarray:
+    return np.unpackbits(np.frombuffer(bits, dtype=np.uint8), count=size).astype(bool)
+
+
+def _window_samples(data: np.ndarray, offsets: np.ndarray, length: int,
+                    settled: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For every unsettled ``length``-byte window inside one text: its start, and its smallest short hash.
 
     Equal windows have equal samples, and neighbouring windows mostly share theirs.
     """
@@ -87,11 +124,7 @@ def _window_samples(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple
         size *= 2
     if span > size:
         low = np.minimum(low[:-(span - size)], low[span - size:]) if len(low) > span - size else low[:0]
-    whole = np.zeros(len(data) + 1, dtype=np.int32)
-    long = np.diff(offsets) >= length
-    np.add.at(whole, offsets[:-1][long], 1)
-    np.add.at(whole, offsets[1:][long] - length + 1, -1)
-    start = np.flatnonzero(np.cumsum(whole)[:len(low)])
+    start = np.flatnonzero((_starts(len(data), offsets, length) & ~settled)[:len(low)])
     return start, low[start]
 
 
@@ -108,6 +141,17 @@ def _messages(shard: int, kind: str, keys: np.ndarray, numbers: np.ndarray, n: i
             for i, at in ranges(keys, n)]
 
 
+def _keys(replies: pa.Table, kind: str) -> np.ndarray:
+    """All keys of one kind that a shard was sent, sorted."""
+    keys = [unpack(k) for k in replies.filter(pc.equal(replies["kind"], kind))["keys"]]
+    return np.sort(np.concatenate(keys)) if keys else np.zeros(0, dtype=np.uint64)
+
+
+def _earlier(replies: pa.Table, wanted: np.ndarray) -> np.ndarray:
+    """Whether an earlier document of another shard has each string."""
+    return lookup(_keys(replies, "earlier"), wanted)[1]
+
+
 _ARROW = pa.schema([("bucket", pa.int32()), ("shard", pa.int32()), ("kind", pa.string()), ("keys", pa.binary()), ("numbers", pa.binary())])
 
 
@@ -123,10 +167,24 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     texts, shards = deal_texts(docs, id_col, text_col, shard_bytes)
 
-    def sample(part: pa.Table) -> pa.Table:
+    def send_long(part: pa.Table) -> pa.Table:
         shard, ids = part["shard"][0].as_py(), np.array(part["id"])
         data, offsets = text_buffer(part["text"])
-        start, samples = _window_samples(data, offsets, length)
+        at, keys = _long_strings(data, offsets, LONG * length)
+        keys, least = _least_owners(keys, ids[np.searchsorted(offsets, at, side="right") - 1])
+        return pa.Table.from_pylist(_messages(shard, "string", keys, least, shards), schema=_ARROW)
+
+    def sample(part: pa.Table, replies: pa.Table) -> pa.Table:
+        shard, ids = part["shard"][0].as_py(), np.array(part["id"])
+        data, offsets = text_buffer(part["text"])
+        # Every window inside a long string that an earlier document has is settled.
+        at, long = _long_strings(data, offsets, LONG * length)
+        owner = ids[np.searchsorted(offsets, at, side="right") - 1]
+        keys, least = _least_owners(long, owner)
+        gone = _earlier(replies, long) | (least[lookup(keys, long)[0]] < owner)
+        settled = _spread(at[gone], len(data), (LONG - 1) * length + 1)
+        message = {"bucket": shard, "shard": shard, "kind": "settled", "keys": _bits(settled), "numbers": b""}
+        start, samples = _window_samples(data, offsets, length, settled)
         owner = ids[np.searchsorted(offsets, start, side="right") - 1]
         change = np.append(True, (samples[1:] != samples[:-1]) | (owner[1:] != owner[:-1]))[:len(samples)]
         samples, owner = samples[change], owner[change]
@@ -135,26 +193,31 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         keys, first = np.unique(samples, return_index=True)
         # Found in several documents here, or only in one.
         several = np.minimum.reduceat(owner, first) != np.maximum.reduceat(owner, first) if len(keys) else first.astype(bool)
-        return pa.Table.from_pylist(_messages(shard, "sample", keys, several, shards), schema=_ARROW)
+        return pa.Table.from_pylist([message, *_messages(shard, "sample", keys, several, shards)], schema=_ARROW)
 
     def find_shared(part: pa.Table) -> pa.Table:
+        settled = part.filter(pc.equal(part["kind"], "settled"))
+        part = part.filter(pc.equal(part["kind"], "sample"))
+        if not len(part):
+            return settled
         asked = [unpack(k) for k in part["keys"]]
         several = np.concatenate([unpack_numbers(n) for n in part["numbers"]])
         keys, at, count = np.unique(np.concatenate(asked), return_inverse=True, return_counts=True)
         shared = (count > 1) | (np.bincount(at, several) > 0)
-        return pa.Table.from_pylist([{"bucket": b, "shard": s, "kind": "shared", "keys": pack(k[shared[lookup(keys, k)[0]]]), "numbers": b""}
-                                     for b, s, k in zip(part["bucket"].to_pylist(), part["shard"].to_pylist(), asked)], schema=_ARROW)
+        replies = [{"bucket": b, "shard": s, "kind": "shared", "keys": pack(k[shared[lookup(keys, k)[0]]]), "numbers": b""}
+                   for b, s, k in zip(part["bucket"].to_pylist(), part["shard"].to_pylist(), asked)]
+        return pa.concat_tables([settled.cast(_ARROW), pa.Table.from_pylist(replies, schema=_ARROW)])
 
     def sort_shard(part: pa.Table, replies: pa.Table) -> pa.Table:
-        if not len(part) or not len(replies):
-            return _ARROW.empty_table()
         shard, ids = part["shard"][0].as_py(), np.array(part["id"])
         data, offsets = text_buffer(part["text"])
-        start, samples = _window_samples(data, offsets, length)
-        shared = np.sort(np.concatenate([unpack(k) for k in replies["keys"]]))
+        gone = _marks(replies.filter(pc.equal(replies["kind"], "settled"))["keys"][0].as_py(), len(data))
+        start, samples = _window_samples(data, offsets, length, gone)
+        shared = _keys(replies, "shared")
         start = start[lookup(shared, samples)[1]]
+        settled = {"bucket": shard, "shard": shard, "kind": "settled", "keys": _bits(gone), "numbers": _bits(np.zeros_like(gone))}
         if not len(start):
-            return _ARROW.empty_table()
+            return pa.Table.from_pylist([settled], schema=_ARROW)
         del samples
         # Only the stretches that candidate windows cover are sorted, in one text.
         covered = np.flatnonzero(_spread(start, len(data), length)).astype(np.int32)
@@ -174,10 +237,10 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         keys = rolling_hashes(data, length)[at[begin]]
         by = np.argsort(keys)
         # What is settled here travels along, so that the sorting happens once.
-        marks = np.zeros((2, len(data)), dtype=bool)
-        marks[0, at[repeats]] = True
-        marks[1, at[~repeats]] = True
-        settled = {"bucket": shard, "shard": shard, "kind": "settled", "keys": np.packbits(marks[0]).tobytes(), "numbers": np.packbits(marks[1]).tobytes()}
+        gone[at[repeats]] = True
+        open_ = np.zeros_like(gone)
+        open_[at[~repeats]] = True
+        settled |= {"keys": _bits(gone), "numbers": _bits(open_)}
         return pa.Table.from_pylist([settled, *_messages(shard, "string", keys[by], least[by], shards)], schema=_ARROW)
 
     def find_earlier(part: pa.Table) -> pa.Table:
@@ -186,9 +249,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         out = [r for r in rows if r["kind"] == "settled"]
         if asked:
             every, owner = (np.concatenate([a[i] for a in asked]) for i in (1, 2))
-            order = np.argsort(every, kind="stable")
-            keys, begin = np.unique(every[order], return_index=True)
-            least = np.minimum.reduceat(owner[order], begin)
+            keys, least = _least_owners(every, owner)
             for shard, mine, own in asked:
                 gone = mine[least[lookup(keys, mine)[0]] < own]
                 out.append({"bucket": 0, "shard": shard, "kind": "earlier", "keys": pack(gone), "numbers": b""})
@@ -197,12 +258,10 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     def cut(part: pa.Table, replies: pa.Table) -> pa.Table:
         data, offsets = text_buffer(part["text"])
         gone = np.zeros(len(data), dtype=bool)
-        rows = replies.to_pylist()
-        settled = [r for r in rows if r["kind"] == "settled"]
-        if settled and len(data):
-            here, open_ = (np.flatnonzero(np.unpackbits(np.frombuffer(settled[0][c], dtype=np.uint8), count=len(data))) for c in ("keys", "numbers"))
-            earlier = np.sort(np.concatenate([unpack(r["keys"]) for r in rows if r["kind"] == "earlier"] or [np.zeros(0, np.uint64)]))
-            there = open_[lookup(earlier, rolling_hashes(data, length)[open_])[1]]
+        settled = replies.filter(pc.equal(replies["kind"], "settled"))
+        if len(data):
+            here, open_ = (np.flatnonzero(_marks(settled[c][0].as_py(), len(data))) for c in ("keys", "numbers"))
+            there = open_[_earlier(replies, rolling_hashes(data, length)[open_])]
             gone = _spread(np.concatenate([here, there]), len(data), length)
         begins = gone.copy()
         begins[1:] &= ~gone[:-1]
@@ -216,7 +275,9 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                          "kept": pa.array([kept[a:b] for a, b in zip(ends, ends[1:])], pa.binary())})
 
     by_shard = texts.groupBy("shard")
-    shared = by_shard.applyInArrow(sample, _MESSAGE).groupBy("bucket").applyInArrow(find_shared, _MESSAGE)
+    long = by_shard.applyInArrow(send_long, _MESSAGE).groupBy("bucket").applyInArrow(find_earlier, _MESSAGE)
+    samples = by_shard.cogroup(long.groupBy("shard")).applyInArrow(sample, _MESSAGE)
+    shared = samples.groupBy("bucket").applyInArrow(find_shared, _MESSAGE)
     strings = by_shard.cogroup(shared.groupBy("shard")).applyInArrow(sort_shard, _MESSAGE)
     earlier = strings.groupBy("bucket").applyInArrow(find_earlier, _MESSAGE)
     return by_shard.cogroup(earlier.groupBy("shard")).applyInArrow(

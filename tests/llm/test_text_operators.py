@@ -45,7 +45,8 @@ def texts() -> dict[int, str | None]:
     return base | {
         10: base[0], 11: " ".join(near), 12: None, 13: "", 14: " \t\n ", 15: "one two", 16: "one two",
         17: f"{invented(50, 30)} {passage} {invented(51, 30)}", 18: f"{passage}\n{passage}\n{invented(52, 30)}",
-        19: invented(60, 8000), 20: "É ÉCOLE naïve 日本語 <|endoftext|> don't I'LL 12 \x1c !!", 21: "kalo " * 60}
+        19: invented(60, 8000), 20: "É ÉCOLE naïve 日本語 <|endoftext|> don't I'LL 12 \x1c !!", 21: "kalo " * 60,
+        22: f"{invented(70, 9)} {invented(60, 8000)[3000:20000]} {invented(71, 9)}"}
 
 
 @pytest.fixture(scope="module")
