@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.llm.shard_exchange import deal_texts, pack, pack_numbers, ranges, unpack, unpack_numbers
-from marquee.llm.text_arrays import lookup, rolling_hashes, text_buffer
+from marquee.llm.text_arrays import lookup, mix, rolling_hashes, text_buffer
 
 LONG = 4  # how many times ``length`` the long strings are
 SPACING = 32  # one start in so many begins a long string, chosen by its content
@@ -90,9 +90,9 @@ def _starts(size: int, offsets: np.ndarray, length: int) -> np.ndarray:
 
 def _long_strings(data: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Starts and hashes of some ``width``-byte strings; equal strings are chosen everywhere or nowhere."""
-    hashes = rolling_hashes(data, width)
-    at = np.flatnonzero((hashes % np.uint64(SPACING) == 0) & _starts(len(data), offsets, width)[:len(hashes)])
-    return at, hashes[at]
+    hashes = rolling_hashes(data, width, spread=False)
+    at = np.flatnonzero((hashes < np.uint64(2**64 // SPACING)) & _starts(len(data), offsets, width)[:len(hashes)])
+    return at, mix(hashes[at])
 
 
 def _least_owners(keys: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -111,13 +111,15 @@ def _marks(bits: bytes, size: int) -> np.ndarray:
 
 
 def _window_samples(data: np.ndarray, offsets: np.ndarray, length: int,
-                    settled: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For every unsettled ``length``-byte window inside one text: its start, and its smallest short hash.
+                    settled: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Samples of the unsettled ``length``-byte windows that lie inside one text.
 
-    Equal windows have equal samples, and neighbouring windows mostly share theirs.
+    A window's sample is its smallest short hash, so equal windows have equal samples, and neighbours
+    mostly share theirs. Returns the starts of all windows, where each run of neighbours with one
+    sample begins among them, and the sample of each run. A run stays inside one text.
     """
     width = length // 2
-    low = rolling_hashes(data, width)
+    low = rolling_hashes(data, width, spread=False)
     span, size = length - width + 1, 1
     while 2 * size <= span:
         low = np.minimum(low[:-size], low[size:]) if len(low) > size else low[:0]
@@ -125,14 +127,20 @@ def _window_samples(data: np.ndarray, offsets: np.ndarray, length: int,
     if span > size:
         low = np.minimum(low[:-(span - size)], low[span - size:]) if len(low) > span - size else low[:0]
     start = np.flatnonzero((_starts(len(data), offsets, length) & ~settled)[:len(low)])
-    return start, low[start]
+    low = low[start]
+    new = np.append(True, low[1:] != low[:-1])[:len(low)]
+    texts = np.searchsorted(start, offsets[:-1])
+    new[texts[texts < len(start)]] = True
+    run = np.flatnonzero(new)
+    # The smallest hashes are all small; mixed again, they spread over all ranges.
+    return start, run, mix(low[run])
 
 
 def _spread(starts: np.ndarray, size: int, length: int) -> np.ndarray:
-    """Marks every byte that a window at one of ``starts`` covers."""
+    """Marks every byte that a window at one of ``starts`` covers; no start comes twice."""
     steps = np.zeros(size + 1, dtype=np.int32)
-    np.add.at(steps, starts, 1)
-    np.add.at(steps, starts + length, -1)
+    steps[starts] += 1
+    steps[starts + length] -= 1
     return np.cumsum(steps[:size]) > 0
 
 
@@ -184,10 +192,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         gone = _earlier(replies, long) | (least[lookup(keys, long)[0]] < owner)
         settled = _spread(at[gone], len(data), (LONG - 1) * length + 1)
         message = {"bucket": shard, "shard": shard, "kind": "settled", "keys": _bits(settled), "numbers": b""}
-        start, samples = _window_samples(data, offsets, length, settled)
-        owner = ids[np.searchsorted(offsets, start, side="right") - 1]
-        change = np.append(True, (samples[1:] != samples[:-1]) | (owner[1:] != owner[:-1]))[:len(samples)]
-        samples, owner = samples[change], owner[change]
+        start, run, samples = _window_samples(data, offsets, length, settled)
+        owner = ids[np.searchsorted(offsets, start[run], side="right") - 1]
         order = np.lexsort((owner, samples))
         samples, owner = samples[order], owner[order]
         keys, first = np.unique(samples, return_index=True)
@@ -212,13 +218,12 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         shard, ids = part["shard"][0].as_py(), np.array(part["id"])
         data, offsets = text_buffer(part["text"])
         gone = _marks(replies.filter(pc.equal(replies["kind"], "settled"))["keys"][0].as_py(), len(data))
-        start, samples = _window_samples(data, offsets, length, gone)
-        shared = _keys(replies, "shared")
-        start = start[lookup(shared, samples)[1]]
+        start, run, samples = _window_samples(data, offsets, length, gone)
+        recurs = lookup(_keys(replies, "shared"), samples)[1]
+        start = start[np.repeat(recurs, np.diff(np.append(run, len(start))))]
         settled = {"bucket": shard, "shard": shard, "kind": "settled", "keys": _bits(gone), "numbers": _bits(np.zeros_like(gone))}
         if not len(start):
             return pa.Table.from_pylist([settled], schema=_ARROW)
-        del samples
         # Only the stretches that candidate windows cover are sorted, in one text.
         covered = np.flatnonzero(_spread(start, len(data), length)).astype(np.int32)
         order, ranks = sort_suffixes(data[covered], length)

@@ -22,6 +22,11 @@ ASCII_LOWER[65:91] += 32
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _POWERS = np.ones(1, dtype=np.uint64)
+_BLOCK = 1 << 15
+# Odd numbers have an inverse modulo 2**64, which moves a window's sum back to its start.
+_INVERSE_POWERS = np.full(_BLOCK, pow(int(_BASE), -1, 1 << 64), dtype=np.uint64)
+_INVERSE_POWERS[0] = 1
+np.multiply.accumulate(_INVERSE_POWERS, out=_INVERSE_POWERS)
 
 
 def pieces(batch: pa.RecordBatch, column: str, max_bytes: int = 2 << 20) -> Iterator[pa.RecordBatch]:
@@ -106,26 +111,22 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray,
     return mix(np.add.reduceat(values, at - at[0])), np.searchsorted(at, offsets)
 
 
-def rolling_hashes(data: np.ndarray, width: int) -> np.ndarray:
+def rolling_hashes(data: np.ndarray, width: int, spread: bool = True) -> np.ndarray:
     """Hashes of all windows of ``width`` values, one for each start; empty if there is none.
 
-    Windows of doubled width are joined from two halves, so the cost grows with log2(width).
+    A window's hash is a difference of running sums, so its cost does not depend on ``width``. Blocks
+    that fit the processor's cache bound the powers needed. Without ``spread`` only the high bits are
+    even; ``mix`` then gives the usual hashes.
     """
-    n = len(data) - width + 1
-    if n <= 0:
-        return np.zeros(0, dtype=np.uint64)
-    power, size = data.astype(np.uint64) + np.uint64(1), 1
-    factor, out, done = int(_BASE), None, 0
-    while True:
-        if width & size:
-            if out is None:
-                out = power.copy()
-            else:
-                m = len(power) - done
-                out = out[:m] * np.uint64(factor) + power[done:done + m]
-            done += size
-        if done == width:
-            return mix(out[:n])
-        power = power[:-size] * np.uint64(factor) + power[size:]
-        factor = factor * factor % (1 << 64)
-        size *= 2
+    out = np.empty(max(len(data) - width + 1, 0), dtype=np.uint64)
+    powers, inverse = _powers(_BLOCK + width), _INVERSE_POWERS
+    for a in range(0, len(out), _BLOCK):
+        values = data[a:a + _BLOCK + width - 1].astype(np.uint64)
+        values += np.uint64(1)
+        values *= powers[:len(values)]
+        sums = np.zeros(len(values) + 1, dtype=np.uint64)
+        np.cumsum(values, out=sums[1:])
+        hashes = sums[width:] - sums[:-width]
+        hashes *= inverse[:len(hashes)]
+        out[a:a + _BLOCK] = mix(hashes) if spread else hashes
+    return out
