@@ -41,10 +41,12 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFr
 
     Where a cut divides a character of several bytes, the rest of that character is left out.
     """
-    kept = remove_repeats(docs).select("doc_id", "kept", "n_removed")
-    text = F.when(F.col("n_removed") == 0, F.col("text")).otherwise(
-        F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "�", ""))
-    return _with_text(docs.join(kept, "doc_id"), text, docs.columns).where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
+    others = [c for c in docs.columns if c not in ("doc_id", "text", "n_chars")]
+    cut = remove_repeats(docs, carry=others)
+    left = F.col("kept").cast("string")
+    text = F.when(F.col("n_removed") == 0, left).otherwise(F.regexp_replace(F.make_valid_utf8(left), "�", ""))
+    cut = cut.select("doc_id", text.alias("text"), *[F.col("carried")[c].alias(c) for c in others])
+    return _with_text(cut, F.col("text"), docs.columns).where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

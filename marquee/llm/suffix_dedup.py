@@ -10,11 +10,14 @@ merged across shards by range, and every shard learns which of its strings an ea
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from marquee.llm.shard_exchange import deal_texts, pack, pack_numbers, ranges, unpack, unpack_numbers
 from marquee.llm.text_arrays import lookup, mix, rolling_hashes, text_buffer
@@ -164,16 +167,18 @@ _ARROW = pa.schema([("bucket", pa.int32()), ("shard", pa.int32()), ("kind", pa.s
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 50,
-                   shard_bytes: int = 4 << 20) -> DataFrame:
+                   shard_bytes: int = 4 << 20, carry: Sequence[str] = ()) -> DataFrame:
     """Cut every passage that a document with a smaller id also has.
 
-    Returns ``id_col``, ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept``, the bytes left. Texts
+    Returns ``id_col``, ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept``, the bytes left, and
+    the columns named in ``carry`` as the struct ``carried``, if there are any. Texts
     are judged as UTF-8, as they come in; a byte goes when any ``length``-byte string over it also
     starts in a text with a smaller id. NULL texts are empty. Repeats within one document stay.
     Ids are whole numbers and should be unique: rows that share an id never cut each other. Across
     shards, strings are compared by 64-bit hash.
     """
-    texts, shards = deal_texts(docs, id_col, text_col, shard_bytes)
+    extra = {"carried": F.struct(*[docs[c] for c in carry])} if carry else {}
+    texts, shards = deal_texts(docs, id_col, text_col, shard_bytes, **extra)
 
     def send_long(part: pa.Table) -> pa.Table:
         shard, ids = part["shard"][0].as_py(), np.array(part["id"])
@@ -276,8 +281,9 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         removed = count(gone)
         ends = np.append(0, np.cumsum(np.diff(offsets) - removed))
         kept = data[~gone].tobytes()
+        carried = {"carried": part["carried"]} if carry else {}
         return pa.table({id_col: part["id"], "n_bytes": pa.array(np.diff(offsets)), "n_removed": pa.array(removed), "n_spans": pa.array(count(begins)),
-                         "kept": pa.array([kept[a:b] for a, b in zip(ends, ends[1:])], pa.binary())})
+                         "kept": pa.array([kept[a:b] for a, b in zip(ends, ends[1:])], pa.binary()), **carried})
 
     by_shard = texts.groupBy("shard")
     long = by_shard.applyInArrow(send_long, _MESSAGE).groupBy("bucket").applyInArrow(find_earlier, _MESSAGE)
@@ -285,5 +291,6 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     shared = samples.groupBy("bucket").applyInArrow(find_shared, _MESSAGE)
     strings = by_shard.cogroup(shared.groupBy("shard")).applyInArrow(sort_shard, _MESSAGE)
     earlier = strings.groupBy("bucket").applyInArrow(find_earlier, _MESSAGE)
-    return by_shard.cogroup(earlier.groupBy("shard")).applyInArrow(
-        cut, f"{id_col} long, n_bytes long, n_removed long, n_spans long, kept binary")
+    schema = StructType.fromDDL("n_bytes long, n_removed long, n_spans long, kept binary")
+    schema = StructType([StructField(id_col, LongType()), *schema, *[texts.schema[c] for c in extra]])
+    return by_shard.cogroup(earlier.groupBy("shard")).applyInArrow(cut, schema)
