@@ -17,7 +17,7 @@ from marquee.functions.text import strip_unicode
 from marquee.functions.duration import category_of_value, leading_int
 from marquee.operators.cleaning import sentinel_to_null
 from marquee.operators.names import column_name_mapping
-from marquee.plans import business, library, loads, profiling, reports, summaries
+from marquee.plans import business, checks, library, loads, profiling, reports, summaries
 from marquee.plans import catalog as cat
 from marquee.sources import feeds, workbooks
 from marquee.sources.storage import TableStore, checkpoint_root, run_root
@@ -246,6 +246,31 @@ def library_growth(spark: SparkSession, source_dir: str) -> DataFrame:
     return library.library_growth(_catalog(spark, source_dir))
 
 
+def title_history(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Every delivered version of each title with its period of validity, stored as ``title_history``."""
+    return _store(spark, root).write("title_history", checks.title_history(_raw(spark, source_dir)))
+
+
+def validate_catalog(spark: SparkSession, source_dir: str, as_of_year: int = AS_OF,
+                     root: str | None = None) -> DataFrame:
+    """Titles that fail a check, with the reasons.
+
+    Stores them as ``quarantined_titles`` and the rest as ``valid_titles``; ``checked_titles`` holds both.
+    """
+    store = _store(spark, root)
+    checked = store.write("checked_titles", checks.checked_titles(_raw(spark, source_dir), as_of_year))
+    failed = F.size("failed_checks") > 0
+    store.write("valid_titles", checked.where(~failed).select(*cat.CATALOG_COLUMNS))
+    return store.write("quarantined_titles", checked.where(failed)).select(
+        *feeds.TITLE_POSITION, "show_id", "failed_checks")
+
+
+def titles_under_several_ids(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ids under which the main and partner feeds list the same title, and the id to count it under."""
+    combined = loads.combined_catalog(_raw(spark, source_dir), feeds.read_partner_listings(spark, source_dir))
+    return checks.titles_under_several_ids(combined)
+
+
 def people_index(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Everyone who directed or acted, with their titles and years, stored as ``people``."""
     return _store(spark, root).write("people", library.people_index(_catalog(spark, source_dir)))
