@@ -102,6 +102,15 @@ class CatalogState:
             parts.append(deltas.where(F.col("added_year").isNull()).select(*columns))
         return _union(parts)
 
+    def record_files(self, first_batch: int, digests: dict[str, str]) -> None:
+        """Note what the delivery files held that are applied from ``first_batch`` on."""
+        rows = self.spark.createDataFrame(list(digests.items()), "feed_file string, digest string")
+        rows.coalesce(1).write.mode("overwrite").parquet(self._path(f"files/first_batch={first_batch}"))
+
+    def recorded_files(self) -> DataFrame | None:
+        """``feed_file``, ``digest`` and ``first_batch`` of all files noted, or None."""
+        return self._read("files")
+
     def catalog_with_position(self, before_batch: int | None = None) -> DataFrame | None:
         """Current catalog rows with their positions, optionally as of before ``before_batch``."""
         return self._catalog_at(self.base(), before_batch)

@@ -16,11 +16,28 @@ def cleaned_rows(raw: DataFrame, as_of_year: int = cat.DEFAULT_AS_OF_YEAR) -> Da
         *TITLE_POSITION, *cat.CATALOG_COLUMNS)
 
 
-def delivery_files(raw: DataFrame) -> list[str]:
-    """Delivery files in arrival order (delivered_at, then name); one small row per file."""
-    files = (raw.groupBy("feed_file").agg(F.min("delivered_at").alias("delivered_at"))
+def delivery_files(raw: DataFrame) -> dict[str, str]:
+    """Delivery files in arrival order (delivered_at, then name), each with a digest of its rows.
+
+    One small row per file reaches the driver. The digest does not depend on the order of the rows.
+    """
+    digest = F.concat_ws("-", F.count("*"), F.bit_xor(F.xxhash64(*raw.columns)))
+    files = (raw.groupBy("feed_file").agg(F.min("delivered_at").alias("delivered_at"), digest.alias("digest"))
                 .orderBy("delivered_at", "feed_file"))
-    return [r.feed_file for r in files.collect()]
+    return {r.feed_file: r.digest for r in files.collect()}
+
+
+def _check_unchanged(state: CatalogState, files: dict[str, str], done: set[str]) -> None:
+    """Raise an error if a file that was applied has other rows now."""
+    recorded = state.recorded_files()
+    if recorded is None:
+        return
+    # The last run that recorded a file is the one that applied it.
+    latest = recorded.groupBy("feed_file").agg(F.max_by("digest", "first_batch").alias("digest"))
+    changed = sorted(r.feed_file for r in latest.collect()
+                     if r.feed_file in done and files.get(r.feed_file, r.digest) != r.digest)
+    if changed:
+        raise ValueError(f"delivery files changed after they were applied: {changed}; load them into a new state folder")
 
 
 # Batches between snapshots of the catalog state: bounds what each batch lists and scans.
@@ -33,7 +50,8 @@ def apply_delivery_files(raw: DataFrame, state: CatalogState,
     """Merge each not yet applied delivery file into ``state`` as its own batch.
 
     Files already recorded as applied are skipped, so a rerun after a stop resumes with the next
-    file, and a rerun after the last file changes nothing. An interrupted batch is redone under
+    file, and a rerun after the last file changes nothing. An applied file that has other rows now is
+    an error. An interrupted batch is redone under
     the same batch number, replacing whatever it had written. Every ``compact_every`` batches the
     state is folded into a snapshot.
     """
@@ -44,9 +62,12 @@ def apply_delivery_files(raw: DataFrame, state: CatalogState,
         rows = applied.select("batch", "source").collect()
         done = {r.source for r in rows}
         next_batch = max(r.batch for r in rows) + 1
-    pending = [f for f in delivery_files(raw) if f not in done]
+    files = delivery_files(raw)
+    _check_unchanged(state, files, done)
+    pending = [f for f in files if f not in done]
     if not pending:
         return state
+    state.record_files(next_batch, {f: files[f] for f in pending})
     # The cleaning plan is built once; each batch only adds its file filter, which reaches the
     # staged scan as partition pruning.
     cleaned = cleaned_rows(_stage_by_file(raw, pending, f"{state.root}/staging"), as_of_year)

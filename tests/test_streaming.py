@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 import datetime as dt
 
@@ -12,7 +13,7 @@ from marquee.plans.summaries import summary_by_year
 from marquee.streaming.catalog_state import CatalogState
 from marquee.streaming.incremental import apply_delivery_files, cleaned_rows
 from marquee.streaming.stream import run_catalog_stream
-from tests.fixtures import RAW_SCHEMA
+from tests.fixtures import RAW_SCHEMA, golden_raw
 
 
 def _rows(spark):
@@ -147,3 +148,15 @@ def test_changes_by_file_match_brute_force(spark, scratch_dir):
     got = [(r.source, r.inserted, r.replaced) for r in state.applied().orderBy("batch").collect()]
     assert got == brute_force_changes(raw.collect())
     assert got == [("b.xlsx", 3, 0), ("c.xlsx", 1, 0), ("a.xlsx", 1, 2)]
+
+
+def test_changed_delivery_file_is_an_error(spark, scratch_dir):
+    raw = golden_raw(spark)
+    files = raw.where("sheet_row < 6").unionByName(raw.where("sheet_row >= 6").withColumn("feed_file", F.lit("later.xlsx")))
+    first = files.where("feed_file = 'golden.xlsx'")
+    state = CatalogState(spark, scratch_dir)
+    apply_delivery_files(first, state)
+    # New files extend the state, in any row order; other rows under an applied name do not pass.
+    assert apply_delivery_files(files.repartition(3), state).catalog().count() == 14
+    with pytest.raises(ValueError, match="golden.xlsx"):
+        apply_delivery_files(files.withColumn("title", F.upper("description")), state)
