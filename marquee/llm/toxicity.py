@@ -129,12 +129,14 @@ def fit_toxicity(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "t
     """Fit both class models and the score's scale on a bounded sample of labelled documents.
 
     The sample takes up to ``max_documents`` of each class, those with the smallest hash of their
-    id. Three quarters give the counts; the others, which the counts don't know, set the scale.
-    Rows without a label are left out. If a class is missing, all scores lean to the other one.
+    id. Three quarters give the counts; the others, which the counts don't know, set the scale. There
+    each class weighs as much as it has among all labelled rows, so a score means the same whatever
+    part of them the sample holds. Rows without a label are left out. If a class is missing, all scores lean to the other one.
     """
     use_checkpoints(labelled.sparkSession)
     place = F.xxhash64(labelled[id_col])
     rows = labelled.select(place.alias("place"), labelled[label_col].cast("int").alias("label"), labelled[text_col].alias("text"))
+    totals = rows.agg(*[F.count_if(F.col("label") == c) for c in (0, 1)]).first()
     picked = [rows.where(F.col("label") == c).orderBy("place", "text").limit(max_documents) for c in (0, 1)]
     sample = picked[0].unionByName(picked[1]).dropDuplicates(["text"]).withColumn("fold", F.pmod(F.shiftright("place", 8), F.lit(4))).checkpoint()
 
@@ -164,21 +166,26 @@ def fit_toxicity(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "t
                     [part.column(0).cast(pa.int64()), pa.array(shared.value.difference(part.column(1)))], names=["label", "x"])
 
     held = sample.where("fold = 0").select("label", "text").mapInArrow(compare, "label long, x double").toPandas()
-    slope, intercept = _fit_scale(held["x"].to_numpy(dtype=float), held["label"].to_numpy(dtype=float))
+    slope, intercept = _fit_scale(held["x"].to_numpy(dtype=float), held["label"].to_numpy(dtype=int), np.array(totals, dtype=float))
     return replace(model, slope=slope, intercept=intercept)
 
 
-def _fit_scale(x: np.ndarray, label: np.ndarray, rounds: int = 50) -> tuple[float, float]:
-    """Logistic regression on one value by Newton's method, slightly drawn to a flat line."""
+def _fit_scale(x: np.ndarray, label: np.ndarray, totals: np.ndarray, rounds: int = 50) -> tuple[float, float]:
+    """Logistic regression on one value by Newton's method, slightly drawn to a flat line.
+
+    The classes weigh as ``totals``, and all rows together as many as there are.
+    """
     if not len(x):
         return 1.0, 0.0
+    share = (totals / np.maximum(np.bincount(label, minlength=2), 1))[label]
+    share *= len(x) / share.sum()
     size = x.std() or 1.0
     features = np.stack([x / size, np.ones(len(x))], axis=1)
     weights = np.zeros(2)
     for _ in range(rounds):
         p = 1 / (1 + np.exp(-np.clip(features @ weights, -30, 30)))
-        slope = features.T @ (label - p) - 0.05 * weights
-        curve = (features * (p * (1 - p))[:, None]).T @ features + 0.05 * np.eye(2)
+        slope = features.T @ (share * (label - p)) - 0.05 * weights
+        curve = (features * (share * p * (1 - p))[:, None]).T @ features + 0.05 * np.eye(2)
         weights += np.clip(np.linalg.solve(curve, slope), -2, 2)
     return float(weights[0] / size), float(weights[1])
 

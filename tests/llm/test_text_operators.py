@@ -184,6 +184,14 @@ def test_languages_and_toxicity_on_held_out_texts(spark):
     assert all(scores[i].score < 0.5 for i in (900, 901, 902))
 
 
+def test_toxicity_scale_keeps_the_share_of_each_class(spark):
+    """Made-up labels that have nothing to do with the texts: every score is the share of toxic ones."""
+    data = spark.createDataFrame([(i, invented(i, 20), int(i % 10 == 0)) for i in range(600)], "doc_id long, text string, toxic int")
+    for most in (50, 1000):  # a sample with as many of each class, and one with all rows
+        scores = [r.score for r in score_toxicity(data, fit_toxicity(data, max_documents=most)).collect()]
+        assert np.mean(scores) == pytest.approx(0.1, abs=0.03), most
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     for operator in (remove_repeats, ngram_jaccard_join, measure_documents, mix_documents, mixed_corpus):
