@@ -31,9 +31,9 @@ def clean_lines(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFr
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near-duplicates."""
+    """Keep the document with the smallest id of every group of near-duplicates, and repeated rows once."""
     first = ngram_jaccard_join(docs).where("doc_id = class_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi")
+    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

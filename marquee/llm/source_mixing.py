@@ -111,26 +111,27 @@ def mixing_schedule(targets: DataFrame, block_words: int) -> DataFrame:
 
 def mix_documents(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), budget_share: float = 1.5,
                   max_repeats: int = 2, block_words: int = 512, seed: int = 17, id_col: str = "doc_id",
-                  text_col: str = "text", source_col: str = "source") -> DataFrame:
+                  text_col: str = "text", source_col: str = "source", carry: Sequence[str] = ()) -> DataFrame:
     """How many words the mix takes from every document.
 
-    Returns ``id_col``, ``size`` (words in the text), ``source_size``, ``target`` and ``taken``.
+    Returns ``id_col``, ``size`` (words in the text), ``source_size``, ``target``, ``taken`` and the
+    columns named in ``carry``, which can be sorted and tell apart rows that share an id.
     ``taken`` counts repeats: 1.5 times the size means one whole pass and half of another. Sources
     rank by code point with NULL last; NULL is a source of its own. NULL, empty and blank texts
     have size 0 and nothing is taken. The shuffled order depends on the ids and ``seed`` alone, so
-    reruns agree. Repeated rows count as documents of their own; other columns are not carried.
+    reruns agree. Repeated rows count as documents of their own.
     """
     size = F.coalesce(F.regexp_count(docs[text_col], F.lit(WORD)), F.lit(0)).cast("long")
     # "0" and "1" in front sort NULL behind every name and keep it apart from the empty name.
     key = F.coalesce(F.concat(F.lit("0"), docs[source_col]), F.lit("1"))
     rows = docs.select(docs[id_col].alias("id"), key.alias("key"), size.alias("size"),
-                       F.xxhash64(docs[id_col], F.lit(seed)).alias("place"))
+                       F.xxhash64(docs[id_col], F.lit(seed)).alias("place"), *[docs[c] for c in carry])
     sizes = rows.groupBy("key").agg(F.sum("size").alias("source_size"))
     targets = source_targets(sizes, weights, budget_share, max_repeats)
     uses = (mixing_schedule(targets, block_words).groupBy("key", "block")
             .agg(F.count(F.when(F.col("words").isNull(), 1)).alias("whole"),
                  F.coalesce(F.max("words"), F.lit(0)).alias("part")))
-    rows = _sum_before(rows, F.shiftright("place", 52), ["place", "id"], F.col("size"), "start")
+    rows = _sum_before(rows, F.shiftright("place", 52), ["place", "id", "size", *carry], F.col("size"), "start")
     end = F.col("start") + F.col("size")
     parts = rows.where("size > 0").select(
         "id", "key", "start", end.alias("end"),
@@ -141,23 +142,29 @@ def mix_documents(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), budget_
                   .groupBy("id", "start", "key")
                   .agg(F.sum(F.col("whole") * (high - low)
                              + F.greatest(F.least(high, F.col("part")) - low, F.lit(0))).alias("taken")))
+    # A text without words starts where the next one does.
+    used = F.when(F.col("size") > 0, F.col("taken"))
     return (rows.join(taken, ["id", "start", "key"], "left").join(targets, "key")
                 .select(F.col("id").alias(id_col), "size", "source_size", "target",
-                        F.coalesce("taken", F.lit(0)).cast("long").alias("taken")))
+                        F.coalesce(used, F.lit(0)).cast("long").alias("taken"), *carry))
 
 
 def mixed_corpus(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
     """The documents as the mix takes them, with the columns of ``docs``; see :func:`mix_documents`.
 
     A document comes once for every time it is begun. Where the mix ends inside a document, its
-    last copy holds only the words taken, joined by single spaces. Ids must be unique.
+    last copy holds only the words taken, joined by single spaces. Repeated rows are taken each on
+    its own.
     """
-    taken = mix_documents(docs, id_col=id_col, text_col=text_col, **options)
-    taken = taken.where("taken > 0").select(F.col(id_col).alias("__id"), F.col("size").alias("__size"), F.col("taken").alias("__taken"))
+    # A hash of the whole row tells apart rows that share an id. Rows that are equal throughout can
+    # stand for each other, so one of them is joined to what is taken of each.
+    columns, docs = docs.columns, docs.withColumn("__row", F.xxhash64(*docs.columns))
+    taken = mix_documents(docs, id_col=id_col, text_col=text_col, carry=["__row"], **options).where("taken > 0").select(
+        id_col, "__row", F.col("size").alias("__size"), F.col("taken").alias("__taken"))
     size, total = F.col("__size"), F.col("__taken")
     copies = F.sequence(F.lit(0).cast("long"), F.floor((total - 1) / size))
-    rows = docs.join(taken, docs[id_col] == F.col("__id")).withColumn(
+    rows = docs.dropDuplicates([id_col, "__row"]).join(taken, [id_col, "__row"]).withColumn(
         "__left", F.explode(F.transform(copies, lambda i: F.least(total - i * size, size))))
     words = F.slice(F.regexp_extract_all(text_col, F.lit(WORD), F.lit(0)), 1, F.col("__left").cast("int"))
     text = F.when(F.col("__left") < size, F.array_join(words, " ")).otherwise(F.col(text_col))
-    return rows.withColumn(text_col, text).select(*docs.columns)
+    return rows.withColumn(text_col, text).select(*columns)

@@ -14,6 +14,7 @@ from math import log10
 import numpy as np
 import pytest
 
+from corpus_pipeline import keep_one_of_each_group
 from marquee.llm.bpe_encoding import encode_documents
 from marquee.llm.language_filters import fit_language_filters, identify_languages
 from marquee.llm.ngram_join import choose_bands, ngram_jaccard_join
@@ -165,6 +166,27 @@ def test_mix_meets_targets_and_reruns_agree(docs, texts):
     assert sum(len(WORD.findall(r.text)) for r in mixed.collect()) == sum(r.taken for r in first.values())
 
 
+def test_mix_takes_repeated_rows_each_on_its_own(spark):
+    """Made-up documents, some delivered many times, and one id with three different texts."""
+    rows = [(i, invented(i, 40), "xx", f"s{i % 3}", "w") for i in range(12)]
+    rows += [rows[3]] * 20 + [rows[4]] * 4 + [(5, invented(77, 25), "xx", "s2", "w"), (5, "", "xx", "s2", "w")]
+    data = spark.createDataFrame(rows, SCHEMA).repartition(3)
+    taken, mixed = Counter(), Counter()
+    for r in mix_documents(data, block_words=16).collect():
+        assert r.taken <= 2 * r.size
+        taken[r.doc_id] += r.taken
+    for r in mixed_corpus(data, block_words=16).collect():
+        mixed[r.doc_id] += len(WORD.findall(r.text))
+    assert mixed == taken
+
+
+def test_near_duplicate_stage_keeps_repeated_rows_once(spark):
+    """Made-up documents: a row delivered five times, with a copy under another id."""
+    rows = [(1, invented(1, 40), "xx", "s", "w")] * 5 + [(2, invented(1, 40), "xx", "s", "w"), (3, invented(3, 40), "xx", "s", "w")]
+    kept = keep_one_of_each_group(spark, spark.createDataFrame(rows, SCHEMA), "")
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 3]
+
+
 def test_languages_and_toxicity_on_held_out_texts(spark):
     """Two invented languages; texts with the made-up insult ``zugblat`` count as toxic."""
     rows = []
