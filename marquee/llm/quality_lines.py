@@ -9,8 +9,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,22 +16,31 @@ from pyspark.sql import functions as F
 SPACE = r"\x20\x09-\x0D"
 WORD = f"[^{SPACE}]"
 
-# Phrases of notices and page furniture; a short line that holds one is boilerplate.
+# Regular expressions for phrases of notices; a short line that holds one as whole words is boilerplate.
 BOILERPLATE = (
-    "all rights reserved",
-    "cookie",
-    "copyright",
-    "enable javascript",
-    "licensed under",
-    "log in",
-    "lorem ipsum",
-    "privacy policy",
-    "sign up",
-    "subscribe",
-    "terms of service",
-    "terms of use",
+    r"all rights reserved",
+    r"(?:accept|accepting|allow|enable|uses?|using|use of) (?:all )?cookies",
+    r"cookie (?:notice|policy|preferences|settings)",
+    r"copyright (?:©|\(c\)|\d{4})",
+    r"enable javascript",
+    r"licensed under (?:a |the )?(?:apache|cc|creative commons|gnu|mit)",
+    r"(?:please|must|need to|have to) log in",
+    r"log in (?:here|now|or (?:register|sign up)|to (?:comment|continue|post|reply|view|your account))",
+    r"lorem ipsum",
+    r"privacy policy",
+    r"sign up (?:here|now|today|for (?:free|our|the newsletter)|to (?:our|receive))",
+    r"subscribe (?:here|now|today|to (?:our|the newsletter|this))",
+    r"terms of service",
+    r"terms of use",
 )
 
+# Words of buttons and footers that prose has too; they count only in lines as short as headings.
+LABELS = ("cookies?", "copyright", "log in", "sign up", "subscribe")
+
+# Punctuation of any script, but for symbols and bullets. Some languages close a quotation with the mark
+# that others open it with, and Thai and Lao sentences end without a mark.
+END_MARKS = r"\p{Po}\p{Pe}\p{Pf}“‘«‹\p{IsThai}\p{IsLao}&&[^#%&*@/\\}•‣·†‡§¶]"
+
 
 @dataclass(frozen=True)
 class LineRules:
@@ -42,15 +49,17 @@ class LineRules:
     ``end_marks`` are the characters a prose line may end with. Lines of fewer than
     ``short_line_words`` words may end without one, as headings do. A line is navigation when more
     than ``max_marked_share`` of its words carry a separator or symbol, and boilerplate when it
-    holds one of ``boilerplate`` in at most ``boilerplate_chars`` characters. A document is rejected
-    when the removed lines held more than ``max_lost_share`` of its characters.
+    holds one of ``boilerplate`` in at most ``boilerplate_chars`` characters, or one of ``labels`` in
+    fewer than ``short_line_words`` words. Both are regular expressions in lower case that match
+    whole words. A document is rejected when the removed lines held more than ``max_lost_share`` of its characters.
     """
 
-    end_marks: str = r".!?:;,…\"'”’»)\]。！？"
+    end_marks: str = END_MARKS
     short_line_words: int = 4
     max_marked_share: float = 0.3
     boilerplate: Sequence[str] = BOILERPLATE
     boilerplate_chars: int = 300
+    labels: Sequence[str] = LABELS
     max_lost_share: float = 0.4
 
 
@@ -58,14 +67,20 @@ def _words(text: Column) -> Column:
     return F.array_remove(F.split(text, f"[{SPACE}]+"), "")
 
 
+def _holds(text: Column, phrases: Sequence[str]) -> Column:
+    """Whether the text has one of the phrases, not as a part of longer words."""
+    letter = r"[\p{L}\p{M}\p{N}_]"
+    return text.rlike(f"(?<!{letter})(?:{'|'.join(phrases)})(?!{letter})") if phrases else F.lit(False)
+
+
 def _line_passes(line: Column, rules: LineRules) -> Column:
     """Whether a line meets all rules; cheap tests come first and spare most lines the others."""
     n_words = F.regexp_count(line, F.lit(f"{WORD}+"))
     marks = F.regexp_count(line, F.lit(r"[#*$%&|<>•»]+|!!+|\?\?+"))
     ends_well = line.rlike(f"[{rules.end_marks}][{SPACE}]*$") | (n_words < rules.short_line_words)
     lower = F.lower(line)
-    notice = (F.length(line) <= rules.boilerplate_chars) & reduce(
-        or_, [lower.contains(phrase) for phrase in rules.boilerplate])
+    notice = ((F.length(line) <= rules.boilerplate_chars) & _holds(lower, rules.boilerplate)) | (
+        (n_words < rules.short_line_words) & _holds(lower, rules.labels))
     return ends_well & ((marks == 0) | (marks <= rules.max_marked_share * n_words)) & ~notice
 
 

@@ -141,6 +141,23 @@ def test_cleaning_removes_lines_and_then_documents(spark):
     assert [(r.doc_id, r.text, r.n_words) for r in kept.collect()] == [(1, prose, "w")]
 
 
+def test_line_rules_keep_prose_and_remove_notices(spark):
+    """Made-up lines: sentences of several scripts, and prose with the words of notices inside."""
+    rest = "which the people of the village had kept for years and never shown to anyone before that day"
+    prose = [
+        f"They found the blog in question and the catalog in a drawer, {rest}.", f"Put each cookie on the tray and wait, {rest}.",
+        f"She put a log in the fire and read of copyright law, {rest}.",
+        "यह एक छोटा सा गाँव है और यहाँ के लोग बहुत अच्छे हैं। " * 2 + "हम कल सुबह नदी के पास गए थे।",
+        "یہ ایک چھوٹا سا گاؤں ہے اور یہاں کے لوگ بہت اچھے ہیں اور ہم کل صبح دریا کے پاس گئے تھے۔",
+        "هل تعرف أين ذهب الرجل الذي كان يجلس هنا أمس مع أخيه الصغير ومع صديقه القديم من المدينة البعيدة في الشمال؟",
+        "„Wir gehen morgen früh alle zusammen an den Fluss und kommen erst am Abend wieder nach Hause, wenn es dunkel wird und kalt.“"]
+    notices = ["We use cookies to improve this site.", "Please log in to continue.", "Copyright 2020 Example Media.", "Log in", "Subscribe",
+               "Read our Privacy Policy.", "SIGN UP NOW for free!", "this line just stops without end"]
+    rows = [(i, text, "xx", "s", "w") for i, text in enumerate(prose)] + [(99, "\n".join([prose[0], prose[1], prose[2], *notices]), "xx", "s", "w")]
+    got = by_id(clean_documents(spark.createDataFrame(rows, SCHEMA), max_repeat_percent=100))
+    assert {i: r.text for i, r in got.items()} == dict(enumerate(prose)) | {99: "\n".join(prose[:3])}
+
+
 def test_mix_meets_targets_and_reruns_agree(docs, texts):
     first = by_id(mix_documents(docs, block_words=16))
     assert first == by_id(mix_documents(docs.repartition(7), block_words=16))
