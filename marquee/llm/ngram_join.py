@@ -85,10 +85,10 @@ def _signatures(docs: DataFrame, width: int, bands: int, rows: int) -> DataFrame
     return docs.mapInArrow(sign, "id long, n long, sum1 long, sum2 long, bands array<long>")
 
 
-def _links(grams: np.ndarray, owner: np.ndarray, size: np.ndarray, similarity: float, block: np.ndarray) -> np.ndarray:
+def _links(grams: np.ndarray, owner: np.ndarray, size: np.ndarray, similarity: float, block: np.ndarray, across: bool) -> np.ndarray:
     """Which texts are similar: a square of truth values. ``grams`` are distinct for each owner.
 
-    Texts in one block are compared with each other if all are, else only with those of the other.
+    ``across`` compares texts only with those of another ``block``, of which there may be none.
     """
     shared, column, count = np.unique(grams, return_inverse=True, return_counts=True)
     often = count > 1
@@ -103,7 +103,7 @@ def _links(grams: np.ndarray, owner: np.ndarray, size: np.ndarray, similarity: f
         common += holds @ holds.T
     similar = common * (1 + similarity) >= similarity * (size[:, None] + size[None, :]) - 1e-6
     np.fill_diagonal(similar, False)
-    if block.min() != block.max():
+    if across:
         similar &= block[:, None] != block[None, :]
     return similar
 
@@ -156,7 +156,7 @@ def ngram_jaccard_join(docs: DataFrame, id_col: str = "doc_id", text_col: str =
                 continue
             sets = [np.unique(grams[offsets[d]:offsets[d + 1]]) for d in range(a, b)]
             size = np.array([len(s) for s in sets])
-            similar = _links(np.concatenate(sets), np.repeat(np.arange(b - a), size), size, similarity, block[a:b])
+            similar = _links(np.concatenate(sets), np.repeat(np.arange(b - a), size), size, similarity, block[a:b], i[a] != j[a])
             label, before = np.arange(b - a), None
             while before is None or (label != before).any():
                 before = label

@@ -89,6 +89,13 @@ def test_near_duplicates_match_brute_force(docs, texts):
         assert got[10].class_id == got[11].class_id == 0 and got[16].class_id == 15 and got[5].class_id == 5
 
 
+def test_links_count_once_when_a_block_is_empty(spark):
+    """Made-up groups of three near copies, each divided into two blocks that some groups leave empty."""
+    rows = [(3 * i + k, f"{invented(i, 60)} end{k}", "xx", "s", "w") for i in range(16) for k in range(3)]
+    got = by_id(ngram_jaccard_join(spark.createDataFrame(rows, SCHEMA), block_grams=100))
+    assert {i: (r.class_id, r.n_links) for i, r in got.items()} == {i: (i - i % 3, 2) for i in range(48)}
+
+
 def test_bands_reach_the_recall():
     bands, rows = choose_bands(0.8, 0.999)
     assert 1 - (1 - 0.8 ** rows) ** bands >= 0.999 and bands * rows <= 160
