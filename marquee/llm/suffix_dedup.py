@@ -163,6 +163,11 @@ def _earlier(replies: pa.Table, wanted: np.ndarray) -> np.ndarray:
     return lookup(_keys(replies, "earlier"), wanted)[1]
 
 
+def _in_order(part: pa.Table) -> pa.Table:
+    """A shard's rows by id and text: what is settled is marked by place, and every pass may get them in another order."""
+    return part.sort_by([("id", "ascending"), ("text", "ascending")])
+
+
 _ARROW = pa.schema([("bucket", pa.int32()), ("shard", pa.int32()), ("kind", pa.string()), ("keys", pa.binary()), ("numbers", pa.binary())])
 
 
@@ -181,6 +186,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     texts, shards = deal_texts(docs, id_col, text_col, shard_bytes, **extra)
 
     def send_long(part: pa.Table) -> pa.Table:
+        part = _in_order(part)
         shard, ids = part["shard"][0].as_py(), np.array(part["id"])
         data, offsets = text_buffer(part["text"])
         at, keys = _long_strings(data, offsets, LONG * length)
@@ -188,6 +194,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         return pa.Table.from_pylist(_messages(shard, "string", keys, least, shards), schema=_ARROW)
 
     def sample(part: pa.Table, replies: pa.Table) -> pa.Table:
+        part = _in_order(part)
         shard, ids = part["shard"][0].as_py(), np.array(part["id"])
         data, offsets = text_buffer(part["text"])
         # Every window inside a long string that an earlier document has is settled.
@@ -220,6 +227,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         return pa.concat_tables([settled.cast(_ARROW), pa.Table.from_pylist(replies, schema=_ARROW)])
 
     def sort_shard(part: pa.Table, replies: pa.Table) -> pa.Table:
+        part = _in_order(part)
         shard, ids = part["shard"][0].as_py(), np.array(part["id"])
         data, offsets = text_buffer(part["text"])
         gone = _marks(replies.filter(pc.equal(replies["kind"], "settled"))["keys"][0].as_py(), len(data))
@@ -266,6 +274,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         return pa.Table.from_pylist(out, schema=_ARROW)
 
     def cut(part: pa.Table, replies: pa.Table) -> pa.Table:
+        part = _in_order(part)
         data, offsets = text_buffer(part["text"])
         gone = np.zeros(len(data), dtype=bool)
         settled = replies.filter(pc.equal(replies["kind"], "settled"))

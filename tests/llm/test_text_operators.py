@@ -75,6 +75,21 @@ def test_repeats_match_brute_force(docs, texts):
         assert bytes(got[i].kept) == bytes(np.frombuffer(data, np.uint8)[~gone])
 
 
+def test_repeats_do_not_depend_on_row_order(spark, docs):
+    """Every pass reads the texts anew, each time in another order, as after the loss of an executor."""
+    def shuffle(batches):
+        for batch in batches:
+            yield batch.sample(frac=1, random_state=int.from_bytes(os.urandom(4)))
+
+    expected = by_id(remove_repeats(docs, shard_bytes=20_000))
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        for _ in range(3):
+            assert by_id(remove_repeats(docs.coalesce(1).mapInPandas(shuffle, docs.schema), shard_bytes=20_000)) == expected
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+
+
 def test_near_duplicates_match_brute_force(docs, texts):
     sets = {}
     for i, text in texts.items():
