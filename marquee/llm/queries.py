@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 
 from marquee.llm.bpe_encoding import encode_documents
 from marquee.llm.language_filters import fit_language_filters, identify_languages
+from marquee.llm.metric_tree import largest_products
 from marquee.llm.nearest_vectors import nearest_vectors
 from marquee.llm.ngram_join import ngram_jaccard_join
 from marquee.llm.ngram_scores import score_texts
+from marquee.llm.periodic_runs import collapse_runs
 from marquee.llm.quality_lines import measure_documents
+from marquee.llm.source_divergence import source_divergence
 from marquee.llm.source_mixing import mix_documents
 from marquee.llm.suffix_dedup import remove_repeats
 from marquee.llm.toxicity import fit_toxicity, score_toxicity
@@ -100,3 +103,30 @@ def model_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     docs = _table(spark, source_dir, "documents").select("doc_id", "text")
     return score_texts(docs, _fold(5) != 1).select(
         "doc_id", (_fold(5) == 1).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def periodic_runs(docs: DataFrame) -> DataFrame:
+    """How many runs of repeating words each document has, the most repeated one, and digests of the rest.
+
+    The most repeated run has the greatest length for its period; of equal ones, the first.
+    """
+    runs = collapse_runs(docs)
+    ranked = F.transform("runs", lambda r: F.struct(
+        (r.length / r.period).alias("times"), (-r.start).alias("start"), (-r.period).alias("period"), r.length.alias("length")))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r.start, r.length, r.period), F.lit("\n")))
+    most = runs.select("*", F.array_max(ranked).alias("most"), F.array_join(lines, "").alias("lines"))
+    start, length, period = -F.col("most.start"), F.col("most.length"), -F.col("most.period")
+    return most.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), start.alias("start"), length.alias("length"), period.alias("period"),
+        F.floor(1000 * length / period).alias("exponent_milli"),
+        F.sha2("lines", 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def source_differences(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How far the sources of each language lie apart in their words, and which words mark each."""
+    return source_divergence(_table(spark, source_dir, "documents"))
+
+
+def vector_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five other vectors with the largest inner product with every fiftieth one."""
+    return largest_products(_table(spark, source_dir, "embeddings"), F.col("vec_id") % 50 == 0)

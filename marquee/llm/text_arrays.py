@@ -111,6 +111,33 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray,
     return mix(np.add.reduceat(values, at - at[0])), np.searchsorted(at, offsets)
 
 
+def word_spans(data: np.ndarray, offsets: np.ndarray,
+               separators: np.ndarray = SPACE_BYTES) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts and ends of all words in order, and ``len(texts) + 1`` offsets into them.
+
+    Words are runs of bytes that ``separators`` doesn't mark; a text boundary also ends a word.
+    """
+    inside = ~separators[data]
+    edge = np.zeros(len(data) + 1, dtype=bool)
+    edge[offsets] = True
+    starts = inside & edge[:-1]
+    starts[1:] |= inside[1:] & ~inside[:-1]
+    ends = inside & edge[1:]
+    ends[:-1] |= inside[:-1] & ~inside[1:]
+    at = np.flatnonzero(starts)
+    return at, np.flatnonzero(ends) + 1, np.searchsorted(at, offsets)
+
+
+def cut_strings(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """The stretches of ``data`` from ``starts`` to ``ends``, in order and apart, as binary strings."""
+    steps = np.zeros(len(data) + 1, dtype=np.int8)
+    steps[starts] += 1
+    steps[ends] -= 1
+    taken = data[np.cumsum(steps[:-1], dtype=np.int8).astype(bool)]
+    offsets = np.append(0, np.cumsum(ends - starts))
+    return pa.Array.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(taken)])
+
+
 def rolling_hashes(data: np.ndarray, width: int, spread: bool = True) -> np.ndarray:
     """Hashes of all windows of ``width`` values, one for each start; empty if there is none.
 
