@@ -14,20 +14,20 @@ from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from marquee.llm.text_arrays import pieces
+from marquee.llm.text_arrays import cut_strings, pieces, text_buffer, word_spans
 
 _END = ""  # stands for the suffix that marks the end of a word, as one character
 _FOREVER = np.int64(1 << 61)
 
 
-
-
 def _byte_letters() -> dict[int, str]:
     """Byte-level vocabularies write each byte as one visible letter: itself, or one from 256 on."""
     visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -62,19 +62,25 @@ class BpeEncoder:
         self._special_split = re.compile("(" + "|".join(map(re.escape, self._special)) + ")") if self._special else None
         self.tokens = {i: t for t, i in model["vocab"].items()} | {i: t for t, i in self._special.items()}
         self._ids = {self._marked(t): i for t, i in model["vocab"].items()}
-        self._reach: dict[str, int] = {}  # longest token that begins with these three characters
-        for token in self._ids:
-            self._reach[token[:3]] = max(len(token), self._reach.get(token[:3], 0))
+        self._matches = ahocorasick.Automaton()
+        for token, number in self._ids.items():
+            self._matches.add_word(token, number)
+        self._matches.make_automaton()
         merges = [m.split(" ") if isinstance(m, str) else m for m in model["merges"]]
         left, right, result = np.array([[model["vocab"][x] for x in (a, b, a + b)] for a, b in merges]).T
         self._result, self._size = result, max(self.tokens) + 1
         # For each token: the rank of the merge that made it, and its halves; -1 for characters.
         self._made, self._left, self._right = np.full((3, self._size), -1, dtype=np.int64)
         self._made[result], self._left[result], self._right[result] = np.arange(len(merges)), left, right
+        self._length = np.zeros(self._size, dtype=np.int64)
+        self._length[list(self._ids.values())] = [len(t) for t in self._ids]
         keys = left * self._size + right
         self._ranks = np.argsort(keys)
         self._keys = keys[self._ranks]
+        # Ids and decoded text of chunks between white space, and of the words that these consist of.
         self._cache: dict[str, tuple[bytes, str]] = {}
+        self._specials = {t: (array("I", [i]).tobytes(), t) for t, i in self._special.items()}
+        self._word_cache = dict(self._specials)
         self._cache_entries = cache_entries
 
     def _marked(self, token: str) -> str:
@@ -107,20 +113,33 @@ class BpeEncoder:
             x, y = np.where(undo_left, self._right[x], x), np.where(undo_left, y, self._left[y])
         return good
 
-    def _propose(self, word: str) -> list[int]:
-        """Tokens by greedy longest match; ``word`` ends with the word-end mark."""
-        ids, reach, out, at, n = self._ids, self._reach, [], 0, len(word)
-        while at < n:
-            for end in range(min(n, at + reach.get(word[at:at + 3], 2)), at, -1):
-                token = ids.get(word[at:end])
-                # The mark alone is no token, so the last character must keep it.
-                if token is not None and end != n - 1:
-                    out.append(token)
-                    at = end
-                    break
-            else:
-                raise ValueError(f"the vocabulary has no token for {word[at:at + 1]!r}")
-        return out
+    def _propose(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Tokens of all ``words`` by greedy longest match, and the number of the word that each is in.
+
+        Words end with the word-end mark, which only tokens at the end of a word hold. So one pass over
+        all words in a row finds the tokens of each. The mark alone is no token: where a match stops
+        just before it, the word's single characters are proposed instead.
+        """
+        found = [token for _, token in self._matches.iter_long("".join(words))]
+        tokens = np.array(found, dtype=np.int64)
+        covered = np.append(0, np.cumsum(self._length[tokens]))
+        ends = np.cumsum(np.fromiter(map(len, words), dtype=np.int64, count=len(words)))
+        if covered[-1] == ends[-1]:
+            return tokens, np.searchsorted(ends, covered[:-1], side="right")
+        # Matches that miss a mark: go by the tokens that hold one, or the gap it left.
+        at = np.array([end for end, _ in self._matches.iter_long("".join(words))], dtype=np.int64) + 1
+        owner = np.searchsorted(ends, at - 1, side="right")
+        short = np.bincount(owner, self._length[tokens], len(words)).astype(np.int64) != np.diff(ends, prepend=0)
+        again = np.flatnonzero(short).tolist()
+        spelled = [self._spell(words[i]) for i in again]
+        tokens = np.concatenate([tokens[~short[owner]], np.array([t for s in spelled for t in s], dtype=np.int64)])
+        owner = np.concatenate([owner[~short[owner]], np.repeat(again, [len(s) for s in spelled]).astype(np.int64)])
+        order = np.argsort(owner, kind="stable")
+        return tokens[order], owner[order]
+
+    def _spell(self, word: str) -> list[int]:
+        """The single characters of a word; the last one keeps the mark."""
+        return [*[self._ids[c] for c in word[:-2]], self._ids[word[-2:]]]
 
     def _merge(self, words: list[str]) -> list[list[int]]:
         """Tokens by merging from single characters, for all ``words`` side by side.
@@ -129,8 +148,7 @@ class BpeEncoder:
         from the left. A merge's result only takes part in merges of higher rank, so this is the
         order in which one merge at a time would go.
         """
-        ids = self._ids
-        symbols = [[ids[c] for c in w[:-2]] + [ids[w[-2:]]] for w in words]
+        symbols = [self._spell(w) for w in words]
         owner = np.repeat(np.arange(len(words)), [len(s) for s in symbols])
         tokens = np.fromiter((t for s in symbols for t in s), dtype=np.int64, count=len(owner))
         done: list[tuple[np.ndarray, np.ndarray]] = []
@@ -164,15 +182,14 @@ class BpeEncoder:
     def encode_words(self, words: list[str]) -> list[list[int]]:
         """Token ids of each word, which are runs of characters as the word splitting gives them."""
         marked = [w + _END for w in words]
-        proposed = [self._propose(w) for w in marked]
-        sizes = np.fromiter(map(len, proposed), dtype=np.int64, count=len(proposed))
-        flat = np.fromiter((t for p in proposed for t in p), dtype=np.int64, count=int(sizes.sum()))
-        owner = np.repeat(np.arange(len(words)), sizes)
+        flat, owner = self._propose(marked)
         inner = np.flatnonzero(owner[1:] == owner[:-1])
         failed = inner[~self.compatible(flat[inner], flat[inner + 1])]
+        cuts, tokens = np.searchsorted(owner, np.arange(len(words) + 1)).tolist(), flat.tolist()
+        proposed = [tokens[a:b] for a, b in zip(cuts, cuts[1:])]
         again = np.unique(owner[failed]).tolist()
-        for i, tokens in zip(again, self._merge([marked[i] for i in again]) if again else []):
-            proposed[i] = tokens
+        for i, merged in zip(again, self._merge([marked[i] for i in again]) if again else []):
+            proposed[i] = merged
         return proposed
 
     def _split(self, text: str) -> list[str]:
@@ -188,48 +205,55 @@ class BpeEncoder:
             return words
         return [w.encode().decode("latin-1").translate(_BYTE_LETTERS) for w in words]
 
+    def _parts(self, chunk: str) -> list[str]:
+        """Special tokens and what stands between them, none with white space."""
+        found = [chunk] if chunk.isascii() else self._split(chunk)
+        if self._special and "<" in chunk:
+            found = [p for f in found for p in self._special_split.split(f) if p]
+        return found
+
     def _learn(self, chunks: list[str]) -> None:
         """Add the ids and decoded text of chunks that no earlier text had."""
-        parts = [[c] for c in chunks]
-        if self._special:
-            parts = [self._special_split.split(c) if "<" in c else [c] for c in chunks]
+        parts = [self._parts(c) for c in chunks]
         # One call normalises all; white space divides what cannot influence each other.
-        plain = [p for ps in parts for p in ps if p and p not in self._special]
-        clean = iter(self._library.normalizer.normalize_str(" ".join(plain)).split(" "))
-        plans: list[list] = []  # for each chunk: ids of special tokens, and positions in words
-        words: list[str] = []
-        for ps in parts:
-            plan: list = []
-            for part in ps:
-                if part in self._special:
-                    plan.append([self._special[part]])
-                elif part:
-                    found = self._words(next(clean))
-                    plan.extend(range(len(words), len(words) + len(found)))
-                    words.extend(found)
-            plans.append(plan)
-        encoded = self.encode_words(words) if words else []
+        clean = iter(self._library.normalizer.normalize_str(" ".join([p for ps in parts for p in ps if p not in self._special])).split(" "))
+        known = self._word_cache
+        words = [[w for p in ps for w in ([p] if p in self._special else self._words(next(clean)))] for ps in parts]
+        new = list({w: None for ws in words for w in ws if w not in known})
         tokens = self.tokens
-        for chunk, plan in zip(chunks, plans):
-            ids = [i for p in plan for i in (encoded[p] if type(p) is int else p)]
-            self._cache[chunk] = (array("I", ids).tobytes(), " ".join([tokens[i] for i in ids]))
+        for word, ids in zip(new, self.encode_words(new) if new else []):
+            known[word] = array("I", ids).tobytes(), " ".join([tokens[i] for i in ids])
+        for chunk, ws in zip(chunks, words):
+            self._cache[chunk] = known[ws[0]] if len(ws) == 1 else (b"".join([known[w][0] for w in ws]), " ".join([known[w][1] for w in ws]))
 
     def decode(self, ids: list[int]) -> str:
         """The tokens' texts joined by spaces, as the vocabulary file, which names no decoder, asks."""
         return " ".join([self.tokens[i] for i in ids])
 
-    def encode(self, texts: list[str | None]) -> Iterator[tuple[bytes, str]]:
-        """Ids as little-endian unsigned 32-bit integers, and the decoded text, for each text."""
-        split = [self._split(t) if t else [] for t in texts]
+    def encode(self, texts: pa.Array) -> tuple[pa.Array, pa.Array, pa.Array]:
+        """Number of tokens, ids as little-endian unsigned 32-bit integers, and decoded text of every text.
+
+        Words are looked up once for all their places; arrays then put the texts together.
+        """
+        data, offsets = text_buffer(texts)
+        starts, ends, first = word_spans(data, offsets)
+        coded = cut_strings(data, starts, ends).dictionary_encode()
+        words, place = coded.dictionary.cast(pa.large_string()).to_pylist(), coded.indices.to_numpy(zero_copy_only=False)
         if len(self._cache) > self._cache_entries:
             self._cache.clear()
+            self._word_cache = dict(self._specials)
         cache = self._cache
-        new = list({c: None for chunks in split for c in chunks if c not in cache})
+        new = [w for w in words if w not in cache]
         if new:
             self._learn(new)
-        for chunks in split:
-            found = [cache[c] for c in chunks]
-            yield b"".join([f[0] for f in found]), " ".join([f[1] for f in found if f[0]])
+        found = [cache[w] for w in words]
+        ids, decoded = pa.array([f[0] for f in found], pa.large_binary()), pa.array([f[1] for f in found], pa.large_string())
+        sizes = pc.binary_length(ids).to_numpy(zero_copy_only=False) // 4
+        # Words without tokens leave no gap in the decoded text.
+        counted = sizes[place] > 0
+        place, borders = pa.array(place[counted]), np.append(0, np.cumsum(counted))[first]
+        joined = [pc.binary_join(pa.LargeListArray.from_arrays(borders, v.take(place)), pa.scalar(by, v.type)) for v, by in ((ids, b""), (decoded, " "))]
+        return pa.array(pc.binary_length(joined[0]).to_numpy(zero_copy_only=False) // 4), *joined
 
 
 @lru_cache(maxsize=2)
@@ -249,19 +273,14 @@ def encode_documents(docs: DataFrame, vocabulary_path: str, id_col: str = "doc_i
     with open(vocabulary_path, encoding="utf-8") as f:
         vocabulary = docs.sparkSession.sparkContext.broadcast(f.read())
     source = docs.select(docs[id_col].alias("id"), docs[text_col].cast("string").alias("text"))
-    id_type = pa.int64() if source.schema["id"].dataType == T.LongType() else None
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(vocabulary.value)
         for batch in batches:
             for part in pieces(batch, "text"):
-                found = list(encoder.encode(part.column(1).to_pylist()))
-                ids = part.column(0)
+                n_tokens, token_ids, decoded = encoder.encode(part.column(1))
                 yield pa.RecordBatch.from_arrays(
-                    [ids if id_type is None else ids.cast(id_type),
-                     pa.array([len(f[0]) // 4 for f in found], pa.int64()),
-                     pa.array([f[0] for f in found], pa.binary()),
-                     pa.array([f[1] for f in found], pa.string())],
+                    [part.column(0), n_tokens, token_ids.cast(pa.binary()), decoded.cast(pa.string())],
                     names=[id_col, "n_tokens", "token_ids", "decoded"])
 
     schema = T.StructType([T.StructField(id_col, source.schema["id"].dataType),
