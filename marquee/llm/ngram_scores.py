@@ -96,7 +96,8 @@ def score_texts(docs: DataFrame, learns: Column, id_col: str = "doc_id", text_co
         return pa.Table.from_pylist(messages(shard, "word", tokens.words, words[None]) + messages(shard, "pair", tokens.pairs, pairs[None]), schema=_ARROW)
 
     def answer(part: pa.Table, kind: str, width: int, summary) -> list[dict]:
-        rows = [r for r in part.to_pylist() if r["kind"] == kind]
+        # By shard number, so that the same shard owns a key however the rows arrive.
+        rows = sorted((r for r in part.to_pylist() if r["kind"] == kind), key=lambda r: r["shard"])
         if not rows:
             return []
         asked = [unpack(r["keys"]) for r in rows]
