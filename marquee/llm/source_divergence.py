@@ -2,13 +2,15 @@
 
 Texts are dealt to shards. A shard counts the white-space chunks of its documents and sends each
 distinct chunk once to the task that owns it. There every chunk that any shard has is split into terms
-once, and the terms go back to the shards that asked. Each shard joins them to its counts and
-passes on how many documents and occurrences every term has per group. So the work of finding terms
-grows with the vocabulary, and a word that all documents share costs one message per shard.
+once, and the terms go back to the shards that asked, which join them to their counts. So the work of
+finding terms grows with the vocabulary, and a word that all documents share costs one message per
+shard. Most words are rare: shards first learn by hash which terms can be common enough to be kept,
+and only pass on the counts of these.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,8 +19,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marquee.llm.shard_exchange import deal_texts
-from marquee.llm.text_arrays import ASCII_LOWER, cut_strings, text_buffer, word_hashes, word_spans
+from marquee.llm.shard_exchange import deal_texts, pack, pack_numbers, ranges, unpack, unpack_numbers
+from marquee.llm.text_arrays import ASCII_LOWER, cut_strings, lookup, mix, text_buffer, word_hashes, word_spans
 from marquee.sources.storage import use_checkpoints
 
 # What ends a term: every ASCII character but letters.
@@ -26,8 +28,8 @@ _BETWEEN_TERMS = np.zeros(256, dtype=bool)
 _BETWEEN_TERMS[[*range(0x00, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)]] = True
 
 SCALE = 10 ** 9  # shares are whole numbers of billionths
-_MESSAGE = "bucket int, shard int, strings binary, ends binary"
-_ARROW = pa.schema([("bucket", pa.int32()), ("shard", pa.int32()), ("strings", pa.binary()), ("ends", pa.binary())])
+_MESSAGE = "bucket int, shard int, kind string, data binary, numbers binary"
+_ARROW = pa.schema([("bucket", pa.int32()), ("shard", pa.int32()), ("kind", pa.string()), ("data", pa.binary()), ("numbers", pa.binary())])
 
 
 def _chunks(texts: pa.ChunkedArray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -39,99 +41,138 @@ def _chunks(texts: pa.ChunkedArray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return coded.dictionary, numbers, np.repeat(np.arange(len(texts)), np.diff(first))
 
 
-def _pack(strings: pa.Array) -> tuple[bytes, bytes]:
-    """Strings as their joined bytes and the ends of each."""
-    data, offsets = text_buffer(strings)
-    return data.tobytes(), offsets[1:].astype(np.int32).tobytes()
+def _by_owner(chunks: pa.Array, shards: int) -> tuple[np.ndarray, list[tuple[int, slice]]]:
+    """An order of distinct chunks that depends on them alone, and each owner's stretch of it."""
+    hashes = word_hashes(*text_buffer(chunks))[0]
+    order = pc.sort_indices(pa.table({"hash": hashes, "chunk": chunks}), [("hash", "ascending"), ("chunk", "ascending")]).to_numpy().astype(np.int64)
+    return order, list(ranges(hashes[order], shards))
 
 
-def _unpack(rows: pa.Table) -> list[pa.Array]:
-    found = []
-    for data, ends in zip(rows["strings"], rows["ends"]):
-        offsets = np.append(np.int32(0), np.frombuffer(ends.as_buffer(), dtype=np.int32)).astype(np.int64)
-        found.append(pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), data.as_buffer()]))
-    return found
+def _joined(strings: pa.Array) -> bytes:
+    """Strings that hold no line feed, as lines."""
+    return pc.binary_join(pa.LargeListArray.from_arrays([0, len(strings)], strings), pa.scalar(b"\n", strings.type))[0].as_py()
 
 
-def _terms(chunks: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The terms of all chunks in order, and ``len(chunks) + 1`` offsets into them."""
+def _lines(data: pa.Scalar, n: int) -> pa.Array:
+    """The ``n`` lines that :func:`_joined` wrote; any may be empty."""
+    raw = np.frombuffer(data.as_buffer(), dtype=np.uint8)
+    ends = np.append(np.flatnonzero(raw == 10), len(raw))[:n]
+    return cut_strings(raw, np.append(0, ends[:-1] + 1)[:n], ends)
+
+
+def _terms(chunks: pa.Array) -> pa.Array:
+    """The terms of each chunk, joined by spaces."""
     data, offsets = text_buffer(chunks)
     data = ASCII_LOWER[data]
     starts, ends, first = word_spans(data, offsets, _BETWEEN_TERMS)
-    return cut_strings(data, starts, ends), first
+    terms = cut_strings(data, starts, ends)
+    return pc.binary_join(pa.LargeListArray.from_arrays(first, terms), pa.scalar(b" ", terms.type))
+
+
+class _Occurrences:
+    """All terms of a shard: the distinct ones, and for each occurrence its ``term`` and ``text``."""
+
+    def __init__(self, part: pa.Table, replies: pa.Table, shards: int):
+        chunks, numbers, text = _chunks(part["text"])
+        order, owners = _by_owner(chunks, shards)
+        places = dict(owners)
+        changed, terms = [np.zeros(0, dtype=np.int64)], [chunks[:0]]
+        for bucket, data, marks in zip(*(replies.filter(pc.equal(replies["kind"], "terms"))[c] for c in ("bucket", "data", "numbers"))):
+            mine = order[places[bucket.as_py()]]
+            differs = np.unpackbits(np.frombuffer(marks.as_buffer(), dtype=np.uint8), count=len(mine)).astype(bool)
+            changed.append(mine[differs])
+            terms.append(_lines(data, int(differs.sum())))
+        # A chunk that nothing was sent for is its own single term.
+        source = np.arange(len(chunks))
+        source[np.concatenate(changed)] = len(chunks) + np.arange(sum(map(len, changed)))
+        data, offsets = text_buffer(pa.concat_arrays([chunks, *terms]).take(pa.array(source)))
+        starts, ends, first = word_spans(data, offsets)
+        coded = cut_strings(data, starts, ends).dictionary_encode()
+        # Each chunk in a text gives all of its terms.
+        sizes = np.diff(first)[numbers]
+        place = np.repeat(first[numbers] - np.append(0, np.cumsum(sizes)[:-1])[:len(sizes)], sizes) + np.arange(sizes.sum())
+        self.terms = coded.dictionary
+        self.term = coded.indices.to_numpy(zero_copy_only=False).astype(np.int64)[place]
+        self.text = np.repeat(text, sizes)
+        # Languages by number, and a key for every term in each language.
+        langs = part["lang"].combine_chunks().dictionary_encode()
+        self.lang = langs.indices.to_numpy(zero_copy_only=False).astype(np.int64)
+        seeds = [int.from_bytes(hashlib.blake2b(name.encode(), digest_size=8).digest(), "little") for name in langs.dictionary.to_pylist()]
+        self._seeds = np.array(seeds, dtype=np.uint64)
+        self._hashes = word_hashes(*text_buffer(self.terms))[0]
+
+    def keys(self, lang: np.ndarray, term: np.ndarray) -> np.ndarray:
+        return mix(self._hashes[term] + self._seeds[lang])
 
 
 def count_terms(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", source_col: str = "source",
-                shard_bytes: int = 8 << 20) -> DataFrame:
-    """``lang``, ``source``, ``term``, ``documents`` and ``occurrences`` of every term in every group.
+                min_documents: int = 1, shard_bytes: int = 8 << 20) -> DataFrame:
+    """``lang``, ``source``, ``term``, ``documents`` and ``occurrences`` of terms in every group.
 
-    A term is a run of letters and characters beyond ASCII, with A-Z in lower case.
+    A term is a run of letters and characters beyond ASCII, with A-Z in lower case. All terms that
+    ``min_documents`` documents of their language have are there; rarer ones may be.
     """
     clean = {"lang": F.coalesce(docs[lang_col], F.lit("")), "source": F.coalesce(docs[source_col], F.lit(""))}
     texts, shards = deal_texts(docs, id_col, text_col, shard_bytes, **clean)
 
     def ask(part: pa.Table) -> pa.Table:
         chunks, _, _ = _chunks(part["text"])
-        data, offsets = text_buffer(chunks)
-        owner = (word_hashes(data, offsets)[0] % np.uint64(shards)).astype(np.int64)
-        order = np.argsort(owner, kind="stable")
-        owner, chunks = owner[order], chunks.take(pa.array(order))
-        cuts = np.flatnonzero(np.append(True, owner[1:] != owner[:-1])[:len(owner)]).tolist()
-        shard, rows = part["shard"][0].as_py(), []
-        for a, b in zip(cuts, [*cuts[1:], len(owner)]):
-            strings, ends = _pack(chunks[a:b])
-            rows.append({"bucket": int(owner[a]), "shard": shard, "strings": strings, "ends": ends})
-        return pa.Table.from_pylist(rows, schema=_ARROW)
+        order, owners = _by_owner(chunks, shards)
+        chunks, shard = chunks.take(pa.array(order)), part["shard"][0].as_py()
+        return pa.Table.from_pylist([{"bucket": b, "shard": shard, "kind": "chunks", "data": _joined(chunks[at]), "numbers": pack_numbers(np.array([at.stop - at.start]))}
+                                     for b, at in owners], schema=_ARROW)
 
     def answer(part: pa.Table) -> pa.Table:
-        """Reply with pairs of a chunk and its terms, where these are not just the chunk itself."""
-        asked = _unpack(part)
+        """Reply with the terms of all chunks that are not just one term as they stand."""
+        asked = [_lines(data, int(unpack_numbers(n)[0])) for data, n in zip(part["data"], part["numbers"])]
         coded = pa.concat_arrays(asked).dictionary_encode()
-        chunks = coded.dictionary
-        terms, first = _terms(chunks)
-        # Terms never hold a space, so it can stand between the terms of one chunk.
-        joined = pc.binary_join(pa.LargeListArray.from_arrays(first, terms), pa.scalar(b" ", pa.large_binary()))
-        differs = pc.not_equal(joined, chunks).to_numpy(zero_copy_only=False)
+        terms = _terms(coded.dictionary)
+        differs = pc.not_equal(terms, coded.dictionary).to_numpy(zero_copy_only=False)
         numbers, rows, at = coded.indices.to_numpy(zero_copy_only=False), [], 0
-        for shard, mine in zip(part["shard"].to_pylist(), asked):
-            number = numbers[at:at + len(mine)]
-            number, at = pa.array(number[differs[number]]), at + len(mine)
-            both = pa.concat_arrays([chunks.take(number), joined.take(number)])
-            strings, ends = _pack(both)
-            rows.append({"bucket": 0, "shard": shard, "strings": strings, "ends": ends})
+        for bucket, shard, mine in zip(part["bucket"].to_pylist(), part["shard"].to_pylist(), asked):
+            number, at = numbers[at:at + len(mine)], at + len(mine)
+            marks = differs[number]
+            rows.append({"bucket": bucket, "shard": shard, "kind": "terms", "data": _joined(terms.take(pa.array(number[marks]))), "numbers": np.packbits(marks).tobytes()})
         return pa.Table.from_pylist(rows, schema=_ARROW)
 
+    def count_documents(part: pa.Table, replies: pa.Table) -> pa.Table:
+        found, shard = _Occurrences(part, replies, shards), part["shard"][0].as_py()
+        n = max(len(found.terms), 1)
+        pairs = np.unique(found.text * n + found.term)
+        groups, times = np.unique(found.lang[pairs // n] * n + pairs % n, return_counts=True)
+        keys = found.keys(groups // n, groups % n)
+        by = np.argsort(keys)
+        keys, times = keys[by], times[by]
+        return pa.Table.from_pylist([{"bucket": b, "shard": shard, "kind": "counts", "data": pack(keys[at]), "numbers": pack_numbers(times[at])}
+                                     for b, at in ranges(keys, shards)], schema=_ARROW)
+
+    def find_common(part: pa.Table) -> pa.Table:
+        asked = [unpack(k) for k in part["data"]]
+        keys, at = np.unique(np.concatenate(asked), return_inverse=True)
+        common = keys[np.bincount(at, np.concatenate([unpack_numbers(n) for n in part["numbers"]])) >= min_documents]
+        return pa.Table.from_pylist([{"bucket": 0, "shard": s, "kind": "common", "data": pack(k[lookup(common, k)[1]]), "numbers": b""}
+                                     for s, k in zip(part["shard"].to_pylist(), asked)], schema=_ARROW)
+
     def count(part: pa.Table, replies: pa.Table) -> pa.Table:
-        chunks, numbers, text = _chunks(part["text"])
-        pairs = _unpack(replies)
-        halves = [(p[:len(p) // 2], p[len(p) // 2:]) for p in pairs]
-        none = pa.array([], pa.large_binary())
-        asked, answers = (pa.concat_arrays([none, *[h[i] for h in halves]]) for i in (0, 1))
-        found = pc.index_in(chunks, value_set=asked)
-        own = pa.array(np.arange(len(chunks)) + len(answers))
-        known = pa.concat_arrays([answers, chunks]).take(pc.coalesce(found.cast(pa.int64()), own))
-        starts, ends, first = word_spans(*text_buffer(known))
-        terms = cut_strings(text_buffer(known)[0], starts, ends).dictionary_encode()
-        # Occurrences of terms: each chunk in a text gives all of its terms.
-        sizes = np.diff(first)[numbers]
-        place = np.repeat(first[numbers] - np.append(0, np.cumsum(sizes)[:-1])[:len(sizes)], sizes) + np.arange(sizes.sum())
-        term = terms.indices.to_numpy(zero_copy_only=False).astype(np.int64)[place]
-        text = np.repeat(text, sizes)
+        found = _Occurrences(part, replies, shards)
+        n = max(len(found.terms), 1)
+        common = [unpack(k) for k in replies.filter(pc.equal(replies["kind"], "common"))["data"]]
+        common = np.sort(np.concatenate([np.zeros(0, dtype=np.uint64), *common]))
+        kept = lookup(common, found.keys(found.lang[found.text], found.term))[1]
+        by_text, times = np.unique(found.text[kept] * n + found.term[kept], return_counts=True)
         groups = pa.table({"lang": part["lang"], "source": part["source"]})
         names = groups.group_by(["lang", "source"]).aggregate([])
         group = pc.index_in(_keys(groups), value_set=_keys(names)).to_numpy(zero_copy_only=False)
-        n = len(terms.dictionary)
-        by_text, times = np.unique(text * n + term, return_counts=True)
-        key, at = np.unique(group[by_text // max(n, 1)].astype(np.int64) * n + by_text % max(n, 1), return_inverse=True)
-        group, term = pa.array(key // max(n, 1)), pa.array(key % max(n, 1))
-        return pa.table({"lang": names["lang"].take(group), "source": names["source"].take(group),
-                         "term": terms.dictionary.take(term).cast(pa.large_string()).cast(pa.string()),
+        key, at = np.unique(group[by_text // n].astype(np.int64) * n + by_text % n, return_inverse=True)
+        return pa.table({"lang": names["lang"].take(pa.array(key // n)), "source": names["source"].take(pa.array(key // n)),
+                         "term": found.terms.take(pa.array(key % n)).cast(pa.large_string()).cast(pa.string()),
                          "documents": pa.array(np.bincount(at, minlength=len(key)).astype(np.int64)),
                          "occurrences": pa.array(np.bincount(at, times, minlength=len(key)).astype(np.int64))})
 
     by_shard = texts.groupBy("shard")
-    replies = by_shard.applyInArrow(ask, _MESSAGE).groupBy("bucket").applyInArrow(answer, _MESSAGE)
-    counts = by_shard.cogroup(replies.groupBy("shard")).applyInArrow(
+    terms = by_shard.applyInArrow(ask, _MESSAGE).groupBy("bucket").applyInArrow(answer, _MESSAGE)
+    common = by_shard.cogroup(terms.groupBy("shard")).applyInArrow(count_documents, _MESSAGE).groupBy("bucket").applyInArrow(find_common, _MESSAGE)
+    counts = by_shard.cogroup(terms.unionByName(common).groupBy("shard")).applyInArrow(
         count, "lang string, source string, term string, documents long, occurrences long")
     return counts.groupBy("lang", "source", "term").agg(F.sum("documents").alias("documents"), F.sum("occurrences").alias("occurrences"))
 
@@ -159,7 +200,7 @@ def source_divergence(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     pairs. Ids should be unique; repeated rows count as separate documents.
     """
     use_checkpoints(docs.sparkSession)
-    counts = count_terms(docs, id_col, text_col, lang_col, source_col, shard_bytes)
+    counts = count_terms(docs, id_col, text_col, lang_col, source_col, min_documents, shard_bytes)
     # One row per kept term of a language, with a count for each source that has it.
     kept = (counts.groupBy("lang", "term").agg(F.sum("documents").alias("documents"), F.sum("occurrences").alias("total"),
                                                F.map_from_entries(F.collect_list(F.struct("source", "occurrences"))).alias("counts"))
