@@ -1,13 +1,22 @@
-"""Apply delivery files to a stored catalog one file at a time, in arrival order."""
+"""Apply delivery files to a stored catalog one file at a time, in arrival order.
+
+The cleaned rows of all applied files stay in one table, partitioned by the file's number in order of
+arrival. The catalog is a view of it: the first row per ``show_id`` by delivery position. So a file that
+arrives late but sorts earlier replaces stored titles without any row being rewritten.
+
+``rows/run=<n>/batch=<k>``  cleaned rows of file ``k``, staged by the run that began with file ``n``
+``applied/batch=<k>``       names file ``k``, its run and a digest of what it held; its rows count from here on
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from marquee.operators.cleaning import keep_first
 from marquee.plans import catalog as cat
 from marquee.sources.feeds import TITLE_POSITION
-from marquee.streaming.catalog_state import CatalogState
+from marquee.sources.storage import path_exists
 
 
 def cleaned_rows(raw: DataFrame, as_of_year: int = cat.DEFAULT_AS_OF_YEAR) -> DataFrame:
@@ -16,6 +25,11 @@ def cleaned_rows(raw: DataFrame, as_of_year: int = cat.DEFAULT_AS_OF_YEAR) -> Da
         *TITLE_POSITION, *cat.CATALOG_COLUMNS)
 
 
+def catalog_of(rows: DataFrame) -> DataFrame:
+    """The catalog that cleaned rows with positions make up: the first one of each ``show_id``."""
+    return keep_first(rows, ["show_id"], TITLE_POSITION).select(*cat.CATALOG_COLUMNS)
+
+
 def delivery_files(raw: DataFrame) -> dict[str, str]:
     """Delivery files in arrival order (delivered_at, then name), each with a digest of its rows.
 
@@ -27,69 +41,65 @@ def delivery_files(raw: DataFrame) -> dict[str, str]:
     return {r.feed_file: r.digest for r in files.collect()}
 
 
-def _check_unchanged(state: CatalogState, files: dict[str, str], done: set[str]) -> None:
-    """Raise an error if a file that was applied has other rows now."""
-    recorded = state.recorded_files()
-    if recorded is None:
-        return
-    # The last run that recorded a file is the one that applied it.
-    latest = recorded.groupBy("feed_file").agg(F.max_by("digest", "first_batch").alias("digest"))
-    changed = sorted(r.feed_file for r in latest.collect()
-                     if r.feed_file in done and files.get(r.feed_file, r.digest) != r.digest)
-    if changed:
-        raise ValueError(f"delivery files changed after they were applied: {changed}; load them into a new state folder")
-
-
-# Batches between snapshots of the catalog state: bounds what each batch lists and scans.
-COMPACT_EVERY = 64
-
-
-def apply_delivery_files(raw: DataFrame, state: CatalogState,
-                         as_of_year: int = cat.DEFAULT_AS_OF_YEAR,
-                         compact_every: int = COMPACT_EVERY) -> CatalogState:
-    """Merge each not yet applied delivery file into ``state`` as its own batch.
-
-    Files already recorded as applied are skipped, so a rerun after a stop resumes with the next
-    file, and a rerun after the last file changes nothing. An applied file that has other rows now is
-    an error. An interrupted batch is redone under
-    the same batch number, replacing whatever it had written. Every ``compact_every`` batches the
-    state is folded into a snapshot.
-    """
-    applied = state.applied()
-    done: set[str] = set()
-    next_batch = 0
-    if applied is not None:
-        rows = applied.select("batch", "source").collect()
-        done = {r.source for r in rows}
-        next_batch = max(r.batch for r in rows) + 1
-    files = delivery_files(raw)
-    _check_unchanged(state, files, done)
-    pending = [f for f in files if f not in done]
-    if not pending:
-        return state
-    state.record_files(next_batch, {f: files[f] for f in pending})
-    # The cleaning plan is built once; each batch only adds its file filter, which reaches the
-    # staged scan as partition pruning.
-    cleaned = cleaned_rows(_stage_by_file(raw, pending, f"{state.root}/staging"), as_of_year)
-    since_snapshot = state.batches_since_snapshot()
-    for feed_file in pending:
-        state.apply(next_batch, cleaned.where(F.col("feed_file") == F.lit(feed_file)), feed_file)
-        next_batch += 1
-        since_snapshot += 1
-        if since_snapshot >= compact_every:
-            state.compact()
-            since_snapshot = 0
-    return state
-
-
-def _stage_by_file(raw: DataFrame, files: list[str], folder: str) -> DataFrame:
-    """Write the rows of ``files`` once, partitioned by delivery file, and read them back.
-
-    Each batch then reads only its own file's partition instead of scanning all input again,
-    so the input is read once in all rather than once per file.
-    """
-    # No shuffle by file: a delivery file holding a large share of all rows would land in one
-    # task. Each scan task writes its rows into the matching file partitions instead.
-    (raw.where(F.col("feed_file").isin(*files))
-        .write.mode("overwrite").partitionBy("feed_file").parquet(folder))
-    return raw.sparkSession.read.schema(raw.schema).parquet(folder).select(*raw.columns)
+class DeliveredCatalog:
+    """The files applied so far under ``root``, and the catalog they make up."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def applied(self) -> DataFrame:
+        """``batch``, ``run``, ``feed_file`` and ``digest`` of every applied file."""
+        schema = "run int, feed_file string, digest string, batch int"
+        if not path_exists(self.spark, f"{self.root}/applied"):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(f"{self.root}/applied")
+
+    def rows(self) -> DataFrame:
+        """The cleaned rows of all applied files, with their ``batch``."""
+        if not path_exists(self.spark, f"{self.root}/rows"):
+            raise ValueError(f"no delivery file has been applied under {self.root}")
+        # What an interrupted run staged but never applied stays out.
+        return self.spark.read.parquet(f"{self.root}/rows").join(self.applied().select("run", "batch"), ["run", "batch"], "left_semi")
+
+    def catalog(self) -> DataFrame:
+        """One row per ``show_id`` with the 17 catalog columns."""
+        return catalog_of(self.rows())
+
+    def changes(self) -> DataFrame:
+        """Per applied file: the ids it ``inserted``, and those whose row it ``replaced``.
+
+        Only the first row that a file has of each id takes part, so a hot id costs no more than one
+        narrow row per file.
+        """
+        first = self.rows().groupBy("show_id", "batch").agg(F.min(F.struct(*TITLE_POSITION)).alias("first"))
+        earlier = Window.partitionBy("show_id").orderBy("batch").rowsBetween(Window.unboundedPreceding, -1)
+        kept = first.withColumn("kept", F.min("first").over(earlier))
+        counts = kept.groupBy("batch").agg(F.count_if(F.col("kept").isNull()).alias("inserted"),
+                                           F.count_if(F.col("first") < F.col("kept")).alias("replaced"))
+        return self.applied().join(counts, "batch", "left").na.fill(0).select("batch", "feed_file", "inserted", "replaced")
+
+    def apply(self, raw: DataFrame, as_of_year: int = cat.DEFAULT_AS_OF_YEAR) -> DeliveredCatalog:
+        """Apply each delivery file of ``raw`` that wasn't yet, in arrival order.
+
+        All new files are cleaned and staged in one go. Then each is applied by a single record, after
+        which the catalog equals a full clean of the files so far. A run that stops resumes with the
+        next file. A file that has other rows now than when it was applied is an error.
+        """
+        done = {r.feed_file: r for r in self.applied().collect()}
+        files = delivery_files(raw)
+        changed = sorted(f for f, digest in files.items() if f in done and done[f].digest != digest)
+        if changed:
+            raise ValueError(f"delivery files changed after they were applied: {changed}; load them into a new state folder")
+        run = max((r.batch for r in done.values()), default=-1) + 1
+        pending = {f: run + i for i, f in enumerate(f for f in files if f not in done)}
+        if not pending:
+            return self
+        numbers = self.spark.createDataFrame(list(pending.items()), "feed_file string, batch int")
+        # Every task writes the files it has; a shuffle by file would put a large one into one task.
+        (cleaned_rows(raw, as_of_year).join(F.broadcast(numbers), "feed_file")
+            .write.mode("overwrite").partitionBy("batch").parquet(f"{self.root}/rows/run={run}"))
+        for feed_file, batch in pending.items():
+            record = self.spark.range(0, 1, 1, 1).select(F.lit(run).alias("run"), F.lit(feed_file).alias("feed_file"), F.lit(files[feed_file]).alias("digest"))
+            record.write.mode("overwrite").parquet(f"{self.root}/applied/batch={batch}")
+        return self

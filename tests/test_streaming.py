@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import re
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
-import datetime as dt
-
+from marquee.plans import jobs
 from marquee.plans.catalog import clean_catalog
 from marquee.plans.library import delivery_lateness
 from marquee.plans.summaries import summary_by_year
-from marquee.streaming.catalog_state import CatalogState
-from marquee.streaming.incremental import apply_delivery_files, cleaned_rows
-from marquee.streaming.stream import run_catalog_stream
+from marquee.sources import feeds
+from marquee.streaming.incremental import DeliveredCatalog, cleaned_rows
+from marquee.streaming.stream import land_deliveries, run_catalog_stream, run_delivery_watch
 from tests.fixtures import RAW_SCHEMA, golden_raw
 
 
@@ -41,72 +44,90 @@ def _sorted(df):
 
 def test_incremental_equals_full_clean(spark, scratch_dir):
     raw = _rows(spark)
-    state = apply_delivery_files(raw, CatalogState(spark, f"{scratch_dir}/state"), 2025)
+    state = DeliveredCatalog(spark, scratch_dir).apply(raw, 2025)
     assert _sorted(state.catalog()) == _sorted(clean_catalog(raw, 2025))
     got = {r.show_id: r.title for r in state.catalog().collect()}
     assert got["s1"] == "from late a" and got[None] == "late null id"
-    assert _sorted(state.summary_by_year()) == _sorted(summary_by_year(clean_catalog(raw, 2025)))
     # Applying again skips every file and changes nothing.
     before = _sorted(state.applied())
-    apply_delivery_files(raw, state, 2025)
-    assert _sorted(state.applied()) == before
-    assert _sorted(state.catalog()) == _sorted(clean_catalog(raw, 2025))
+    assert _sorted(state.apply(raw, 2025).applied()) == before and len(before) == 3
 
 
-def test_resume_after_partial_run_and_replayed_batch(spark, scratch_dir):
+def test_resume_after_a_stop(spark, scratch_dir):
     raw = _rows(spark)
-    state = CatalogState(spark, f"{scratch_dir}/state")
-    # A stop after the first file: only b.xlsx has arrived.
-    apply_delivery_files(raw.where("feed_file = 'b.xlsx'"), state, 2025)
-    # A replay of that batch (as after a failure before it was recorded) changes nothing.
-    state.apply(0, cleaned_rows(raw.where("feed_file = 'b.xlsx'"), 2025), "b.xlsx")
-    apply_delivery_files(raw, state, 2025)
-    assert _sorted(state.catalog()) == _sorted(clean_catalog(raw, 2025))
-    assert _sorted(state.summary_by_year()) == _sorted(summary_by_year(clean_catalog(raw, 2025)))
+    state = DeliveredCatalog(spark, scratch_dir)
+    with pytest.raises(ValueError, match="no delivery file"):
+        state.catalog()
+    state.apply(raw.where("feed_file <> 'a.xlsx'"), 2025)
+    # A stop after the first record: the second file is staged but doesn't count yet.
+    (Path(scratch_dir) / "applied/batch=1").rename(Path(scratch_dir) / "taken-away")
+    fresh = DeliveredCatalog(spark, scratch_dir)
+    assert _sorted(fresh.catalog()) == _sorted(clean_catalog(raw.where("feed_file = 'b.xlsx'"), 2025))
+    fresh.apply(raw, 2025)
+    assert _sorted(fresh.catalog()) == _sorted(clean_catalog(raw, 2025))
+    assert [tuple(r)[1:] for r in fresh.changes().orderBy("batch").collect()] == brute_force_changes(raw.collect())
 
 
 def test_stream_with_restart(spark, scratch_dir):
     raw = _rows(spark)
-    landing, state_root, checkpoint = (f"{scratch_dir}/landing", f"{scratch_dir}/state",
-                                       f"{scratch_dir}/checkpoint")
-    for f in ["b.xlsx", "c.xlsx"]:
-        raw.where(f"feed_file = '{f}'").coalesce(1).write.mode("append").parquet(landing)
-    run_catalog_stream(spark, landing, raw.schema, state_root, checkpoint, 2025)
+    landing, progress = f"{scratch_dir}/landing", (f"{scratch_dir}/rows", f"{scratch_dir}/progress", 2025, 1)
+    land_deliveries(raw.where("feed_file <> 'a.xlsx'"), landing, steps=2)
+    run_catalog_stream(spark, landing, raw.schema, *progress)
     # The late file lands after the stream stopped; the restart picks up only the new file.
-    raw.where("feed_file = 'a.xlsx'").coalesce(1).write.mode("append").parquet(landing)
-    state = run_catalog_stream(spark, landing, raw.schema, state_root, checkpoint, 2025)
-    assert _sorted(state.catalog()) == _sorted(clean_catalog(raw, 2025))
-    assert _sorted(state.summary_by_year()) == _sorted(summary_by_year(clean_catalog(raw, 2025)))
-    assert _sorted(state.summary_table()) == _sorted(summary_by_year(clean_catalog(raw, 2025)))
-    assert state.applied().count() == 3
+    raw.where("feed_file = 'a.xlsx'").coalesce(1).write.parquet(f"{landing}/late")
+    for _ in range(2):
+        assert _sorted(run_catalog_stream(spark, landing, raw.schema, *progress)) == _sorted(clean_catalog(raw, 2025))
+    assert spark.read.parquet(f"{scratch_dir}/rows").count() == raw.count()
 
 
-def test_compaction_keeps_results_and_replays(spark, scratch_dir):
+def test_stream_jobs_go_on_where_they_stopped(spark, scratch_dir):
     raw = _rows(spark)
-    state = CatalogState(spark, f"{scratch_dir}/state")
-    apply_delivery_files(raw.where("feed_file = 'b.xlsx'"), state, 2025, compact_every=1)
-    assert state.base() == 0
-    # A replay of a batch already in the snapshot is a no-op; other input under its number is an error.
-    state.apply(0, cleaned_rows(raw.where("feed_file = 'b.xlsx'"), 2025), "b.xlsx")
-    with pytest.raises(ValueError, match="came from 'b.xlsx'"):
-        state.apply(0, cleaned_rows(raw.where("feed_file = 'c.xlsx'"), 2025), "c.xlsx")
-    apply_delivery_files(raw, state, 2025, compact_every=1)
-    assert state.base() == 2
-    assert _sorted(state.catalog()) == _sorted(clean_catalog(raw, 2025))
-    assert _sorted(state.summary_by_year()) == _sorted(summary_by_year(clean_catalog(raw, 2025)))
-    assert sorted(r.source for r in state.applied().collect()) == ["a.xlsx", "b.xlsx", "c.xlsx"]
+    raw.write.parquet(feeds.table_path(scratch_dir, feeds.TITLE_ROWS))
+    for _ in range(2):
+        assert _sorted(jobs.stream_catalog_load(spark, scratch_dir, root=f"{scratch_dir}/a")) == _sorted(clean_catalog(raw, 2025))
+        assert _sorted(jobs.stream_summary_by_year(spark, scratch_dir, root=f"{scratch_dir}/b")) == _sorted(summary_by_year(clean_catalog(raw, 2025)))
+    assert spark.read.parquet(f"{scratch_dir}/a/rows").count() == raw.count()
+
+
+DAY = dt.timedelta(days=1)
+
+
+def plain_alerts(arrivals: dict[str, dt.datetime], now: dt.datetime) -> set[tuple]:
+    """Watched files that weren't there seven days after a higher number of their series."""
+    series: dict[str, dict[int, dt.datetime]] = {}
+    for name, at in arrivals.items():
+        if found := re.fullmatch(r"delivery_([0-9]{3})_([0-9]{5})\.xlsx", name, re.ASCII):
+            series.setdefault(found[1], {})[int(found[2])] = at
+    out = set()
+    for key, numbers in series.items():
+        for number in range(max(numbers)):
+            due, at = min(a for n, a in numbers.items() if n > number) + 7 * DAY, numbers.get(number)
+            if now > due and (at is None or at > due):
+                out.add((f"delivery_{key}_{number:05d}.xlsx", due, at))
+    return out
 
 
-def test_stream_with_compaction(spark, scratch_dir):
-    raw = _rows(spark)
-    landing = f"{scratch_dir}/landing"
-    for f in ["b.xlsx", "c.xlsx", "a.xlsx"]:
-        raw.where(f"feed_file = '{f}'").coalesce(1).write.mode("append").parquet(landing)
-    state = run_catalog_stream(spark, landing, raw.schema, f"{scratch_dir}/state",
-                               f"{scratch_dir}/checkpoint", 2025, compact_every=1)
-    assert state.base() >= 1
-    assert _sorted(state.catalog()) == _sorted(clean_catalog(raw, 2025))
-    assert _sorted(state.summary_table()) == _sorted(summary_by_year(clean_catalog(raw, 2025)))
+def test_alerts_for_missing_deliveries(spark, scratch_dir):
+    """Invented deliveries: one very late, one just in time, two that never come, and names that aren't watched."""
+    start = dt.datetime(2021, 1, 1)
+    days = {"delivery_000_00000.xlsx": 0, "delivery_000_00003.xlsx": 1, "delivery_000_00002.xlsx": 8, "delivery_001_00001.xlsx": 20,
+            "delivery_000_00001.xlsx": 30, "delivery_1_00009.xlsx": 31, "delivery_000_00009.xlsx\n": 31, "other.xlsx": 33, "delivery_000_00005.xlsx": 40}
+    arrivals = {name: start + n * DAY for name, n in days.items()}
+    rows = [(name, i, at + extra * DAY) for name, at in arrivals.items() for i, extra in ((2, 0), (2, 0), (3, 0))]
+    raw = spark.createDataFrame([(*r, *[None] * 12) for r in rows], RAW_SCHEMA)
+    expected = plain_alerts(arrivals, start + 40 * DAY)
+    assert {(name[9:18], at is None) for name, _, at in expected} == {("000_00001", False), ("001_00000", True)}
+    # Stopped half way and started again.
+    land_deliveries(raw.where(F.col("delivered_at") < F.lit(start + 25 * DAY)), f"{scratch_dir}/landing", steps=3)
+    first = run_delivery_watch(spark, f"{scratch_dir}/landing", raw.schema, f"{scratch_dir}/watch", 1)
+    assert {tuple(r) for r in first.collect()} == plain_alerts({n: a for n, a in arrivals.items() if a < start + 25 * DAY}, start + 20 * DAY)
+    raw.where(F.col("delivered_at") >= F.lit(start + 25 * DAY)).coalesce(1).write.parquet(f"{scratch_dir}/landing/rest")
+    for _ in range(2):
+        found = run_delivery_watch(spark, f"{scratch_dir}/landing", raw.schema, f"{scratch_dir}/watch", 1).collect()
+        assert {tuple(r) for r in found} == expected and len(found) == len(expected)
+    # Raised while the stream ran, each once, and at a time when the late file wasn't there yet.
+    raised = [tuple(r) for r in spark.read.parquet(f"{scratch_dir}/watch/alerts").select("feed_file", "due_at").collect()]
+    assert sorted(raised) == sorted(e[:2] for e in expected)
 
 
 def brute_force_changes(rows) -> list[tuple]:
@@ -144,8 +165,7 @@ def test_lateness_counts_replaced_rows_that_differ(spark):
 
 def test_changes_by_file_match_brute_force(spark, scratch_dir):
     raw = _rows(spark)
-    state = apply_delivery_files(raw, CatalogState(spark, f"{scratch_dir}/state"), 2025, compact_every=2)
-    got = [(r.source, r.inserted, r.replaced) for r in state.applied().orderBy("batch").collect()]
+    got = [tuple(r)[1:] for r in DeliveredCatalog(spark, scratch_dir).apply(raw).changes().orderBy("batch").collect()]
     assert got == brute_force_changes(raw.collect())
     assert got == [("b.xlsx", 3, 0), ("c.xlsx", 1, 0), ("a.xlsx", 1, 2)]
 
@@ -153,10 +173,8 @@ def test_changes_by_file_match_brute_force(spark, scratch_dir):
 def test_changed_delivery_file_is_an_error(spark, scratch_dir):
     raw = golden_raw(spark)
     files = raw.where("sheet_row < 6").unionByName(raw.where("sheet_row >= 6").withColumn("feed_file", F.lit("later.xlsx")))
-    first = files.where("feed_file = 'golden.xlsx'")
-    state = CatalogState(spark, scratch_dir)
-    apply_delivery_files(first, state)
+    state = DeliveredCatalog(spark, scratch_dir).apply(files.where("feed_file = 'golden.xlsx'"))
     # New files extend the state, in any row order; other rows under an applied name do not pass.
-    assert apply_delivery_files(files.repartition(3), state).catalog().count() == 14
+    assert state.apply(files.repartition(3)).catalog().count() == 14
     with pytest.raises(ValueError, match="golden.xlsx"):
-        apply_delivery_files(files.withColumn("title", F.upper("description")), state)
+        state.apply(files.withColumn("title", F.upper("description")))
