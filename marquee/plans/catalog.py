@@ -68,6 +68,11 @@ def prepare_rows(raw: DataFrame, keep: Sequence[str] = TITLE_POSITION) -> DataFr
                       *[cleaned(c) for c in CATALOG_INPUT_COLUMNS])
 
 
+def named_rows(raw: DataFrame, keep: Sequence[str] = TITLE_POSITION) -> DataFrame:
+    """``keep`` and the 12 catalog columns under their normalized names, values as delivered."""
+    return normalize_column_names(raw).select(*keep, *CATALOG_INPUT_COLUMNS)
+
+
 def derive_columns(df: DataFrame, as_of_year: int = DEFAULT_AS_OF_YEAR) -> DataFrame:
     """Parse ``date_added`` and add calendar parts, content age and duration category.
 

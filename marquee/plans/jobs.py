@@ -8,6 +8,7 @@ tables or datasets write under the session's warehouse directory unless given a
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,12 +18,13 @@ from marquee.functions.text import strip_unicode
 from marquee.functions.duration import category_of_value, leading_int
 from marquee.operators.cleaning import sentinel_to_null
 from marquee.operators.names import column_name_mapping
-from marquee.plans import business, checks, library, loads, profiling, reports, summaries
+from marquee.plans import (business, checks, library, loads, matching, profiling, reporting_dates, reports,
+                           summaries)
 from marquee.plans import catalog as cat
 from marquee.sources import feeds, workbooks
 from marquee.sources.storage import TableStore, checkpoint_root, run_root
-from marquee.streaming.catalog_state import CatalogState
-from marquee.streaming.incremental import apply_delivery_files, cleaned_rows
+from marquee.streaming import stream
+from marquee.streaming.incremental import DeliveredCatalog, cleaned_rows
 
 AS_OF = cat.DEFAULT_AS_OF_YEAR
 
@@ -116,6 +118,14 @@ def load_workbook_folder(spark: SparkSession, source_dir: str, as_of_year: int =
     return loads.load_catalog_tables(store, rows, as_of_year, loads.WORKBOOK_POSITION)
 
 
+def load_archived_workbooks(spark: SparkSession, source_dir: str, as_of_year: int = AS_OF,
+                            root: str | None = None) -> DataFrame:
+    """Write the archived workbooks back as a folder of files, and load that folder."""
+    folder = checkpoint_root(spark, f"marquee_workbooks/{uuid.uuid4().hex}")
+    workbooks.restore_files(feeds.read_table(spark, source_dir, feeds.WORKBOOK_FILES), folder)
+    return load_workbook_folder(spark, folder, as_of_year, root)
+
+
 def title_countries(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each cleaned title's country list split into one row per listed country."""
     return summaries.title_countries(_catalog(spark, source_dir))
@@ -211,9 +221,9 @@ def duration_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
     return business.duration_distribution(_catalog(spark, source_dir))
 
 
-def age_by_type(spark: SparkSession, source_dir: str) -> DataFrame:
+def age_by_type(spark: SparkSession, source_dir: str, as_of_year: int = AS_OF) -> DataFrame:
     """Mean, newest and oldest content age per content type."""
-    return business.age_by_type(_catalog(spark, source_dir))
+    return business.age_by_type(_catalog(spark, source_dir, as_of_year))
 
 
 def top_release_years(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -221,14 +231,14 @@ def top_release_years(spark: SparkSession, source_dir: str) -> DataFrame:
     return business.top_release_years(_catalog(spark, source_dir))
 
 
-def kpi_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+def kpi_summary(spark: SparkSession, source_dir: str, as_of_year: int = AS_OF) -> DataFrame:
     """One row of headline catalog figures."""
-    return business.kpi_summary(_catalog(spark, source_dir))
+    return business.kpi_summary(_catalog(spark, source_dir, as_of_year))
 
 
-def kpi_summary_approx(spark: SparkSession, source_dir: str) -> DataFrame:
+def kpi_summary_approx(spark: SparkSession, source_dir: str, as_of_year: int = AS_OF) -> DataFrame:
     """The headline figures with estimated distinct counts, cheap on very large catalogs."""
-    return business.kpi_summary_approx(_catalog(spark, source_dir))
+    return business.kpi_summary_approx(_catalog(spark, source_dir, as_of_year))
 
 
 def yoy_growth(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -271,6 +281,45 @@ def titles_under_several_ids(spark: SparkSession, source_dir: str) -> DataFrame:
     return checks.titles_under_several_ids(combined)
 
 
+def match_partner_titles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Partner titles that are probably in the main feed under another id and another spelling."""
+    return matching.match_partner_titles(
+        loads.combined_catalog(_raw(spark, source_dir), feeds.read_partner_listings(spark, source_dir)))
+
+
+def fill_catalog_gaps(spark: SparkSession, source_dir: str, as_of_year: int = AS_OF,
+                      root: str | None = None) -> DataFrame:
+    """Complete each title from later deliveries and the partner feed; stored as ``completed_titles``."""
+    completed = loads.completed_catalog(_raw(spark, source_dir), feeds.read_partner_listings(spark, source_dir), as_of_year)
+    return _store(spark, root).write("completed_titles", completed)
+
+
+def unified_catalog_load(spark: SparkSession, source_dir: str, as_of_year: int = AS_OF,
+                         root: str | None = None) -> DataFrame:
+    """One catalog from all three feeds in which each title counts once, stored with its report tables.
+
+    ``unified_titles`` also names each title's feed and how many ids it had.
+    """
+    store = _store(spark, root)
+    store.check_names([*loads.STORED_TABLES, "unified_titles"])
+    workbook_rows = loads.ingest_workbooks(feeds.read_table(spark, source_dir, feeds.WORKBOOK_FILES), store)
+    main, partner = loads.both_feeds(_raw(spark, source_dir), feeds.read_partner_listings(spark, source_dir)).items()
+    stacked = dict([main, (feeds.WORKBOOK_FILES, (workbook_rows, loads.WORKBOOK_POSITION)), partner])
+    unified = store.write("unified_titles", loads.unified_catalog(stacked, as_of_year))
+    loads.store_catalog_tables(store, unified.select(*cat.CATALOG_COLUMNS))  # the writes run here
+    return unified
+
+
+def kpi_by_report_date(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Headline figures as they stood at the end of every month with deliveries."""
+    return reporting_dates.kpi_by_report_date(_raw(spark, source_dir))
+
+
+def drilldown_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Titles per genre, country and year of addition with every subtotal."""
+    return summaries.drilldown_totals(_catalog(spark, source_dir))
+
+
 def people_index(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Everyone who directed or acted, with their titles and years, stored as ``people``."""
     return _store(spark, root).write("people", library.people_index(_catalog(spark, source_dir)))
@@ -278,9 +327,9 @@ def people_index(spark: SparkSession, source_dir: str, root: str | None = None)
 
 # Report and dashboard presets -------------------------------------------------------------------
 
-def report_kpi_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+def report_kpi_summary(spark: SparkSession, source_dir: str, as_of_year: int = AS_OF) -> DataFrame:
     """Headline figures for the analysis report: no rating count, renamed columns."""
-    return reports.report_kpi_summary(_catalog(spark, source_dir))
+    return reports.report_kpi_summary(_catalog(spark, source_dir, as_of_year))
 
 
 def report_content_type(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -303,9 +352,9 @@ def report_top_directors(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.report_top_directors(_catalog(spark, source_dir))
 
 
-def dashboard_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
+def dashboard_kpis(spark: SparkSession, source_dir: str, as_of_year: int = AS_OF) -> DataFrame:
     """Figures for the dashboard's KPI cards, mean content age in whole years."""
-    return reports.dashboard_kpis(_catalog(spark, source_dir))
+    return reports.dashboard_kpis(_catalog(spark, source_dir, as_of_year))
 
 
 def dashboard_content_type(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -432,52 +481,57 @@ def partner_overlap(spark: SparkSession, source_dir: str, as_of_year: int = AS_O
 
 # Stored tables, exports and bundles -------------------------------------------------------------
 
-def etl_load_catalog(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+def etl_load_catalog(spark: SparkSession, source_dir: str, as_of_year: int = AS_OF,
+                     root: str | None = None) -> DataFrame:
     """Store the eight catalog tables and list each with its row count."""
-    return loads.load_catalog_tables(_store(spark, root), _raw(spark, source_dir))
+    return loads.load_catalog_tables(_store(spark, root), _raw(spark, source_dir), as_of_year)
 
 
-def movies_subset(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+def movies_subset(spark: SparkSession, source_dir: str, as_of_year: int = AS_OF,
+                  root: str | None = None) -> DataFrame:
     """Store and return the movies table of the cleaned catalog."""
-    return _store(spark, root).write("movies", loads.movies_subset(_catalog(spark, source_dir)))
+    return _store(spark, root).write("movies", loads.movies_subset(_catalog(spark, source_dir, as_of_year)))
 
 
-def tv_shows_subset(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+def tv_shows_subset(spark: SparkSession, source_dir: str, as_of_year: int = AS_OF,
+                    root: str | None = None) -> DataFrame:
     """Store and return the TV shows table of the cleaned catalog."""
-    return _store(spark, root).write("tv_shows", loads.tv_shows_subset(_catalog(spark, source_dir)))
+    return _store(spark, root).write("tv_shows", loads.tv_shows_subset(_catalog(spark, source_dir, as_of_year)))
 
 
-def clean_and_export_csv(spark: SparkSession, source_dir: str, folder: str | None = None) -> DataFrame:
+def clean_and_export_csv(spark: SparkSession, source_dir: str, as_of_year: int = AS_OF,
+                         folder: str | None = None) -> DataFrame:
     """Export the cleaned catalog as CSV ordered by date added and read it back with positions."""
     folder = folder or run_root(spark, "marquee_exports/catalog_csv")
-    return loads.export_catalog_csv(_raw(spark, source_dir), folder)
+    return loads.export_catalog_csv(_raw(spark, source_dir), folder, as_of_year)
 
 
-def analysis_report(spark: SparkSession, source_dir: str, root: str | None = None,
+def analysis_report(spark: SparkSession, source_dir: str, as_of_year: int = AS_OF, root: str | None = None,
                     out_root: str | None = None) -> DataFrame:
     """Load the stored tables, then write the nine analysis datasets from them."""
     store = _store(spark, root)
-    loads.load_catalog_tables(store, _raw(spark, source_dir))  # the writes run here
+    loads.load_catalog_tables(store, _raw(spark, source_dir), as_of_year)  # the writes run here
     return loads.analysis_report(store, out_root or run_root(spark, "marquee_reports/analysis"))
 
 
-def dashboard_datasets(spark: SparkSession, source_dir: str, root: str | None = None,
+def dashboard_datasets(spark: SparkSession, source_dir: str, as_of_year: int = AS_OF, root: str | None = None,
                        out_root: str | None = None) -> DataFrame:
     """Load the stored tables, then write the seven dashboard datasets from them."""
     store = _store(spark, root)
-    loads.load_catalog_tables(store, _raw(spark, source_dir))  # the writes run here
+    loads.load_catalog_tables(store, _raw(spark, source_dir), as_of_year)  # the writes run here
     return loads.dashboard_datasets(store, out_root or run_root(spark, "marquee_reports/dashboard"))
 
 
-def full_catalog_run(spark: SparkSession, source_dir: str, work_root: str | None = None) -> DataFrame:
+def full_catalog_run(spark: SparkSession, source_dir: str, as_of_year: int = AS_OF,
+                     work_root: str | None = None) -> DataFrame:
     """Profile, export, load, report and dashboard in one run; resumable from its step records.
 
     By default each state of the source files gets its own run folder, so a rerun over the same
     input resumes where it stopped and a run over changed input starts afresh.
     """
     if work_root is None:
-        work_root = checkpoint_root(spark, f"marquee_run/{_input_key(spark, source_dir)}-{AS_OF}")
-    return loads.full_catalog_run(spark, lambda: _raw(spark, source_dir), work_root)
+        work_root = checkpoint_root(spark, f"marquee_run/{_input_key(spark, source_dir)}-{as_of_year}")
+    return loads.full_catalog_run(spark, lambda: _raw(spark, source_dir), work_root, as_of_year)
 
 
 def _source_key(source_dir: str) -> str:
@@ -500,8 +554,7 @@ def incremental_catalog_load(spark: SparkSession, source_dir: str, state_root: s
     applied file.
     """
     root = state_root or _incremental_root(spark, source_dir, as_of_year, "catalog")
-    state = apply_delivery_files(_raw(spark, source_dir), CatalogState(spark, root), as_of_year)
-    return state.catalog()
+    return DeliveredCatalog(spark, root).apply(_raw(spark, source_dir), as_of_year).catalog()
 
 
 def _incremental_root(spark: SparkSession, source_dir: str, as_of_year: int, job: str) -> str:
@@ -517,10 +570,37 @@ def catalog_changes_by_file(spark: SparkSession, source_dir: str, state_root: st
     adds and replaces nothing, and a late file with earlier positions shows up as replacements.
     """
     root = state_root or _incremental_root(spark, source_dir, as_of_year, "changes")
-    state = apply_delivery_files(_raw(spark, source_dir), CatalogState(spark, root), as_of_year)
-    return (state.applied()
-                 .select("batch", F.col("source").alias("feed_file"), "inserted", "replaced")
-                 .orderBy("batch"))
+    return DeliveredCatalog(spark, root).apply(_raw(spark, source_dir), as_of_year).changes().orderBy("batch")
+
+
+def _landed(spark: SparkSession, source_dir: str, job: str, root: str | None) -> str:
+    """A folder per job and state of the source, so a rerun goes on where the stream stopped.
+
+    It holds the delivered rows as a landing folder for the stream, and the stream's progress.
+    """
+    root = root or checkpoint_root(spark, f"marquee_stream/{job}-{_input_key(spark, source_dir)}")
+    stream.land_deliveries(_raw(spark, source_dir), f"{root}/landing")
+    return root
+
+
+def stream_catalog_load(spark: SparkSession, source_dir: str, as_of_year: int = AS_OF,
+                        root: str | None = None) -> DataFrame:
+    """Stream the delivered rows in arrival order into a maintained catalog, and return it."""
+    root = _landed(spark, source_dir, f"catalog-{as_of_year}", root)
+    return stream.run_catalog_stream(spark, f"{root}/landing", _raw(spark, source_dir).schema, f"{root}/rows", f"{root}/progress", as_of_year)
+
+
+def stream_summary_by_year(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Stream the delivered rows and store the yearly additions of the catalog they make up."""
+    root = _landed(spark, source_dir, "summary", root)
+    catalog = stream.run_catalog_stream(spark, f"{root}/landing", _raw(spark, source_dir).schema, f"{root}/rows", f"{root}/progress")
+    return TableStore(spark, root, register=False).write("summary_by_year", summaries.summary_by_year(catalog).coalesce(1))
+
+
+def missing_delivery_alerts(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Stream the deliveries and raise an alert for each numbered file that isn't there when due."""
+    root = _landed(spark, source_dir, "alerts", root)
+    return stream.run_delivery_watch(spark, f"{root}/landing", _raw(spark, source_dir).schema, f"{root}/watch")
 
 
 def run_sql(spark: SparkSession, source_dir: str, query: str | None = None,
@@ -535,5 +615,4 @@ def run_sql(spark: SparkSession, source_dir: str, query: str | None = None,
         loads.load_catalog_tables(store, _raw(spark, source_dir))  # the writes run here
     if query is None:
         query = "SELECT type, count(*) AS titles FROM titles GROUP BY type ORDER BY titles DESC, type"
-    store.register_views(loads.STORED_TABLES)
-    return spark.sql(query)
+    return store.sql(query, loads.STORED_TABLES)

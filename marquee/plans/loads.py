@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marquee.functions.dates import format_iso_date
+from marquee.functions.dates import format_iso_date, parse_stripped_date
+from marquee.functions.text import strip_unicode
 from marquee.plans import catalog as cat
-from marquee.plans import profiling, reports, summaries
+from marquee.plans import checks, profiling, reports, summaries
 from marquee.sources import workbooks
 from marquee.sources.feeds import PARTNER_POSITION, RAW_CATALOG_COLUMNS, TITLE_POSITION
 from marquee.sources.storage import (TableStore, path_exists, read_csv_in_written_order,
@@ -43,7 +45,16 @@ def load_catalog_tables(store: TableStore, raw: DataFrame, as_of_year: int = cat
     Subsets and summaries read the stored titles table, so cleaning runs once and their plans
     start from Parquet rather than from the cleaning lineage.
     """
-    titles = store.write("titles", cat.clean_catalog(raw, as_of_year, position))
+    return store_catalog_tables(store, cat.clean_catalog(raw, as_of_year, position))
+
+
+def store_catalog_tables(store: TableStore, catalog: DataFrame) -> DataFrame:
+    """Store a cleaned catalog as titles, the two subsets and five summaries; list row counts.
+
+    If one of the eight names belongs to someone else's table, nothing is written.
+    """
+    store.check_names(STORED_TABLES)
+    titles = store.write("titles", catalog)
     derived = {"movies": movies_subset(titles), "tv_shows": tv_shows_subset(titles),
                **{name: build(titles) for name, build in SUMMARY_TABLES.items()}}
     # The seven derived tables are independent small jobs over the stored titles.
@@ -107,6 +118,25 @@ def workbook_catalog(rows: DataFrame, as_of_year: int = cat.DEFAULT_AS_OF_YEAR)
 COMBINED_ORDER = ["__feed", "__file", "__line"]
 
 
+def stack_feeds(feeds: Mapping[str, tuple[DataFrame, Sequence[str]]], prepare=cat.prepare_rows) -> DataFrame:
+    """Rows of several feeds after row-level cleaning, with the name of their feed as ``source``.
+
+    ``feeds`` has for each name its raw rows and their position columns, file and line. In
+    :data:`COMBINED_ORDER` the feeds follow each other as given, each in its own order.
+    """
+    parts = []
+    for rank, (source, (raw, position)) in enumerate(feeds.items()):
+        parts.append(prepare(raw, position).select(
+            F.lit(rank).alias("__feed"), F.col(position[0]).alias("__file"), F.col(position[1]).cast("bigint").alias("__line"),
+            F.lit(source).alias("source"), *cat.CATALOG_INPUT_COLUMNS))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def both_feeds(title_raw: DataFrame, partner_rows: DataFrame) -> dict[str, tuple[DataFrame, Sequence[str]]]:
+    """The main feed and the partner feed, as :func:`stack_feeds` takes them."""
+    return {"title_rows": (title_raw, TITLE_POSITION), "partner_listings": (partner_rows, PARTNER_POSITION)}
+
+
 def combined_catalog(title_raw: DataFrame, partner_rows: DataFrame,
                      as_of_year: int = cat.DEFAULT_AS_OF_YEAR) -> DataFrame:
     """Clean the main delivery rows and the partner feed together, the main feed first.
@@ -114,17 +144,61 @@ def combined_catalog(title_raw: DataFrame, partner_rows: DataFrame,
     Rows are stacked main feed then partner feed, each in its own file and line order, and then
     cleaned as one catalog: where both list a ``show_id`` the main feed's row is kept.
     """
-    def stacked(raw: DataFrame, rank: int, position: list[str], source: str) -> DataFrame:
-        df = cat.prepare_rows(raw, keep=position)
-        return df.select(F.lit(rank).alias("__feed"), F.col(position[0]).alias("__file"),
-                         F.col(position[1]).cast("bigint").alias("__line"),
-                         F.lit(source).alias("source"), *cat.CATALOG_INPUT_COLUMNS)
-
-    rows = (stacked(title_raw, 0, TITLE_POSITION, "title_rows")
-            .unionByName(stacked(partner_rows, 1, PARTNER_POSITION, "partner_listings")))
+    rows = stack_feeds(both_feeds(title_raw, partner_rows))
     return cat.clean_rows(rows, COMBINED_ORDER, as_of_year).select(*cat.CATALOG_COLUMNS, "source")
 
 
+def completed_catalog(title_raw: DataFrame, partner_rows: DataFrame,
+                      as_of_year: int = cat.DEFAULT_AS_OF_YEAR) -> DataFrame:
+    """The combined catalog with missing values taken from later rows of the same ``show_id``.
+
+    Each column takes the first value that any row has, in the order of :func:`combined_catalog`.
+    Missing are NULL, blank and sentinel cells, and dates that can't be read. ``filled`` names the
+    columns that the kept row lacked. Rows without an id are not completed. Aggregates pick
+    the values, so an id with very many rows is reduced before the shuffle.
+    """
+    columns = cat.CATALOG_INPUT_COLUMNS[1:]
+    rows = stack_feeds(both_feeds(title_raw, partner_rows), prepare=cat.named_rows)
+
+    def value(name: str) -> Column:
+        if name == "release_year":
+            return F.col(name)
+        text = strip_unicode(name)
+        there = (text != "") & (F.col(name) != cat.SENTINEL)
+        return F.when(there & parse_stripped_date(text).isNotNull() if name == "date_added" else there, F.col(name))
+
+    place = F.struct(*COMBINED_ORDER)
+    show_id = F.when(F.col("show_id") != cat.SENTINEL, F.col("show_id"))
+    rows = rows.select(show_id.alias("show_id"), place.alias("__place"), F.struct(*columns).alias("__row"), *[value(c).alias(c) for c in columns])
+    found = rows.groupBy("show_id").agg(
+        F.min_by("__row", "__place").alias("__row"), F.min_by(F.struct(*columns), "__place").alias("__own"),
+        *[F.min_by(c, F.when(F.col(c).isNotNull(), F.col("__place"))).alias(c) for c in columns])
+    known = F.coalesce(strip_unicode("show_id") != "", F.lit(False))
+    filled = F.array_compact(F.array(*[F.when(known & F.col("__own")[c].isNull() & F.col(c).isNotNull(), F.lit(c)) for c in columns]))
+    # What no row can fill is cleaned as usual.
+    completed = found.select("show_id", filled.alias("filled"), *[
+        F.when(known, F.coalesce(F.col(c), F.col("__row")[c])).otherwise(F.col("__row")[c]).alias(c) for c in columns])
+    prepared = cat.prepare_rows(completed, ["filled"])
+    return cat.derive_columns(prepared, as_of_year).select(*cat.CATALOG_COLUMNS, "filled")
+
+
+def unified_catalog(feeds: Mapping[str, tuple[DataFrame, Sequence[str]]],
+                    as_of_year: int = cat.DEFAULT_AS_OF_YEAR) -> DataFrame:
+    """One catalog of several feeds in which each title counts once, whatever its ids.
+
+    Of the rows that are the same title (see :func:`marquee.plans.checks.same_title`) the one from the
+    first feed stays, and within that feed the one with the smallest ``show_id``. Adds ``source``
+    and ``ids``, the number of rows that became one.
+    """
+    cleaned = cat.clean_rows(stack_feeds(feeds), COMBINED_ORDER, as_of_year).withColumn("__same", checks.same_title())
+    # Narrow rows settle who stays; ids are unique by now.
+    stays = (cleaned.where("__same IS NOT NULL").groupBy("__same")
+                    .agg(F.min(F.struct("__feed", "show_id")).alias("first"), F.count("*").alias("ids"))
+                    .select(F.col("first.show_id").alias("show_id"), "ids"))
+    joined = cleaned.join(stays, "show_id", "left").where("__same IS NULL OR ids IS NOT NULL")
+    return joined.select(*cat.CATALOG_COLUMNS, "source", F.coalesce("ids", F.lit(1)).cast("bigint").alias("ids"))
+
+
 class StepFailed(RuntimeError):
     """A step of a full run failed; later steps did not run."""
 

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marquee.functions.text import split_list
 from marquee.operators.aggregates import count_by, count_equal, top_k
 from marquee.operators.lists import drop_values, explode_list
 from marquee.plans.catalog import MOVIE, NOT_AVAILABLE, TV_SHOW
@@ -73,3 +74,22 @@ def country_type_split(catalog: DataFrame, k: int = 20) -> DataFrame:
                                            count_equal("type", MOVIE).alias("movies"),
                                            count_equal("type", TV_SHOW).alias("tv_shows"))
     return top_k(counts, [F.desc("total_titles"), F.asc("country")], k)
+
+
+def drilldown_totals(catalog: DataFrame) -> DataFrame:
+    """Titles per genre, country and year of addition, with all subtotals and the grand total.
+
+    NULL stands for all titles. A title with several genres or countries counts once in every total that
+    covers it: each title gives one row for every combination of its own values and NULL, and these
+    are then only counted.
+    """
+    def own(values: Column, none: list[str]) -> Column:
+        listed = F.array_distinct(F.filter(F.coalesce(values, F.array().cast("array<string>")), lambda v: ~v.isin(*none)))
+        return F.array_append(listed, F.lit(None).cast("string"))
+
+    year = F.array_distinct(F.array("added_year", F.lit(None).cast("int")))
+    titles = catalog.select("type", own(split_list("listed_in"), [""]).alias("genres"), own(split_list("country"), NON_COUNTRIES).alias("countries"), year.alias("years"))
+    cells = (titles.select("*", F.explode("genres").alias("genre")).select("*", F.explode("countries").alias("country"))
+                   .select("type", "genre", "country", F.explode("years").alias("added_year")))
+    return cells.groupBy("genre", "country", "added_year").agg(
+        F.count("*").alias("titles"), count_equal("type", MOVIE).alias("movies"), count_equal("type", TV_SHOW).alias("tv_shows"))

@@ -7,7 +7,6 @@ table and reading it back also cuts the lineage of later plans.
 
 from __future__ import annotations
 
-import tempfile
 import threading
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
@@ -22,6 +21,13 @@ from pyspark.sql import types as T
 # Jobs of one application may store tables at the same time; names change hands one at a time.
 _CATALOG_LOCK = threading.Lock()
 
+# Table property that marks the names this library registered; any other table is left alone.
+_OWN_TABLE = "marquee.stored"
+
+
+class TableNameTaken(ValueError):
+    """The session catalog has a table of that name that this library did not store."""
+
 
 def run_concurrently(actions: Sequence[Callable[[], object]], max_workers: int = 8) -> list:
     """Run independent Spark actions from a few threads, so their jobs share the cluster.
@@ -53,8 +59,8 @@ def run_root(spark: SparkSession, name: str) -> str:
 def use_checkpoints(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate data, made ready for ``checkpoint()``.
 
-    It is the session's ``spark.checkpoint.dir``. Where that is unset, a local session gets a new
-    temporary folder; on a cluster, executors could not read one another's files there.
+    It is the session's ``spark.checkpoint.dir``. Where that is unset, a local session uses a folder in
+    its warehouse, which a later run finds again; on a cluster, the setting is needed.
     """
     context = spark.sparkContext
     folder = context.getCheckpointDir()
@@ -63,7 +69,7 @@ def use_checkpoints(spark: SparkSession) -> str:
         if not folder:
             if not context.master.startswith("local"):
                 raise ValueError("spark.checkpoint.dir must name a folder that all executors share")
-            folder = tempfile.mkdtemp(prefix="marquee-checkpoints-")
+            folder = warehouse_root(spark, "marquee_checkpoints")
         context.setCheckpointDir(folder)
     return folder
 
@@ -75,12 +81,14 @@ def checkpoint_root(spark: SparkSession, name: str) -> str:
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds a readable Parquet dataset."""
+    """True when ``path`` holds a Parquet dataset; errors other than a missing or empty path are raised."""
     try:
         spark.read.parquet(path).schema
         return True
-    except AnalysisException:
-        return False
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return False
+        raise
 
 
 class TableStore:
@@ -103,18 +111,35 @@ class TableStore:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def _full_name(self, name: str) -> str:
+        # In full, so that a temporary view of the same name isn't meant.
+        return f"spark_catalog.{self.database or self.spark.catalog.currentDatabase()}.{name}"
+
+    def check_names(self, names: Iterable[str]) -> None:
+        """Raise :class:`TableNameTaken` if a table that isn't this library's has one of ``names``."""
+        if not self.register:
+            return
+        for full in map(self._full_name, names):
+            if self.spark.catalog.tableExists(full):
+                properties = self.spark.sql(f"SHOW TBLPROPERTIES {full}").collect()
+                if _OWN_TABLE not in {r.key for r in properties}:
+                    raise TableNameTaken(f"{full} was not stored by this library; drop or rename it, or store the tables in another database")
+
     def write(self, name: str, df: DataFrame) -> DataFrame:
         """Replace table ``name`` with ``df`` and return the stored table.
 
-        The name in the session catalog moves to the new files once they are complete.
+        The name in the session catalog moves to the new files once they are complete. A table or view
+        of someone else that has the name stays as it is, and :class:`TableNameTaken` is raised before anything is written.
         """
+        self.check_names([name])
         df.write.mode("overwrite").parquet(self.path(name))
         if self.register:
-            # In full, so that a temporary view of the same name isn't meant.
-            full = f"spark_catalog.{self.database or self.spark.catalog.currentDatabase()}.{name}"
+            full = self._full_name(name)
             with _CATALOG_LOCK:
+                self.check_names([name])
                 self.spark.sql(f"DROP TABLE IF EXISTS {full}")
                 self.spark.catalog.createTable(full, self.path(name), "parquet")
+                self.spark.sql(f"ALTER TABLE {full} SET TBLPROPERTIES ('{_OWN_TABLE}' = 'true')")
         return self.read(name)
 
     def read(self, name: str) -> DataFrame:
@@ -123,14 +148,17 @@ class TableStore:
     def exists(self, name: str) -> bool:
         return path_exists(self.spark, self.path(name))
 
-    def register_views(self, names: Iterable[str]) -> list[str]:
-        """Expose the stored tables among ``names`` to SQL as temporary views; list those found."""
-        found = []
-        for n in names:
-            if self.exists(n):
-                self.read(n).createOrReplaceTempView(n)
-                found.append(n)
-        return found
+    def sql(self, query: str, names: Iterable[str]) -> DataFrame:
+        """Run ``query`` over the stored tables among ``names``; errors reach the caller.
+
+        The tables are views of a session of their own, so queries over different stores can run at
+        the same time, and views of the caller's session are neither seen nor replaced.
+        """
+        own = self.spark.newSession()
+        for name in names:
+            if self.exists(name):
+                own.read.parquet(self.path(name)).createOrReplaceTempView(name)
+        return own.sql(query)
 
     def row_counts(self, names: Sequence[str], name_col: str = "table_name",
                    count_col: str = "row_count") -> DataFrame:

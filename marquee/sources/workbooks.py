@@ -25,8 +25,9 @@ from collections.abc import Iterator, Sequence
 from xml.etree import ElementTree as ET
 
 import pandas as pd
+from pyarrow import fs
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -276,6 +277,22 @@ def read_workbook_folder(spark: SparkSession, folder: str) -> DataFrame:
                  .option("recursiveFileLookup", "true").load(folder))
 
 
+def restore_files(files: DataFrame, folder: str) -> None:
+    """Write archived files (``path``, ``content``) back as files below ``folder``, in parallel.
+
+    ``folder`` may be on any store that executors share and Arrow can write to, such as HDFS or S3.
+    """
+    def save(rows: Iterator[Row]) -> None:
+        store, root = fs.FileSystem.from_uri(folder)
+        for row in rows:
+            path = posixpath.join(root, row.path)
+            store.create_dir(posixpath.dirname(path))
+            with store.open_output_stream(path) as out:
+                out.write(row.content)
+
+    files.select("path", "content").foreachPartition(save)
+
+
 def decode_workbooks(files: DataFrame, columns: Sequence[str],
                      int_columns: Sequence[str] = ()) -> DataFrame:
     """Decode a listing of workbooks (``path``, ``content``) into sheet rows plus quarantine rows.

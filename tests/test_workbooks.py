@@ -157,6 +157,14 @@ def test_folder_load_sets_broken_files_aside(spark, scratch_dir):
     assert [r.path[-6:] for r in spark.read.parquet(f"{root}/workbook_quarantine").collect()] == ["b.xlsx"]
 
 
+def test_archived_workbooks_load_as_files(spark, scratch_dir):
+    files = [("2021/a.xlsx", make_workbook(sample_rows(), SHARED)), ("2021/b/cut.xlsx", b"made-up broken file")]
+    spark.createDataFrame(files, "path string, content binary").write.parquet(f"{scratch_dir}/workbook_files.parquet")
+    counts = dict(tuple(r) for r in jobs.load_archived_workbooks(spark, scratch_dir, root=f"{scratch_dir}/tables").collect())
+    assert counts["titles"] == 3 and len(counts) == 8
+    assert [r.path[-7:] for r in spark.read.parquet(f"{scratch_dir}/tables/workbook_quarantine").collect()] == ["cut.xlsx"[1:]]
+
+
 def test_missing_folder_raises(spark, scratch_dir):
     from pyspark.errors import AnalysisException
 
