@@ -24,28 +24,29 @@ UNKNOWN = "und"
 
 @dataclass(frozen=True)
 class LanguageFilters:
-    """``masks`` has 2**bits positions; bit ``i`` of each stands for ``languages[i]``."""
+    """``masks`` has a row of 2**bits positions for every 64 languages; bit ``i`` of row ``r`` stands for ``languages[64 * r + i]``."""
 
     languages: list[str]
     masks: np.ndarray
     width: int
 
     def positions(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        bits = int(len(self.masks)).bit_length() - 1
+        bits = self.masks.shape[1].bit_length() - 1
         return ((hashes >> np.uint64(64 - bits)).astype(np.int64),
-                (hashes & np.uint64(len(self.masks) - 1)).astype(np.int64))
+                (hashes & np.uint64(self.masks.shape[1] - 1)).astype(np.int64))
 
     def shares(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """For each text and language, the share of n-grams that the language contains."""
         grams = rolling_hashes(ASCII_LOWER[data], self.width)
         first, second = self.positions(grams)
-        found = self.masks[first] & self.masks[second]
+        found = self.masks[:, first] & self.masks[:, second]
         # Windows that reach into the next text don't count.
         ends = np.maximum(offsets[1:] - self.width + 1, offsets[:-1])
         out = np.zeros((len(ends), len(self.languages)))
         for i in range(len(self.languages)):
-            hits = np.append(0, np.cumsum((found >> np.uint64(i)) & np.uint64(1), dtype=np.int64))
-            chance = np.mean((self.masks >> np.uint64(i)) & np.uint64(1)) ** 2
+            row, bit = i // 64, np.uint64(i % 64)
+            hits = np.append(0, np.cumsum((found[row] >> bit) & np.uint64(1), dtype=np.int64))
+            chance = np.mean((self.masks[row] >> bit) & np.uint64(1)) ** 2
             last = np.minimum(ends, len(grams))
             start = np.minimum(offsets[:-1], last)
             share = (hits[last] - hits[start]) / np.maximum(last - start, 1)
@@ -58,7 +59,7 @@ def fit_language_filters(docs: DataFrame, text_col: str = "text", lang_col: str
     """Build the filters from all labelled texts of ``docs``; rows with a NULL language are left out.
 
     A language's filter takes the n-grams that make up at least ``min_share`` of its n-grams, so it
-    holds at most ``1 / min_share`` of them whatever the corpus holds. Up to 64 languages fit.
+    holds at most ``1 / min_share`` of them whatever the corpus holds. Every 64 languages take 8 MB.
     """
     labelled = docs.where(docs[lang_col].isNotNull()).select(docs[lang_col].alias("lang"), docs[text_col].alias("text"))
 
@@ -81,16 +82,14 @@ def fit_language_filters(docs: DataFrame, text_col: str = "text", lang_col: str
     counts = labelled.mapInArrow(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     counts = counts.persist()
     try:
-        totals = {r.lang: r.n for r in counts.groupBy("lang").agg(F.sum("n").alias("n")).limit(65).collect()}
-        if len(totals) > 64:
-            raise ValueError("the filters hold up to 64 languages")
+        totals = {r.lang: r.n for r in counts.groupBy("lang").agg(F.sum("n").alias("n")).collect()}
         languages = sorted(totals)
-        masks = np.zeros(1 << bits, dtype=np.uint64)
+        masks = np.zeros((-(-len(languages) // 64), 1 << bits), dtype=np.uint64)
         filters = LanguageFilters(languages, masks, width)
         for i, lang in enumerate(languages):
             common = counts.where((F.col("lang") == lang) & (F.col("n") >= min_share * totals[lang])).select("gram").toPandas()
             for at in filters.positions(common["gram"].to_numpy().view(np.uint64)):
-                masks[at] |= np.uint64(1 << i)
+                masks[i // 64, at] |= np.uint64(1 << i % 64)
     finally:
         counts.unpersist()
     return filters

@@ -110,9 +110,10 @@ def measure_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     """
     results = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
                "clean_text", "kept")
-    others = [docs[c] for c in docs.columns if c not in (id_col, text_col, *results)]
+    others = [c for c in docs.columns if c not in (id_col, text_col, *results)]
     text = F.coalesce(docs[text_col], F.lit(""))
-    rows = docs.select(docs[id_col], *others, docs[text_col], _words(text).alias("__words"),
+    # Other columns travel as one, so that none can share a name with a step.
+    rows = docs.select(docs[id_col], F.struct(F.lit(0), *[docs[c] for c in others]).alias("other columns"), docs[text_col], _words(text).alias("__words"),
                        F.filter(F.split(text, "\n"), lambda x: x.rlike(WORD)).alias("__lines"))
     rows = rows.withColumns({
         "__hashes": F.transform("__words", lambda w: F.xxhash64(w)),
@@ -136,22 +137,20 @@ def measure_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                               (s + window).alias("end")),
         lambda a: a.n)
     rows = rows.select(
-        id_col, *[c for c in rows.columns if c not in (id_col, text_col) and not c.startswith("__")],
-        text_col,
+        id_col, "other columns", text_col,
         F.size("__words").cast("long").alias("n_words"),
         F.length(F.array_join("__words", "")).cast("long").alias("word_chars"),
         F.regexp_count(F.coalesce(F.col(text_col), F.lit("")), F.lit(r"[#*$%&|<>]"))
          .cast("long").alias("n_symbols"),
         (F.size("__lines") - F.size(F.array_distinct("__lines"))).cast("long").alias("n_dup_lines"),
         F.coalesce(covered, F.lit(0)).cast("long").alias("n_repeat_words"),
-        (F.length(F.array_join("__passed", "")) / F.nullif(F.length(F.array_join("__lines", "")), F.lit(0))).alias("__left"),
+        (F.length(F.array_join("__passed", "")) / F.nullif(F.length(F.array_join("__lines", "")), F.lit(0))).alias("share left"),
         F.array_join("__passed", "\n").alias("clean_text"))
     failed = (F.col("n_words") < min_words) | (
         100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
-    enough = F.coalesce(F.col("__left") >= 1 - rules.max_lost_share, F.lit(False))
-    return (rows.withColumn("base_failed", failed)
-                .withColumn("kept", ~F.col("base_failed") & enough)
-                .drop("__left"))
+    enough = F.coalesce(F.col("share left") >= 1 - rules.max_lost_share, F.lit(False))
+    rows = rows.withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & enough)
+    return rows.select(id_col, *[F.col("other columns")[c].alias(c) for c in others], text_col, *results)
 
 
 def clean_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:

@@ -99,10 +99,11 @@ def mixing_schedule(targets: DataFrame, block_words: int) -> DataFrame:
     slots = _sum_before(slots, F.floor(F.col("slot") / _CHUNK), ["slot"], F.lit(1), "rank")
     # Points miss a share by a few slots at most. Surplus slots are left out; missing ones follow.
     given = slots.groupBy("key").agg(F.count("*").alias("given"))
-    missing = (plan.join(given, "key", "left").withColumn("given", F.coalesce("given", F.lit(0)))
+    everyone = F.sum("slots").over(Window.partitionBy(F.lit(0)))
+    missing = (plan.withColumn("all", everyone).join(given, "key", "left").withColumn("given", F.coalesce("given", F.lit(0)))
                    .where("given < slots")
-                   .select(F.lit(None).cast("long").alias("slot"), "key",
-                           F.explode(F.sequence(F.col("given"), F.col("slots") - 1)).alias("rank")))
+                   .select("all", "key", F.explode(F.sequence(F.col("given"), F.col("slots") - 1)).alias("rank"))
+                   .select((F.col("all") + F.col("rank")).alias("slot"), "key", "rank"))
     return (slots.select("slot", "key", "rank").unionByName(missing)
                  .join(plan, "key").where("rank < slots")
                  .select("slot", "key", (F.col("rank") % F.col("blocks")).alias("block"),
@@ -114,8 +115,9 @@ def mix_documents(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), budget_
                   text_col: str = "text", source_col: str = "source", carry: Sequence[str] = ()) -> DataFrame:
     """How many words the mix takes from every document.
 
-    Returns ``id_col``, ``size`` (words in the text), ``source_size``, ``target``, ``taken`` and the
-    columns named in ``carry``, which can be sorted and tell apart rows that share an id.
+    Returns ``id_col``, ``size`` (words in the text), ``source_size``, ``target``, ``taken``, ``slots``
+    and the columns named in ``carry``, which can be sorted and tell apart rows that share an id.
+    ``slots`` says where in the mix the document begins, each time that it is taken.
     ``taken`` counts repeats: 1.5 times the size means one whole pass and half of another. Sources
     rank by code point with NULL last; NULL is a source of its own. NULL, empty and blank texts
     have size 0 and nothing is taken. The shuffled order depends on the ids and ``seed`` alone, so
@@ -130,7 +132,7 @@ def mix_documents(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), budget_
     targets = source_targets(sizes, weights, budget_share, max_repeats)
     uses = (mixing_schedule(targets, block_words).groupBy("key", "block")
             .agg(F.count(F.when(F.col("words").isNull(), 1)).alias("whole"),
-                 F.coalesce(F.max("words"), F.lit(0)).alias("part")))
+                 F.coalesce(F.max("words"), F.lit(0)).alias("part"), F.sort_array(F.collect_list("slot")).alias("slots")))
     rows = _sum_before(rows, F.shiftright("place", 52), ["place", "id", "size", *carry], F.col("size"), "start")
     end = F.col("start") + F.col("size")
     parts = rows.where("size > 0").select(
@@ -141,30 +143,35 @@ def mix_documents(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), budget_
     taken = (parts.join(uses, ["key", "block"])
                   .groupBy("id", "start", "key")
                   .agg(F.sum(F.col("whole") * (high - low)
-                             + F.greatest(F.least(high, F.col("part")) - low, F.lit(0))).alias("taken")))
+                             + F.greatest(F.least(high, F.col("part")) - low, F.lit(0))).alias("taken"),
+                       F.min_by("slots", "block").alias("slots")))
     # A text without words starts where the next one does.
     used = F.when(F.col("size") > 0, F.col("taken"))
     return (rows.join(taken, ["id", "start", "key"], "left").join(targets, "key")
                 .select(F.col("id").alias(id_col), "size", "source_size", "target",
-                        F.coalesce(used, F.lit(0)).cast("long").alias("taken"), *carry))
+                        F.coalesce(used, F.lit(0)).cast("long").alias("taken"),
+                        F.when(used > 0, F.col("slots")).alias("slots"), *carry))
 
 
-def mixed_corpus(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
-    """The documents as the mix takes them, with the columns of ``docs``; see :func:`mix_documents`.
+def mixed_corpus(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", **options) -> DataFrame:
+    """The documents in the order in which the mix takes them, with the columns of ``docs``; see :func:`mix_documents`.
 
-    A document comes once for every time it is begun. Where the mix ends inside a document, its
+    A document comes once for every time it is begun, at its slot of the schedule, so any long stretch of the
+    result holds the sources in nearly their target shares. Where the mix ends inside a document, its
     last copy holds only the words taken, joined by single spaces. Repeated rows are taken each on
     its own.
     """
     # A hash of the whole row tells apart rows that share an id. Rows that are equal throughout can
     # stand for each other, so one of them is joined to what is taken of each.
-    columns, docs = docs.columns, docs.withColumn("__row", F.xxhash64(*docs.columns))
-    taken = mix_documents(docs, id_col=id_col, text_col=text_col, carry=["__row"], **options).where("taken > 0").select(
-        id_col, "__row", F.col("size").alias("__size"), F.col("taken").alias("__taken"))
-    size, total = F.col("__size"), F.col("__taken")
+    columns = docs.columns
+    rows = docs.select(docs[id_col].alias("id"), docs[text_col].alias("text"), docs[source_col].alias("source"),
+                       F.struct(*columns).alias("row"), F.xxhash64(*columns).alias("mark"))
+    taken = mix_documents(rows, id_col="id", carry=["mark"], **options).where("taken > 0").select("id", "mark", "size", "taken", "slots")
+    size, total = F.col("size"), F.col("taken")
     copies = F.sequence(F.lit(0).cast("long"), F.floor((total - 1) / size))
-    rows = docs.dropDuplicates([id_col, "__row"]).join(taken, [id_col, "__row"]).withColumn(
-        "__left", F.explode(F.transform(copies, lambda i: F.least(total - i * size, size))))
-    words = F.slice(F.regexp_extract_all(text_col, F.lit(WORD), F.lit(0)), 1, F.col("__left").cast("int"))
-    text = F.when(F.col("__left") < size, F.array_join(words, " ")).otherwise(F.col(text_col))
-    return rows.withColumn(text_col, text).select(*columns)
+    begun = F.transform(copies, lambda i: F.struct(
+        F.least(total - i * size, size).alias("words"), F.coalesce(F.get("slots", i.cast("int")), F.element_at("slots", -1)).alias("slot")))
+    mixed = rows.select("id", "text", "row", "mark").dropDuplicates(["id", "mark"]).join(taken, ["id", "mark"]).withColumn("copy", F.explode(begun))
+    words = F.slice(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)), 1, F.col("copy.words").cast("int"))
+    text = F.when(F.col("copy.words") < size, F.array_join(words, " ")).otherwise(F.col("text"))
+    return mixed.orderBy("copy.slot", "mark").select(*[text.alias(c) if c == text_col else F.col("row")[c].alias(c) for c in columns])

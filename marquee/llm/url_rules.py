@@ -119,6 +119,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], default: str = "allow
                                 "verdict": [r.verdict if r else default for r in found]}, dtype=object)
 
     others = [c for c in pages.columns if c not in ("host", "path", "rule", "verdict")]
-    out = pages.select(*others, url_host(pages[url_col]).alias("host"), url_path(pages[url_col]).alias("path"))
-    return out.withColumn("__judged", judge("host", "path")).select(
-        *others, "host", "path", "__judged.rule", "__judged.verdict")
+    # The page's own columns travel as one, so that none can share a name with a step.
+    out = pages.select(F.struct(F.lit(0), *others).alias("page"), url_host(pages[url_col]).alias("host"), url_path(pages[url_col]).alias("path"))
+    return out.withColumn("judged", judge("host", "path")).select(
+        *[F.col("page")[c].alias(c) for c in others], "host", "path", "judged.rule", "judged.verdict")

@@ -116,6 +116,39 @@ def test_bands_reach_the_recall():
     assert 1 - (1 - 0.8 ** rows) ** bands >= 0.999 and bands * rows <= 160
 
 
+def plain_model(learned: dict[int, list]):
+    """A modified Kneser-Ney model of word pairs over texts that end in None, as a function of a text."""
+    pairs = Counter((a, b) for ws in learned.values() for a, b in zip(["<start>", *ws], ws))
+    follows, words = Counter(b for _, b in pairs), {w for ws in learned.values() for w in ws}
+
+    def discounts(counts) -> list[float]:
+        n = [sum(c == k for c in counts) for k in (1, 2, 3, 4)]
+        if 0 in n[:3]:
+            return [0, 0.5, 0.75, 0.9]
+        y = n[0] / (n[0] + 2 * n[1])
+        raw = [1 - 2 * y * n[1] / n[0], 2 - 3 * y * n[2] / n[1], 3 - 4 * y * n[3] / n[2]]
+        return [0, *[min(max(r, 0.05), top) for r, top in zip(raw, (0.95, 1.9, 2.85))]]
+
+    low, high = discounts(follows.values()), discounts(pairs.values())
+    spare = sum(low[min(n, 3)] for n in follows.values())
+    after = {}
+    for (a, _), n in pairs.items():
+        total, rest = after.get(a, (0, 0))
+        after[a] = total + n, rest + high[min(n, 3)]
+
+    def score(text: list) -> float:
+        out = 0.0
+        for a, b in zip(["<start>", *text], text):
+            prob = (follows[b] - low[min(follows[b], 3)] + spare / (len(words) + 1)) / len(pairs)
+            if a in after:
+                total, rest = after[a]
+                prob = (pairs[a, b] - high[min(pairs[a, b], 3)] + rest * prob) / total
+            out += log10(prob)
+        return out
+
+    return score
+
+
 def test_model_scores(docs, texts):
     fold = {i: zlib.crc32(str(i).encode()) % 5 for i in texts}
     got = by_id(score_texts(docs, F.crc32(F.col("doc_id").cast("string")) % 5 != 1, shard_bytes=20_000))
@@ -127,6 +160,9 @@ def test_model_scores(docs, texts):
         assert got[i].base_score == pytest.approx(sum(log10((counts[w] + 0.5) / (total + 0.5 * (len(counts) + 1))) for w in words))
         assert got[i].score < 0
     assert got[19].score > got[19].base_score
+    expected = plain_model({i: words for i, words in tokens.items() if fold[i] != 1})
+    for i, words in tokens.items():
+        assert got[i].score == pytest.approx(expected(words)), i
 
 
 def test_tokens_match_the_library(docs, texts):
@@ -219,6 +255,38 @@ def test_mix_takes_repeated_rows_each_on_its_own(spark):
     assert mixed == taken
 
 
+def test_mix_follows_the_schedule(spark):
+    """Made-up documents of one size: every stretch of the mix holds the sources in their shares of 3, 1 and 2."""
+    data = spark.createDataFrame([(i, invented(i, 20), "xx", "abc"[i % 3], "w") for i in range(900)], SCHEMA)
+    options = {"block_words": 20, "budget_share": 0.5, "max_repeats": 1}
+    order = [r.source for r in mixed_corpus(data, **options).collect()]
+    for start in range(0, len(order) - 60, 10):
+        found = Counter(order[start:start + 60])
+        assert abs(found["a"] - 30) <= 3 and abs(found["b"] - 10) <= 3 and abs(found["c"] - 20) <= 3, start
+    slots = {r.doc_id: r.slots for r in mix_documents(data, **options).collect()}
+    taken = sorted(s[0] for s in slots.values() if s)
+    assert len(taken) == len(order) and len(set(taken)) == len(taken)
+
+
+def test_other_columns_may_have_any_name(spark):
+    """Made-up columns named like steps inside the operators come through unchanged."""
+    names = ["__words", "__left", "__row", "size", "slots", "mark", "row", "share left", "kept columns"]
+    data = spark.createDataFrame([(i, invented(i, 60), "s", *map(str, range(len(names)))) for i in range(3)], ["doc_id", "text", "source", *names])
+    for result in (measure_documents(data), clean_documents(data), mixed_corpus(data)):
+        assert set(data.columns) <= set(result.columns)
+        assert {tuple(r) for r in result.select(*names).collect()} == {tuple(map(str, range(len(names))))}
+
+
+def test_more_languages_than_a_mask_word_holds(spark):
+    """Seventy invented languages, each with syllables of its own."""
+    rng = random.Random(9)
+    parts = {f"l{i:02}": ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=4)) for _ in range(6)] for i in range(70)}
+    rows = [(i * 4 + k, " ".join("".join(rng.choices(p, k=2)) for _ in range(40)), lang) for i, (lang, p) in enumerate(parts.items()) for k in range(4)]
+    data = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = by_id(identify_languages(data.where("doc_id % 4 = 0"), fit_language_filters(data.where("doc_id % 4 > 0"))))
+    assert {i: r.lang_pred for i, r in found.items()} == {i: lang for i, _, lang in rows if i % 4 == 0}
+
+
 def test_near_duplicate_stage_keeps_repeated_rows_once(spark):
     """Made-up documents: a row delivered five times, with a copy under another id."""
     rows = [(1, invented(1, 40), "xx", "s", "w")] * 5 + [(2, invented(1, 40), "xx", "s", "w"), (3, invented(3, 40), "xx", "s", "w")]

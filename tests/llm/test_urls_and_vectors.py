@@ -20,9 +20,11 @@ def test_urls(spark):
         "http://a.net/es/://x.com/": ("a.net", "/es/://x.com/", "net/es/", "block"),
         "http://a.org/private/x": ("a.org", "/private/x", "org/priv", "block"),
         "http://a.com?/en/": ("a.com", "", None, "allow"), "no url": ("", "", None, "allow"), None: ("", "", None, "allow")}
-    pages = spark.createDataFrame([(i, u, "old") for i, u in enumerate(cases)], "page_id int, url string, verdict string")
-    got = {r.url: (r.host, r.path, r.rule, r.verdict) for r in judge_urls(pages, RULES).collect()}
-    assert got == cases
+    pages = spark.createDataFrame([(i, u, "old", "own") for i, u in enumerate(cases)], "page_id int, url string, verdict string, judged string")
+    rows = judge_urls(pages.unionByName(pages), RULES).collect()
+    assert {r.url: (r.host, r.path, r.rule, r.verdict) for r in rows} == cases
+    assert len(rows) == 2 * len(cases) and {r.judged for r in rows} == {"own"}
+    assert judge_urls(pages.where("false"), RULES).count() == 0
 
 
 def test_more_host_labels_win_over_a_longer_path():
