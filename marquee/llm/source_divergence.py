@@ -4,13 +4,11 @@ Texts are dealt to shards. A shard counts the white-space chunks of its document
 distinct chunk once to the task that owns it. There every chunk that any shard has is split into terms
 once, and the terms go back to the shards that asked, which join them to their counts. So the work of
 finding terms grows with the vocabulary, and a word that all documents share costs one message per
-shard. Most words are rare: shards first learn by hash which terms can be common enough to be kept,
-and only pass on the counts of these.
+shard. Texts of one source lie together, so a shard has each term in one or few groups only.
 """
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,8 +17,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marquee.llm.shard_exchange import deal_texts, pack, pack_numbers, ranges, unpack, unpack_numbers
-from marquee.llm.text_arrays import ASCII_LOWER, cut_strings, lookup, mix, text_buffer, word_hashes, word_spans
+from marquee.llm.shard_exchange import pack_numbers, ranges, unpack_numbers
+from marquee.llm.text_arrays import ASCII_LOWER, cut_strings, text_buffer, word_hashes, word_spans
 from marquee.sources.storage import use_checkpoints
 
 # What ends a term: every ASCII character but letters.
@@ -28,8 +26,9 @@ _BETWEEN_TERMS = np.zeros(256, dtype=bool)
 _BETWEEN_TERMS[[*range(0x00, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)]] = True
 
 SCALE = 10 ** 9  # shares are whole numbers of billionths
-_MESSAGE = "bucket int, shard int, kind string, data binary, numbers binary"
-_ARROW = pa.schema([("bucket", pa.int32()), ("shard", pa.int32()), ("kind", pa.string()), ("data", pa.binary()), ("numbers", pa.binary())])
+MOST_GROUPS = 100_000  # groups of language and source whose places are sent to all tasks
+_MESSAGE = "bucket int, shard int, data binary, numbers binary"
+_ARROW = pa.schema([("bucket", pa.int32()), ("shard", pa.int32()), ("data", pa.binary()), ("numbers", pa.binary())])
 
 
 def _chunks(texts: pa.ChunkedArray) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -77,7 +76,7 @@ class _Occurrences:
         order, owners = _by_owner(chunks, shards)
         places = dict(owners)
         changed, terms = [np.zeros(0, dtype=np.int64)], [chunks[:0]]
-        for bucket, data, marks in zip(*(replies.filter(pc.equal(replies["kind"], "terms"))[c] for c in ("bucket", "data", "numbers"))):
+        for bucket, data, marks in zip(*(replies[c] for c in ("bucket", "data", "numbers"))):
             mine = order[places[bucket.as_py()]]
             differs = np.unpackbits(np.frombuffer(marks.as_buffer(), dtype=np.uint8), count=len(mine)).astype(bool)
             changed.append(mine[differs])
@@ -94,32 +93,41 @@ class _Occurrences:
         self.terms = coded.dictionary
         self.term = coded.indices.to_numpy(zero_copy_only=False).astype(np.int64)[place]
         self.text = np.repeat(text, sizes)
-        # Languages by number, and a key for every term in each language.
-        langs = part["lang"].combine_chunks().dictionary_encode()
-        self.lang = langs.indices.to_numpy(zero_copy_only=False).astype(np.int64)
-        seeds = [int.from_bytes(hashlib.blake2b(name.encode(), digest_size=8).digest(), "little") for name in langs.dictionary.to_pylist()]
-        self._seeds = np.array(seeds, dtype=np.uint64)
-        self._hashes = word_hashes(*text_buffer(self.terms))[0]
 
-    def keys(self, lang: np.ndarray, term: np.ndarray) -> np.ndarray:
-        return mix(self._hashes[term] + self._seeds[lang])
+
+def _deal(docs: DataFrame, id_col: str, text_col: str, lang_col: str, source_col: str, shard_bytes: int) -> tuple[DataFrame, int]:
+    """``lang``, ``source``, ``text`` and ``shard`` of every document, and how many shards there are.
+
+    Groups follow one another on a line as long as all texts, and a hash of the id places a document
+    within its group. The line is cut into equal shards, so a large group is divided and small ones share.
+    """
+    texts = docs.select(docs[id_col].alias("id"), docs[text_col].alias("text"), F.coalesce(docs[lang_col], F.lit("")).alias("lang"),
+                        F.coalesce(docs[source_col], F.lit("")).alias("source"))
+    sizes = texts.groupBy("lang", "source").agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0)).alias("bytes"))
+    groups, total = sizes.agg(F.count("*"), F.coalesce(F.sum("bytes"), F.lit(0))).first()
+    shards = int(total // shard_bytes + 1)
+    chance = F.xxhash64("id") / F.lit(2.0 ** 64) + 0.5
+    if groups <= MOST_GROUPS:
+        before = F.sum("bytes").over(Window.orderBy("lang", "source")) - F.col("bytes")
+        texts = texts.join(F.broadcast(sizes.withColumn("before", before)), ["lang", "source"])
+        chance = (F.col("before") + chance * F.col("bytes")) / F.lit(max(total, 1))
+    shard = F.least(F.floor(chance * shards), F.lit(shards - 1)).cast("int")
+    return texts.select("lang", "source", "text", shard.alias("shard")).repartition(shards, "shard"), shards
 
 
 def count_terms(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", source_col: str = "source",
-                min_documents: int = 1, shard_bytes: int = 8 << 20) -> DataFrame:
-    """``lang``, ``source``, ``term``, ``documents`` and ``occurrences`` of terms in every group.
+                shard_bytes: int = 8 << 20) -> DataFrame:
+    """``lang``, ``source``, ``term``, ``documents`` and ``occurrences`` of every term in every group.
 
-    A term is a run of letters and characters beyond ASCII, with A-Z in lower case. All terms that
-    ``min_documents`` documents of their language have are there; rarer ones may be.
+    A term is a run of letters and characters beyond ASCII, with A-Z in lower case.
     """
-    clean = {"lang": F.coalesce(docs[lang_col], F.lit("")), "source": F.coalesce(docs[source_col], F.lit(""))}
-    texts, shards = deal_texts(docs, id_col, text_col, shard_bytes, **clean)
+    texts, shards = _deal(docs, id_col, text_col, lang_col, source_col, shard_bytes)
 
     def ask(part: pa.Table) -> pa.Table:
         chunks, _, _ = _chunks(part["text"])
         order, owners = _by_owner(chunks, shards)
         chunks, shard = chunks.take(pa.array(order)), part["shard"][0].as_py()
-        return pa.Table.from_pylist([{"bucket": b, "shard": shard, "kind": "chunks", "data": _joined(chunks[at]), "numbers": pack_numbers(np.array([at.stop - at.start]))}
+        return pa.Table.from_pylist([{"bucket": b, "shard": shard, "data": _joined(chunks[at]), "numbers": pack_numbers(np.array([at.stop - at.start]))}
                                      for b, at in owners], schema=_ARROW)
 
     def answer(part: pa.Table) -> pa.Table:
@@ -132,34 +140,13 @@ def count_terms(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         for bucket, shard, mine in zip(part["bucket"].to_pylist(), part["shard"].to_pylist(), asked):
             number, at = numbers[at:at + len(mine)], at + len(mine)
             marks = differs[number]
-            rows.append({"bucket": bucket, "shard": shard, "kind": "terms", "data": _joined(terms.take(pa.array(number[marks]))), "numbers": np.packbits(marks).tobytes()})
+            rows.append({"bucket": bucket, "shard": shard, "data": _joined(terms.take(pa.array(number[marks]))), "numbers": np.packbits(marks).tobytes()})
         return pa.Table.from_pylist(rows, schema=_ARROW)
 
-    def count_documents(part: pa.Table, replies: pa.Table) -> pa.Table:
-        found, shard = _Occurrences(part, replies, shards), part["shard"][0].as_py()
-        n = max(len(found.terms), 1)
-        pairs = np.unique(found.text * n + found.term)
-        groups, times = np.unique(found.lang[pairs // n] * n + pairs % n, return_counts=True)
-        keys = found.keys(groups // n, groups % n)
-        by = np.argsort(keys)
-        keys, times = keys[by], times[by]
-        return pa.Table.from_pylist([{"bucket": b, "shard": shard, "kind": "counts", "data": pack(keys[at]), "numbers": pack_numbers(times[at])}
-                                     for b, at in ranges(keys, shards)], schema=_ARROW)
-
-    def find_common(part: pa.Table) -> pa.Table:
-        asked = [unpack(k) for k in part["data"]]
-        keys, at = np.unique(np.concatenate(asked), return_inverse=True)
-        common = keys[np.bincount(at, np.concatenate([unpack_numbers(n) for n in part["numbers"]])) >= min_documents]
-        return pa.Table.from_pylist([{"bucket": 0, "shard": s, "kind": "common", "data": pack(k[lookup(common, k)[1]]), "numbers": b""}
-                                     for s, k in zip(part["shard"].to_pylist(), asked)], schema=_ARROW)
-
     def count(part: pa.Table, replies: pa.Table) -> pa.Table:
         found = _Occurrences(part, replies, shards)
         n = max(len(found.terms), 1)
-        common = [unpack(k) for k in replies.filter(pc.equal(replies["kind"], "common"))["data"]]
-        common = np.sort(np.concatenate([np.zeros(0, dtype=np.uint64), *common]))
-        kept = lookup(common, found.keys(found.lang[found.text], found.term))[1]
-        by_text, times = np.unique(found.text[kept] * n + found.term[kept], return_counts=True)
+        by_text, times = np.unique(found.text * n + found.term, return_counts=True)
         groups = pa.table({"lang": part["lang"], "source": part["source"]})
         names = groups.group_by(["lang", "source"]).aggregate([])
         group = pc.index_in(_keys(groups), value_set=_keys(names)).to_numpy(zero_copy_only=False)
@@ -171,8 +158,7 @@ def count_terms(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
     by_shard = texts.groupBy("shard")
     terms = by_shard.applyInArrow(ask, _MESSAGE).groupBy("bucket").applyInArrow(answer, _MESSAGE)
-    common = by_shard.cogroup(terms.groupBy("shard")).applyInArrow(count_documents, _MESSAGE).groupBy("bucket").applyInArrow(find_common, _MESSAGE)
-    counts = by_shard.cogroup(terms.unionByName(common).groupBy("shard")).applyInArrow(
+    counts = by_shard.cogroup(terms.groupBy("shard")).applyInArrow(
         count, "lang string, source string, term string, documents long, occurrences long")
     return counts.groupBy("lang", "source", "term").agg(F.sum("documents").alias("documents"), F.sum("occurrences").alias("occurrences"))
 
@@ -200,7 +186,7 @@ def source_divergence(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     pairs. Ids should be unique; repeated rows count as separate documents.
     """
     use_checkpoints(docs.sparkSession)
-    counts = count_terms(docs, id_col, text_col, lang_col, source_col, min_documents, shard_bytes)
+    counts = count_terms(docs, id_col, text_col, lang_col, source_col, shard_bytes)
     # One row per kept term of a language, with a count for each source that has it.
     kept = (counts.groupBy("lang", "term").agg(F.sum("documents").alias("documents"), F.sum("occurrences").alias("total"),
                                                F.map_from_entries(F.collect_list(F.struct("source", "occurrences"))).alias("counts"))
