@@ -69,7 +69,7 @@ def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Toxicity of every document, learned from labels outside the held-out fifth."""
     docs = _table(spark, source_dir, "documents").select("doc_id", "text")
     labels = _table(spark, source_dir, "labels").where("toxic IS NOT NULL").select("doc_id", "toxic")
-    model = fit_toxicity(docs.where(_fold(5) != 0).join(labels, "doc_id"))
+    model = fit_toxicity(docs, labels.where(_fold(5) != 0))
     return score_toxicity(docs, model).select(
         "doc_id", (_fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 

@@ -124,26 +124,25 @@ def _fit_counts(sequences: np.ndarray, n: np.ndarray, clear: float = 4.0) -> Tox
     return ToxicityModel(sequences[apart], np.log(prob[apart, 1] / prob[apart, 0]))
 
 
-def fit_toxicity(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
+def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
                  max_documents: int = 4000) -> ToxicityModel:
     """Fit both class models and the score's scale on a bounded sample of labelled documents.
 
-    The sample takes about ``max_documents`` of each class, or all if there are fewer. A hash of the id
-    decides, so no other text is read or sorted. Three quarters give the counts; the others, which the counts don't know, set the scale. There
+    ``labels`` has ``id_col`` and ``label_col``. The sample takes about ``max_documents`` of each class, or
+    all if there are fewer. A hash of the id decides, before any text is read, and no text outside the sample is moved. Three quarters give the counts; the others, which the counts don't know, set the scale. There
     each class weighs as much as it has among all labelled rows, so a score means the same whatever
     part of them the sample holds. Rows without a label are left out. Equal texts count once, as toxic if
     any of them is. If a class is missing, all scores lean to the other one.
     """
-    use_checkpoints(labelled.sparkSession)
-    # Evenly spread from 0 to 1.
-    place = F.xxhash64(labelled[id_col]) / F.lit(2.0 ** 64) + 0.5
-    label = labelled[label_col].cast("int")
-    totals = labelled.agg(*[F.count_if(label == c) for c in (0, 1)]).first()
-    shares = [min(1.0, max_documents / max(n, 1)) for n in totals]
-    # The first condition needs no label, so it applies before labels are joined to texts.
-    sample = (labelled.where(place <= max(shares)).where(F.when(label == 0, place <= shares[0]).when(label == 1, place <= shares[1]))
-                      .groupBy(labelled[text_col].alias("text")).agg(F.max(label).alias("label"))
-                      .withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(4))).checkpoint())
+    use_checkpoints(docs.sparkSession)
+    labels = labels.select(labels[id_col].alias("id"), labels[label_col].cast("int").alias("label"))
+    totals = labels.agg(*[F.count_if(F.col("label") == c) for c in (0, 1)]).first()
+    # A number that is evenly spread from 0 to 1.
+    place, shares = F.xxhash64("id") / F.lit(2.0 ** 64) + 0.5, [min(1.0, max_documents / max(n, 1)) for n in totals]
+    chosen = labels.where(F.when(F.col("label") == 0, place <= shares[0]).when(F.col("label") == 1, place <= shares[1]))
+    sample = (docs.select(docs[id_col].alias("id"), docs[text_col].alias("text")).join(F.broadcast(chosen), "id")
+                  .groupBy("text").agg(F.max("label").alias("label"))
+                  .withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(4))).checkpoint())
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

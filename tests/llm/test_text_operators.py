@@ -308,7 +308,7 @@ def test_languages_and_toxicity_on_held_out_texts(spark):
     found = by_id(identify_languages(held, fit_language_filters(learn)))
     assert all(found[i].lang_pred == "xy"[i % 2] and 0.5 < found[i].score <= 1 for i in range(180, 240))
     assert all(found[i].lang_pred == "und" and found[i].score == 0 for i in (900, 901, 902))
-    scores = by_id(score_toxicity(held, fit_toxicity(learn)))
+    scores = by_id(score_toxicity(held, fit_toxicity(learn, learn)))
     assert all((scores[i].score >= 0.5) == (i % 3 == 0) for i in range(180, 240))
     assert all(scores[i].score < 0.5 for i in (900, 901, 902))
 
@@ -317,7 +317,7 @@ def test_toxicity_scale_keeps_the_share_of_each_class(spark):
     """Made-up labels that have nothing to do with the texts: every score is the share of toxic ones."""
     data = spark.createDataFrame([(i, invented(i, 20), int(i % 10 == 0)) for i in range(600)], "doc_id long, text string, toxic int")
     for most in (50, 1000):  # a sample with as many of each class, and one with all rows
-        scores = [r.score for r in score_toxicity(data, fit_toxicity(data, max_documents=most)).collect()]
+        scores = [r.score for r in score_toxicity(data, fit_toxicity(data, data, max_documents=most)).collect()]
         assert np.mean(scores) == pytest.approx(0.1, abs=0.03), most
 
 
