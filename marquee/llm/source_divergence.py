@@ -160,7 +160,8 @@ def count_terms(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     terms = by_shard.applyInArrow(ask, _MESSAGE).groupBy("bucket").applyInArrow(answer, _MESSAGE)
     counts = by_shard.cogroup(terms.groupBy("shard")).applyInArrow(
         count, "lang string, source string, term string, documents long, occurrences long")
-    return counts.groupBy("lang", "source", "term").agg(F.sum("documents").alias("documents"), F.sum("occurrences").alias("occurrences"))
+    # Dealt by language and term, the rows need not move again to sum up a language's sources.
+    return counts.repartition("lang", "term").groupBy("lang", "source", "term").agg(F.sum("documents").alias("documents"), F.sum("occurrences").alias("occurrences"))
 
 
 def _keys(groups: pa.Table) -> pa.Array:
