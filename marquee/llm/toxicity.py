@@ -141,8 +141,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     place, shares = F.xxhash64("id") / F.lit(2.0 ** 64) + 0.5, [min(1.0, max_documents / max(n, 1)) for n in totals]
     chosen = labels.where(F.when(F.col("label") == 0, place <= shares[0]).when(F.col("label") == 1, place <= shares[1]))
     sample = (docs.select(docs[id_col].alias("id"), docs[text_col].alias("text")).join(F.broadcast(chosen), "id")
-                  .groupBy("text").agg(F.max("label").alias("label"))
-                  .withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(4))).checkpoint())
+                  .groupBy("text").agg(F.max("label").alias("label"), F.min("id").alias("id"))
+                  .withColumn("fold", F.pmod(F.shiftright(F.xxhash64("id"), 8), F.lit(4))).checkpoint())
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
