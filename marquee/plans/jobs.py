@@ -19,7 +19,7 @@ from marquee.functions.duration import category_of_value, leading_int
 from marquee.operators.cleaning import sentinel_to_null
 from marquee.operators.names import column_name_mapping
 from marquee.plans import (business, checks, library, loads, matching, profiling, reporting_dates, reports,
-                           summaries)
+                           suggestions, summaries)
 from marquee.plans import catalog as cat
 from marquee.sources import feeds, workbooks
 from marquee.sources.storage import TableStore, checkpoint_root, run_root
@@ -325,6 +325,11 @@ def people_index(spark: SparkSession, source_dir: str, root: str | None = None)
     return _store(spark, root).write("people", library.people_index(_catalog(spark, source_dir)))
 
 
+def similar_titles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten titles most like each title in genres and people."""
+    return suggestions.similar_titles(_catalog(spark, source_dir))
+
+
 # Report and dashboard presets -------------------------------------------------------------------
 
 def report_kpi_summary(spark: SparkSession, source_dir: str, as_of_year: int = AS_OF) -> DataFrame:

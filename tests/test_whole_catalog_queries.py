@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import product
+from math import log, sqrt
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from marquee.functions.text import UNICODE_WHITESPACE, strip_unicode
 from marquee.plans import business, jobs, loads
 from marquee.plans.catalog import CATALOG_COLUMNS, CATALOG_INPUT_COLUMNS, clean_catalog
 from marquee.plans.matching import match_partner_titles
+from marquee.plans.suggestions import similar_titles
 from marquee.sources import feeds
 
 SPACE = UNICODE_WHITESPACE
@@ -143,3 +145,35 @@ def test_short_and_spelled_differently(spark):
     table = spark.createDataFrame(rows, "show_id string, source string, title string, director string").select("*", F.lit("Movie").alias("type"), F.lit(2000).alias("release_year"))
     got = {(r.partner_id, r.main_id): (round(r.title_similarity, 3), round(r.director_similarity, 3)) for r in match_partner_titles(table).collect()}
     assert got == {("p1", "s1"): (round(11 / 12, 3), round(5 / 7, 3)), ("p2", "s2"): (1.0, round(5 / 8, 3))}
+
+
+def test_similar_titles(spark, source_dir):
+    """Against every pair of titles: all similarities are exact, and next to no place holds a worse title."""
+    tags = {}
+    for r in jobs.clean_catalog(spark, source_dir).where("show_id IS NOT NULL").collect():
+        named = {(kind, p.strip(SPACE)) for kind, cell in (("genre", r.listed_in), ("person", r.director), ("person", r.cast)) for p in (cell or "").split(",")}
+        tags[r.show_id] = {t for t in named if t[1] not in ("", "Unknown", "Not Available")}
+    held = Counter(t for own in tags.values() for t in own)
+    weight = {t: log(len(tags) / n) ** 2 for t, n in held.items()}
+    total = {i: sum(weight[t] for t in own) for i, own in tags.items()}
+    got = defaultdict(list)
+    for r in jobs.similar_titles(spark, source_dir).orderBy("show_id", "position").collect():
+        got[r.show_id].append(r)
+    places = worse = 0
+    for i, own in tags.items():
+        alike = {j: sum(weight[t] for t in own & other) / sqrt(total[i] * total[j]) for j, other in tags.items() if j != i and total[i] * total[j] > 0}
+        best = sorted((s for s in alike.values() if s > 0), reverse=True)[:10]
+        assert [r.position for r in got[i]] == list(range(1, len(got[i]) + 1)) and len({r.similar_id for r in got[i]}) == len(got[i])
+        assert [r.similarity for r in got[i]] == pytest.approx([alike[r.similar_id] for r in got[i]])
+        assert [r.similarity for r in got[i]] == sorted((r.similarity for r in got[i]), reverse=True)
+        places += len(best)
+        worse += len(best) - sum(r.similarity >= best[-1] - 1e-9 for r in got[i])
+    assert places > 0 and worse <= 0.01 * places
+
+
+def test_suggestions_without_tags(spark):
+    """Made-up titles: equal ones, one with nothing in common, one without tags, and an empty catalog."""
+    rows = [("a", "Ann", "Drama"), ("b", "Ann", "Drama"), ("c", "Bo", "Kids"), ("d", None, None), (None, "Ann", "Drama")]
+    table = spark.createDataFrame([(*r, None) for r in rows], "show_id string, director string, listed_in string, `cast` string")
+    assert sorted((r.show_id, r.similar_id, round(r.similarity, 9), r.position) for r in similar_titles(table).collect()) == [("a", "b", 1.0, 1), ("b", "a", 1.0, 1)]
+    assert similar_titles(table.where("false")).count() == 0
