@@ -11,12 +11,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.sources.storage import use_checkpoints
 
 LINKS = 16  # neighbours that a vector chooses in each layer; as many again may link back
+SEARCHED_AT_ONCE = 512  # queries that walk a graph side by side
 
 
 def _squares(vectors: np.ndarray) -> np.ndarray:
@@ -122,7 +124,7 @@ def _usable(vector: Column) -> Column:
 
 
 def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 10, id_col: str = "vec_id", vector_col: str = "embedding",
-                    shard_rows: int = 16384, beam: int = 96, query_block: int = 512) -> DataFrame:
+                    shard_rows: int = 16384, beam: int = 96, query_block: int = 4096) -> DataFrame:
     """The ``k`` nearest other vectors, by Euclidean distance, of every row that ``is_query`` marks.
 
     Returns ``query_id``, ``rank`` from 1, ``id_col`` and ``score``, the distance in double precision
@@ -132,7 +134,8 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 10, id_col: s
     answer can hold. Ids must be unique.
 
     A shard holds about ``shard_rows`` vectors, so the graph's cost grows in proportion to the input
-    and that of searching with queries times shards.
+    and that of searching with queries times shards. A graph is sent to a worker once for every
+    ``query_block`` queries.
     """
     use_checkpoints(vectors.sparkSession)
     rows = vectors.select(vectors[id_col].cast("long").alias("id"), vectors[vector_col].cast("array<double>").alias("vector"),
@@ -173,19 +176,21 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 10, id_col: s
                 for links_here in links:
                     found = np.frombuffer(links_here.as_buffer(), dtype=np.int32).reshape(-1, 2 * LINKS)
                     layers.append((np.arange(len(found)), found))
-                asked = queries.values
-                wanted = np.array(asked.field("vector").flatten()).reshape(len(asked), -1)
-                near = search_graph(data.astype(np.float32), layers, wanted.astype(np.float32), k + 1, beam)
-                query, slot = np.nonzero(near >= 0)
-                place = near[query, slot]
-                score = np.sqrt(((data[place] - wanted[query]) ** 2).sum(axis=1))
-                ends_ = np.frombuffer(ends.as_buffer(), dtype=np.int64)
-                counts = ends_[place + 1] - ends_[place]
-                at = np.repeat(ends_[place] - np.append(0, np.cumsum(counts)[:-1]), counts) + np.arange(counts.sum())
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.repeat(np.array(asked.field("id"))[query], counts)),
-                     pa.array(np.frombuffer(ids.as_buffer(), dtype=np.int64)[at]), pa.array(np.repeat(score, counts))],
-                    names=["query_id", "id", "score"])
+                ends_here, ids_here = np.frombuffer(ends.as_buffer(), dtype=np.int64), np.frombuffer(ids.as_buffer(), dtype=np.int64)
+                single = data.astype(np.float32)
+                for first in range(0, len(queries.values), SEARCHED_AT_ONCE):
+                    asked = queries.values[first:first + SEARCHED_AT_ONCE]
+                    wanted = np.array(pc.struct_field(asked, "vector").flatten()).reshape(len(asked), -1)
+                    near = search_graph(single, layers, wanted.astype(np.float32), k + 1, beam)
+                    query, slot = np.nonzero(near >= 0)
+                    place = near[query, slot]
+                    score = np.sqrt(((data[place] - wanted[query]) ** 2).sum(axis=1))
+                    counts = ends_here[place + 1] - ends_here[place]
+                    at = np.repeat(ends_here[place] - np.append(0, np.cumsum(counts)[:-1]), counts) + np.arange(counts.sum())
+                    asker = np.array(pc.struct_field(asked, "id"))[query]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.repeat(asker, counts)), pa.array(ids_here[at]), pa.array(np.repeat(score, counts))],
+                        names=["query_id", "id", "score"])
 
     found = (graphs.join(asking, ["size", "shard"]).select("size", "vectors", "links", "ids", "ends", "queries")
                    .mapInArrow(search, "query_id long, id long, score double").where("query_id <> id"))
