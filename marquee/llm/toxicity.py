@@ -129,9 +129,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     """Fit both class models and the score's scale on a bounded sample of labelled documents.
 
     ``labels`` has ``id_col`` and ``label_col``. The sample takes about ``max_documents`` of each class, or
-    all if there are fewer. A hash of the id decides, before any text is read, and no text outside the sample is moved. Three quarters give the counts; the others, which the counts don't know, set the scale. There
-    each class weighs as much as it has among all labelled rows, so a score means the same whatever
-    part of them the sample holds. Rows without a label are left out. Equal texts count once, as toxic if
+    all if there are fewer. A hash of the id decides, before any text is read, and no text outside the
+    sample is moved. Three quarters give the counts; the others, which the counts don't know, set the
+    scale. There each class weighs as much as it has among all labelled rows, so a score means the same
+    whatever part of them the sample holds. Rows without a label are left out. Equal texts count once, as toxic if
     any of them is. If a class is missing, all scores lean to the other one.
     """
     use_checkpoints(docs.sparkSession)
@@ -157,10 +158,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
                         [pa.array(found.view(np.int64)), pa.array(n * (1 - label)), pa.array(n * label)], names=["sequence", "n0", "n1"])
 
     counts = (sample.where("fold > 0").select("label", "text").mapInArrow(count, "sequence long, n0 long, n1 long")
-                    .groupBy("sequence").agg(F.sum("n0").alias("n0"), F.sum("n1").alias("n1")).toPandas())
-    sequences = counts["sequence"].to_numpy().view(np.uint64)
+                    .groupBy("sequence").agg(F.sum("n0").alias("n0"), F.sum("n1").alias("n1")).toArrow())
+    sequences = np.array(counts["sequence"]).view(np.uint64)
     order = np.argsort(sequences)
-    model = _fit_counts(sequences[order], counts[["n0", "n1"]].to_numpy(dtype=float)[order])
+    model = _fit_counts(sequences[order], np.stack([np.array(counts[c], dtype=float) for c in ("n0", "n1")], axis=1)[order])
     shared = sample.sparkSession.sparkContext.broadcast(model)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -169,8 +170,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0).cast(pa.int64()), pa.array(shared.value.difference(part.column(1)))], names=["label", "x"])
 
-    held = sample.where("fold = 0").select("label", "text").mapInArrow(compare, "label long, x double").toPandas()
-    slope, intercept = _fit_scale(held["x"].to_numpy(dtype=float), held["label"].to_numpy(dtype=int), np.array(totals, dtype=float))
+    held = sample.where("fold = 0").select("label", "text").mapInArrow(compare, "label long, x double").toArrow()
+    slope, intercept = _fit_scale(np.array(held["x"], dtype=float), np.array(held["label"], dtype=int), np.array(totals, dtype=float))
     return replace(model, slope=slope, intercept=intercept)
 
 
