@@ -1,11 +1,12 @@
 """Apply delivery files to a stored catalog one file at a time, in arrival order.
 
-The cleaned rows of all applied files stay in one table, partitioned by the file's number in order of
+The cleaned rows of all applied files stay in one table, each with its file's number in order of
 arrival. The catalog is a view of it: the first row per ``show_id`` by delivery position. So a file that
-arrives late but sorts earlier replaces stored titles without any row being rewritten.
+arrives late but sorts earlier replaces stored titles without any row being rewritten, and the catalog
+as it stood after each file can still be read.
 
-``rows/run=<n>/batch=<k>``  cleaned rows of file ``k``, staged by the run that began with file ``n``
-``applied/batch=<k>``       names file ``k``, its run and a digest of what it held; its rows count from here on
+``rows/run=<n>``       cleaned rows with their ``batch``, staged by the run that began with file ``n``
+``applied/batch=<k>``  names file ``k``, its run and a digest of what it held; its rows count from here on
 """
 
 from __future__ import annotations
@@ -18,6 +19,8 @@ from marquee.plans import catalog as cat
 from marquee.sources.feeds import TITLE_POSITION
 from marquee.sources.storage import path_exists
 
+APPLIED_SCHEMA = "run int, feed_file string, digest string, batch int"
+
 
 def cleaned_rows(raw: DataFrame, as_of_year: int = cat.DEFAULT_AS_OF_YEAR) -> DataFrame:
     """Row-level cleaning of delivered rows (no dedup): positions plus the 17 catalog columns."""
@@ -50,10 +53,9 @@ class DeliveredCatalog:
 
     def applied(self) -> DataFrame:
         """``batch``, ``run``, ``feed_file`` and ``digest`` of every applied file."""
-        schema = "run int, feed_file string, digest string, batch int"
         if not path_exists(self.spark, f"{self.root}/applied"):
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(f"{self.root}/applied")
+            return self.spark.createDataFrame([], APPLIED_SCHEMA)
+        return self.spark.read.schema(APPLIED_SCHEMA).parquet(f"{self.root}/applied")
 
     def rows(self) -> DataFrame:
         """The cleaned rows of all applied files, with their ``batch``."""
@@ -62,9 +64,10 @@ class DeliveredCatalog:
         # What an interrupted run staged but never applied stays out.
         return self.spark.read.parquet(f"{self.root}/rows").join(self.applied().select("run", "batch"), ["run", "batch"], "left_semi")
 
-    def catalog(self) -> DataFrame:
-        """One row per ``show_id`` with the 17 catalog columns."""
-        return catalog_of(self.rows())
+    def catalog(self, upto: int | None = None) -> DataFrame:
+        """One row per ``show_id`` with the 17 catalog columns; with ``upto``, as it stood after that batch."""
+        rows = self.rows()
+        return catalog_of(rows if upto is None else rows.where(F.col("batch") <= upto))
 
     def changes(self) -> DataFrame:
         """Per applied file: the ids it ``inserted``, and those whose row it ``replaced``.
@@ -82,9 +85,10 @@ class DeliveredCatalog:
     def apply(self, raw: DataFrame, as_of_year: int = cat.DEFAULT_AS_OF_YEAR) -> DeliveredCatalog:
         """Apply each delivery file of ``raw`` that wasn't yet, in arrival order.
 
-        All new files are cleaned and staged in one go. Then each is applied by a single record, after
-        which the catalog equals a full clean of the files so far. A run that stops resumes with the
-        next file. A file that has other rows now than when it was applied is an error.
+        All new files are cleaned and staged in one go, and then recorded in one go, so the number of
+        Spark jobs doesn't grow with the number of files. A file counts from its record on: whichever
+        records a stopped run leaves, the catalog equals a full clean of the files that have one, and
+        the next run applies the others. A file that has other rows now than when it was applied is an error.
         """
         done = {r.feed_file: r for r in self.applied().collect()}
         files = delivery_files(raw)
@@ -95,11 +99,9 @@ class DeliveredCatalog:
         pending = {f: run + i for i, f in enumerate(f for f in files if f not in done)}
         if not pending:
             return self
-        numbers = self.spark.createDataFrame(list(pending.items()), "feed_file string, batch int")
-        # Every task writes the files it has; a shuffle by file would put a large one into one task.
-        (cleaned_rows(raw, as_of_year).join(F.broadcast(numbers), "feed_file")
-            .write.mode("overwrite").partitionBy("batch").parquet(f"{self.root}/rows/run={run}"))
-        for feed_file, batch in pending.items():
-            record = self.spark.range(0, 1, 1, 1).select(F.lit(run).alias("run"), F.lit(feed_file).alias("feed_file"), F.lit(files[feed_file]).alias("digest"))
-            record.write.mode("overwrite").parquet(f"{self.root}/applied/batch={batch}")
+        records = self.spark.createDataFrame([(run, f, files[f], batch) for f, batch in pending.items()], APPLIED_SCHEMA)
+        # Every task writes the rows it has; a shuffle by file would put a large one into one task.
+        (cleaned_rows(raw, as_of_year).join(F.broadcast(records.select("feed_file", "batch")), "feed_file")
+            .write.mode("overwrite").parquet(f"{self.root}/rows/run={run}"))
+        records.write.mode("append").partitionBy("batch").parquet(f"{self.root}/applied")
         return self

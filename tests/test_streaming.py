@@ -18,6 +18,8 @@ from marquee.streaming.incremental import DeliveredCatalog, cleaned_rows
 from marquee.streaming.stream import land_deliveries, run_catalog_stream, run_delivery_watch
 from tests.fixtures import RAW_SCHEMA, golden_raw
 
+DAY = dt.timedelta(days=1)
+
 
 def _rows(spark):
     """Three delivery files; 'a.xlsx' arrives last although its name sorts first."""
@@ -53,6 +55,32 @@ def test_incremental_equals_full_clean(spark, scratch_dir):
     assert _sorted(state.apply(raw, 2025).applied()) == before and len(before) == 3
 
 
+def _jobs_of(spark, group, action):
+    """What ``action`` returns, and how many Spark jobs it ran."""
+    spark.sparkContext.setJobGroup(group, group)
+    try:
+        return action(), len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
+def _many_files(spark, n):
+    """``n`` files of two rows; each brings an id of its own and one that all have, and later ones sort earlier."""
+    rows = [(f"{n - i:03d}.xlsx", k, dt.datetime(2021, 1, 1) + i * DAY, f"s{k * i}", "Movie", f"{i}") for i in range(n) for k in (0, 1)]
+    return spark.createDataFrame([(*r, *[None] * 9) for r in rows], RAW_SCHEMA)
+
+
+def test_many_files_take_no_more_jobs_than_few(spark, scratch_dir):
+    few = _jobs_of(spark, "few", lambda: DeliveredCatalog(spark, f"{scratch_dir}/few").apply(_many_files(spark, 2)))[1]
+    raw = _many_files(spark, 25)
+    state, many = _jobs_of(spark, "many", lambda: DeliveredCatalog(spark, f"{scratch_dir}/many").apply(raw))
+    assert 0 < many < few + 10
+    # Each file is still a step of its own.
+    for batch in (0, 7, 24):
+        arrived = raw.where(F.col("delivered_at") <= F.lit(dt.datetime(2021, 1, 1) + batch * DAY))
+        assert _sorted(state.catalog(batch)) == _sorted(clean_catalog(arrived, 2025))
+
+
 def test_resume_after_a_stop(spark, scratch_dir):
     raw = _rows(spark)
     state = DeliveredCatalog(spark, scratch_dir)
@@ -89,9 +117,6 @@ def test_stream_jobs_go_on_where_they_stopped(spark, scratch_dir):
     assert spark.read.parquet(f"{scratch_dir}/a/rows").count() == raw.count()
 
 
-DAY = dt.timedelta(days=1)
-
-
 def plain_alerts(arrivals: dict[str, dt.datetime], now: dt.datetime) -> set[tuple]:
     """Watched files that weren't there seven days after a higher number of their series."""
     series: dict[str, dict[int, dt.datetime]] = {}
