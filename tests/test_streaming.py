@@ -181,6 +181,16 @@ def brute_force_changes(rows) -> list[tuple]:
     return out
 
 
+def test_changes_of_many_files_take_no_more_jobs_than_few(spark, scratch_dir):
+    def changes(n):
+        _many_files(spark, n).write.parquet(feeds.table_path(f"{scratch_dir}/{n}", feeds.TITLE_ROWS))
+        return _jobs_of(spark, f"changes-{n}", lambda: jobs.catalog_changes_by_file(spark, f"{scratch_dir}/{n}", f"{scratch_dir}/state-{n}").collect())
+
+    (_, few), (rows, many) = changes(2), changes(25)
+    assert 0 < many < few + 10
+    assert [tuple(r)[1:] for r in rows] == brute_force_changes(_many_files(spark, 25).collect())
+
+
 def test_lateness_counts_replaced_rows_that_differ(spark):
     raw, t = _rows(spark), dt.datetime
     # The late file comes 59 days after the first one and replaces s1 and the NULL id; s4 is new.
