@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marquee.sources.storage import use_checkpoints
+
 WORD = r"[^\x20\x09-\x0D]+"
 GOLDEN = 0.6180339887498949  # the golden ratio's fractional part
 _CHUNK = 1 << 16  # slots that are numbered and ranked together
@@ -26,7 +28,8 @@ def _sum_before(df: DataFrame, cell: Column, order: Sequence[str], value: Column
     """Add the sum of ``value`` over the rows that come earlier in the row's source.
 
     ``cell`` divides each source into stretches that follow ``order``. Sums per stretch give every
-    stretch its start, so that a source with a third of all rows is spread over many tasks.
+    stretch its start, so that a source with a third of all rows is spread over many tasks. Both sides
+    are already dealt by stretch, so they are merged; neither is sent whole to every worker.
     """
     df = df.withColumn("__cell", cell)
     starts = df.groupBy("key", "__cell").agg(F.sum(value).alias("__sum"))
@@ -34,7 +37,7 @@ def _sum_before(df: DataFrame, cell: Column, order: Sequence[str], value: Column
         Window.partitionBy("key").orderBy("__cell").rowsBetween(*_BEFORE)), F.lit(0)).alias("__from"))
     within = Window.partitionBy("key", "__cell").orderBy(*order).rowsBetween(*_BEFORE)
     return (df.withColumn("__in", F.coalesce(F.sum(value).over(within), F.lit(0)))
-              .join(starts, ["key", "__cell"])
+              .join(starts.hint("merge"), ["key", "__cell"])
               .withColumn(name, F.col("__from") + F.col("__in"))
               .drop("__cell", "__from", "__in"))
 
@@ -81,7 +84,7 @@ def mixing_schedule(targets: DataFrame, block_words: int) -> DataFrame:
     ends = Window.partitionBy(F.lit(0)).orderBy("key").rowsBetween(Window.unboundedPreceding, 0)
     shares = plan.select("*", F.sum("slots").over(ends).alias("upto"),
                          F.sum("slots").over(Window.partitionBy(F.lit(0))).alias("all"))
-    shares = shares.select("key", ((F.col("upto") - F.col("slots")) / F.col("all")).alias("low"),
+    shares = shares.select(*plan.columns, ((F.col("upto") - F.col("slots")) / F.col("all")).alias("low"),
                            (F.col("upto") / F.col("all")).alias("high"))
     # The grid turns the search for the stretch that holds a point into an equi-join.
     shares = shares.withColumn("cell", F.explode(F.sequence(
@@ -94,18 +97,19 @@ def mixing_schedule(targets: DataFrame, block_words: int) -> DataFrame:
     # Multiplying chunk and place apart keeps the fraction exact in schedules of any length.
     point = F.col("chunk") * (_CHUNK * GOLDEN % 1.0) + F.col("at") * GOLDEN
     slots = slots.select((F.col("chunk") * _CHUNK + F.col("at")).alias("slot"), (point - F.floor(point)).alias("point"))
-    slots = (slots.withColumn("cell", F.floor(F.col("point") * _CELLS)).join(shares, "cell")
-                  .where("low <= point AND point < high").select("slot", "key"))
+    # Slots come from a single row, so they look small to the optimizer, which would send all of them through
+    # the driver to every worker. Merging keeps them where they are, however long the mix is.
+    slots = (slots.withColumn("cell", F.floor(F.col("point") * _CELLS)).hint("merge").join(shares, "cell")
+                  .where("low <= point AND point < high").select("slot", *plan.columns))
     slots = _sum_before(slots, F.floor(F.col("slot") / _CHUNK), ["slot"], F.lit(1), "rank")
     # Points miss a share by a few slots at most. Surplus slots are left out; missing ones follow.
     given = slots.groupBy("key").agg(F.count("*").alias("given"))
     everyone = F.sum("slots").over(Window.partitionBy(F.lit(0)))
     missing = (plan.withColumn("all", everyone).join(given, "key", "left").withColumn("given", F.coalesce("given", F.lit(0)))
                    .where("given < slots")
-                   .select("all", "key", F.explode(F.sequence(F.col("given"), F.col("slots") - 1)).alias("rank"))
-                   .select((F.col("all") + F.col("rank")).alias("slot"), "key", "rank"))
-    return (slots.select("slot", "key", "rank").unionByName(missing)
-                 .join(plan, "key").where("rank < slots")
+                   .select("all", *plan.columns, F.explode(F.sequence(F.col("given"), F.col("slots") - 1)).alias("rank"))
+                   .select((F.col("all") + F.col("rank")).alias("slot"), *plan.columns, "rank"))
+    return (slots.unionByName(missing).where("rank < slots")
                  .select("slot", "key", (F.col("rank") % F.col("blocks")).alias("block"),
                          F.when(F.col("rank") == F.col("slots") - 1, F.col("last_words")).alias("words")))
 
@@ -129,7 +133,9 @@ def mix_documents(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), budget_
     rows = docs.select(docs[id_col].alias("id"), key.alias("key"), size.alias("size"),
                        F.xxhash64(docs[id_col], F.lit(seed)).alias("place"), *[docs[c] for c in carry])
     sizes = rows.groupBy("key").agg(F.sum("size").alias("source_size"))
-    targets = source_targets(sizes, weights, budget_share, max_repeats)
+    # One row per source, used in many places: kept, so that the texts are counted once for all of them.
+    use_checkpoints(docs.sparkSession)
+    targets = source_targets(sizes, weights, budget_share, max_repeats).checkpoint()
     uses = (mixing_schedule(targets, block_words).groupBy("key", "block")
             .agg(F.count(F.when(F.col("words").isNull(), 1)).alias("whole"),
                  F.coalesce(F.max("words"), F.lit(0)).alias("part"), F.sort_array(F.collect_list("slot")).alias("slots")))
@@ -140,7 +146,7 @@ def mix_documents(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), budget_
         F.explode(F.sequence(F.floor(F.col("start") / block_words), F.floor((end - 1) / block_words))).alias("block"))
     low = F.greatest(F.col("start") - F.col("block") * block_words, F.lit(0))
     high = F.least(F.col("end") - F.col("block") * block_words, F.lit(block_words))
-    taken = (parts.join(uses, ["key", "block"])
+    taken = (parts.join(uses.hint("merge"), ["key", "block"])
                   .groupBy("id", "start", "key")
                   .agg(F.sum(F.col("whole") * (high - low)
                              + F.greatest(F.least(high, F.col("part")) - low, F.lit(0))).alias("taken"),

@@ -20,7 +20,7 @@ from marquee.llm.language_filters import fit_language_filters, identify_language
 from marquee.llm.ngram_join import choose_bands, ngram_jaccard_join
 from marquee.llm.ngram_scores import score_texts
 from marquee.llm.quality_lines import clean_documents, measure_documents
-from marquee.llm.source_mixing import mix_documents, mixed_corpus
+from marquee.llm.source_mixing import mix_documents, mixed_corpus, mixing_schedule
 from marquee.llm.suffix_dedup import remove_repeats
 from marquee.llm.toxicity import fit_toxicity, score_toxicity
 from pyspark.sql import functions as F
@@ -331,3 +331,15 @@ def test_empty_tables(spark):
 def test_digest_of_kept_bytes(docs, texts):
     digests = remove_repeats(docs).select("doc_id", F.sha2("kept", 256).alias("kept"))
     assert by_id(digests)[1].kept == hashlib.sha256(texts[1].encode()).hexdigest()
+
+
+def test_long_mixes_are_not_broadcast(spark, capsys):
+    """A schedule has a row for every few hundred words of the mix, too many to send to every worker."""
+    targets = spark.createDataFrame([("0a", 10**9, 1.5e9), ("0b", 10**9, 5e8)], "key string, source_size long, target double")
+    mixing_schedule(targets, 512).explain()
+    plan = capsys.readouterr().out.splitlines()
+    depth = [len(line) - len(line.lstrip(" :+-")) for line in plan]
+    for i, line in enumerate(plan):
+        if "BroadcastExchange" in line:
+            below = next((j for j in range(i + 1, len(plan)) if depth[j] <= depth[i]), len(plan))
+            assert not any("AS at#" in x or "Generate explode(sequence(0, (least" in x for x in plan[i:below]), plan[i:below]
