@@ -147,6 +147,19 @@ def test_short_and_spelled_differently(spark):
     assert got == {("p1", "s1"): (round(11 / 12, 3), round(5 / 7, 3)), ("p2", "s2"): (1.0, round(5 / 8, 3))}
 
 
+def test_only_titles_of_similar_directors_are_compared(spark, capsys):
+    """Invented titles of one year that all share their words; just one pair also has a director of similar name."""
+    names = [f"{chr(97 + i % 26) * 3}{chr(97 + i // 26) * 3} {i:03d}" for i in range(300)]
+    rows = [(f"s{i}", "title_rows", f"The Long Road {i}", n) for i, n in enumerate(names[:150])]
+    rows += [(f"p{i}", "partner_listings", f"The Long Road {i}", n) for i, n in enumerate(names[150:])] + [("px", "partner_listings", "The Long Roads", names[7] + "x")]
+    table = spark.createDataFrame(rows, "show_id string, source string, title string, director string").select("*", F.lit("Movie").alias("type"), F.lit(2000).alias("release_year"))
+    matched = match_partner_titles(table)
+    assert [(r.partner_id, r.main_id) for r in matched.collect()] == [("px", "s7")]
+    matched.explain("extended")
+    joins = [line for line in capsys.readouterr().out.split("== Physical Plan ==")[0].splitlines() if "Join Inner" in line and "release_year" in line]
+    assert joins and all("director" in line for line in joins)
+
+
 def test_similar_titles(spark, source_dir):
     """Against every pair of titles: all similarities are exact, and next to no place holds a worse title."""
     tags = {}
