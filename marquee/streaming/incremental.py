@@ -6,7 +6,8 @@ arrives late but sorts earlier replaces stored titles without any row being rewr
 as it stood after each file can still be read.
 
 ``rows/run=<n>``       cleaned rows with their ``batch``, staged by the run that began with file ``n``
-``applied/batch=<k>``  names file ``k``, its run and a digest of what it held; its rows count from here on
+``applied/batch=<k>``  names file ``k``, its run and a digest of what it held; its rows count from here on.
+                       A run with many files records several in a folder, each with its own ``number``
 """
 
 from __future__ import annotations
@@ -19,7 +20,8 @@ from marquee.plans import catalog as cat
 from marquee.sources.feeds import TITLE_POSITION
 from marquee.sources.storage import path_exists
 
-APPLIED_SCHEMA = "run int, feed_file string, digest string, batch int"
+APPLIED_SCHEMA = "run int, feed_file string, digest string, number int, batch int"
+RECORD_FOLDERS = 32  # a run writes no more, as each takes time to write and at every read
 
 
 def cleaned_rows(raw: DataFrame, as_of_year: int = cat.DEFAULT_AS_OF_YEAR) -> DataFrame:
@@ -53,9 +55,12 @@ class DeliveredCatalog:
 
     def applied(self) -> DataFrame:
         """``batch``, ``run``, ``feed_file`` and ``digest`` of every applied file."""
-        if not path_exists(self.spark, f"{self.root}/applied"):
-            return self.spark.createDataFrame([], APPLIED_SCHEMA)
-        return self.spark.read.schema(APPLIED_SCHEMA).parquet(f"{self.root}/applied")
+        if path_exists(self.spark, f"{self.root}/applied"):
+            records = self.spark.read.schema(APPLIED_SCHEMA).parquet(f"{self.root}/applied")
+        else:
+            records = self.spark.createDataFrame([], APPLIED_SCHEMA)
+        # A record without a number is alone in its folder.
+        return records.select("run", "feed_file", "digest", F.coalesce("number", "batch").alias("batch"))
 
     def rows(self) -> DataFrame:
         """The cleaned rows of all applied files, with their ``batch``."""
@@ -99,9 +104,10 @@ class DeliveredCatalog:
         pending = {f: run + i for i, f in enumerate(f for f in files if f not in done)}
         if not pending:
             return self
-        records = self.spark.createDataFrame([(run, f, files[f], batch) for f, batch in pending.items()], APPLIED_SCHEMA)
+        share = -(-len(pending) // RECORD_FOLDERS)
+        records = self.spark.createDataFrame([(run, f, files[f], n, n - (n - run) % share) for f, n in pending.items()], APPLIED_SCHEMA)
         # Every task writes the rows it has; a shuffle by file would put a large one into one task.
-        (cleaned_rows(raw, as_of_year).join(F.broadcast(records.select("feed_file", "batch")), "feed_file")
+        (cleaned_rows(raw, as_of_year).join(F.broadcast(records.select("feed_file", F.col("number").alias("batch"))), "feed_file")
             .write.mode("overwrite").parquet(f"{self.root}/rows/run={run}"))
-        records.write.mode("append").partitionBy("batch").parquet(f"{self.root}/applied")
+        records.coalesce(1).write.mode("append").partitionBy("batch").parquet(f"{self.root}/applied")
         return self

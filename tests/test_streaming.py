@@ -81,6 +81,18 @@ def test_many_files_take_no_more_jobs_than_few(spark, scratch_dir):
         assert _sorted(state.catalog(batch)) == _sorted(clean_catalog(arrived, 2025))
 
 
+def test_records_of_many_files_share_folders(spark, scratch_dir):
+    raw = _many_files(spark, 70)
+    state = DeliveredCatalog(spark, scratch_dir).apply(raw)
+    assert len(list((Path(scratch_dir) / "applied").glob("batch=*"))) <= 32
+    assert [r.feed_file for r in state.applied().orderBy("batch").collect()] == [f"{70 - i:03d}.xlsx" for i in range(70)]
+    assert [tuple(r)[1:] for r in state.changes().orderBy("batch").collect()] == brute_force_changes(raw.collect())
+    # A stop between two records: the files of the lost one are applied again.
+    (Path(scratch_dir) / "applied/batch=3").rename(Path(scratch_dir) / "taken-away")
+    assert state.applied().count() == 67
+    assert _sorted(state.apply(raw).catalog()) == _sorted(clean_catalog(raw, 2025)) and state.applied().count() == 70
+
+
 def test_resume_after_a_stop(spark, scratch_dir):
     raw = _rows(spark)
     state = DeliveredCatalog(spark, scratch_dir)
