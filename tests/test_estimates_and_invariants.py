@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from marquee.operators.profiling import duplicate_count
 from marquee.plans import business, profiling
 from marquee.plans.catalog import MOVIE, TV_SHOW, clean_catalog
 from marquee.sources.feeds import read_title_rows
@@ -29,6 +30,17 @@ def test_approximate_distinct_counts(spark, folder):
             assert within_bound(approx[column], value), (folder, column, approx[column], value)
 
 
+def test_duplicates_are_counted_by_digests(spark, capsys):
+    """Made-up cells that would read the same if they were just joined, and one true copy."""
+    rows = [("ab", "c", 1), ("a", "bc", 1), ("a", "bc", 2), ("", "-", 1), ("-", "", 1), (None, "", 1), ("", None, 1), (None, None, 1), (None, None, None), ("1:a", None, 1), (None, None, 1)]
+    table = spark.createDataFrame(rows, "a string, b string, n int")
+    counted = table.agg(duplicate_count(table, ["a", "b", "n"]).alias("copies"))
+    assert counted.first().copies == 1
+    counted.explain()
+    by_key = [line for line in capsys.readouterr().out.splitlines() if "Exchange hashpartitioning" in line]
+    assert by_key and all("sha2" in line for line in by_key)
+
+
 def test_approximate_kpis(spark, sf001):
     catalog = clean_catalog(read_title_rows(spark, sf001), 2025)
     exact = business.kpi_summary(catalog).first().asDict()

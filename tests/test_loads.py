@@ -6,9 +6,10 @@ import datetime as dt
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from marquee.plans import jobs, loads
-from marquee.plans.catalog import CATALOG_COLUMNS, clean_catalog
+from marquee.plans.catalog import CATALOG_COLUMNS, clean_catalog, clean_catalog_with_position
 from marquee.sources.storage import TableStore
 from tests.fixtures import RAW_SCHEMA, golden_raw
 
@@ -52,6 +53,20 @@ def test_csv_export_round_trip(spark, scratch_dir):
     assert again.count() == len(expected)
 
 
+def test_export_moves_whole_rows_once(spark, capsys):
+    """Titles delivered twice, in one file and in two; only the sort shuffles their texts."""
+    raw = golden_raw(spark)
+    raw = raw.unionByName(raw).unionByName(raw.withColumn("feed_file", F.lit("a.xlsx")).withColumn("title", F.lit("earlier")))
+    ordered = loads.catalog_by_date_added(raw)
+    ordered.explain()
+    plan = capsys.readouterr().out.splitlines()
+    exchanges = [i for i, line in enumerate(plan) if "Exchange" in line]
+    assert len(exchanges) == 2 and "rangepartitioning" in plan[exchanges[0]]
+    assert not any("description" in line for line in plan[exchanges[1] - 2:exchanges[1] + 3])
+    expected = clean_catalog_with_position(raw, 2025).orderBy("date_added", "feed_file", "sheet_row").collect()
+    assert ordered.collect() == expected and {r.title for r in expected} == {"earlier"}
+
+
 def test_load_twice_gives_same_tables(spark, scratch_dir):
     store = TableStore(spark, f"{scratch_dir}/tables")
     raw = golden_raw(spark)
