@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+import random
 from collections import Counter, defaultdict
 from itertools import product
 from math import log, sqrt
@@ -190,3 +192,26 @@ def test_suggestions_without_tags(spark):
     table = spark.createDataFrame([(*r, None) for r in rows], "show_id string, director string, listed_in string, `cast` string")
     assert sorted((r.show_id, r.similar_id, round(r.similarity, 9), r.position) for r in similar_titles(table).collect()) == [("a", "b", 1.0, 1), ("b", "a", 1.0, 1)]
     assert similar_titles(table.where("false")).count() == 0
+
+
+def casts(spark, rows):
+    return spark.createDataFrame(rows, "show_id string, `cast` string").withColumns({c: F.lit(None).cast("string") for c in ("director", "listed_in")})
+
+
+def test_equal_casts_are_found_among_shorter_ones(spark):
+    """Made-up titles: two of the same six people, and twelve for every two of these people."""
+    rows = [("a", "A, B, C, D, E, F"), ("b", "A, B, C, D, E, F")] + [(f"{x}{y}{i}", f"{x}, {y}") for x, y in product("ABCDEF", repeat=2) if x < y for i in range(12)]
+    best = similar_titles(casts(spark, rows + [(f"z{i}", f"Z{i}") for i in range(300)])).where("position = 1 AND show_id IN ('a', 'b')").collect()
+    assert sorted((r.show_id, r.similar_id, round(r.similarity, 9)) for r in best) == [("a", "b", 1.0), ("b", "a", 1.0)]
+
+
+def test_long_casts_are_not_shuffled_in_pairs(spark):
+    """Made-up titles of 40 people each; one row for each two of them would take 100 KB a title."""
+    def shuffled():
+        folders = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirs()
+        return {os.path.join(at, f) for top in folders for at, _, names in os.walk(str(top)) for f in names if f.startswith("shuffle_") and f.endswith(".data")}
+
+    chosen, people = random.Random(1), [f"Person {i}" for i in range(300)]
+    titles, before = casts(spark, [(f"s{i}", ", ".join(chosen.sample(people, 40))) for i in range(1000)]), shuffled()
+    assert similar_titles(titles).count() == 10_000
+    assert 0 < sum(os.path.getsize(f) for f in shuffled() - before) < 10_000 * 1000
